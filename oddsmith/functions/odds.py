@@ -34,7 +34,8 @@ def fraction_terms(quote: Column | str) -> tuple[Column, Column]:
 def raw_probability(quote: Column | str) -> Column:
     """Unrounded implied probability d / (d + n); null for a non-numeric numerator or d + n = 0."""
     n, d = fraction_terms(quote)
-    return F.when(n.isNotNull(), F.try_divide(d.cast("double"), (d + n).cast("double")))
+    d_num = d.cast("double")
+    return F.when(n.isNotNull(), F.try_divide(d_num, d_num + n.cast("double")))
 
 
 def implied_probability(quote: Column | str) -> Column:

@@ -20,7 +20,7 @@ from oddsmith.operators.columns import match_columns
 from oddsmith.operators.filters import exclude_value, require_keys
 from oddsmith.operators.reshape import unpivot_quotes
 from oddsmith.operators.windows import earliest_by, rows_of_latest
-from oddsmith.sources.schemas import ODDS_KEYS
+from oddsmith.sources.schemas import ODDS_BOOKS, ODDS_KEYS
 
 LINE_KEYS = ["scrape_id", "idx", "state"]
 
@@ -99,7 +99,8 @@ def odds_quotes(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> D
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """Parsed quotes with a probability, plus the unrounded probability ``p``."""
     ok = quotes.filter(F.col("status") != "bad")
-    return ok.withColumn("p", F.try_divide(F.col("denominator").cast("double"), (F.col("denominator") + F.col("numerator")).cast("double")))
+    d = F.col("denominator").cast("double")
+    return ok.withColumn("p", F.try_divide(d, d + F.col("numerator").cast("double")))
 
 
 def two_sided_groups(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
@@ -267,3 +268,124 @@ def active_books(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) ->
         F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"),
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+BOARD_QUOTES_SQL = r"""
+WITH lines AS (
+  SELECT * FROM odds_boards WHERE answer IS DISTINCT FROM chr(10) || chr(10) AND state IS NOT NULL
+), cells AS (
+  SELECT * FROM lines UNPIVOT INCLUDE NULLS (quote FOR book IN (""" + ", ".join(ODDS_BOOKS) + r"""))
+), parsed AS (
+  SELECT *, replace(state, '-', ' ') AS contest,
+    replace(replace(replace(replace(replace(answer, 'Summits', 'Quill'), 'Summit', 'Quill'), 'Harbors', 'Marlow'),
+            'Harbour', 'Marlow'), 'Harbor', 'Marlow') AS side,
+    regexp_replace(quote, '^[ \t\n\r\f\x{0B}]+|[ \t\n\r\f\x{0B}]+$', '', 'g') AS t
+  FROM cells
+), terms AS (
+  SELECT *,
+    try_cast(trunc(try_cast(CASE WHEN instr(t, '/') > 0 THEN substr(t, 1, instr(t, '/') - 1) ELSE t END AS DOUBLE)) AS BIGINT) AS n,
+    coalesce(nullif(try_cast(trunc(try_cast(CASE WHEN instr(t, '/') > 0 THEN substr(t, instr(t, '/') + 1) END AS DOUBLE)) AS BIGINT), 0), 1) AS d
+  FROM parsed
+), probs AS (
+  SELECT *,
+    CASE WHEN n IS NOT NULL AND CAST(d AS DOUBLE) + CAST(n AS DOUBLE) <> 0
+         THEN CAST(d AS DOUBLE) / (CAST(d AS DOUBLE) + CAST(n AS DOUBLE)) END AS p_raw
+  FROM terms
+), quotes AS (
+  SELECT *, round_even(p_raw * 100, 0) / 100 + 0.0 AS prob FROM probs
+)
+"""
+
+BOOKMAKER_CONSENSUS_SQL = BOARD_QUOTES_SQL + r"""
+, per AS (
+  SELECT scrape_id, scraped_at, contest, side,
+         sum(CAST(round_even(prob * 100, 0) AS BIGINT)) AS cents, count(prob) AS n_quotes
+  FROM quotes GROUP BY scrape_id, scraped_at, contest, side
+), latest AS (
+  SELECT contest, max((scraped_at, scrape_id)) AS k FROM per GROUP BY contest
+)
+SELECT per.contest, side, scrape_id, scraped_at, n_quotes,
+       CASE WHEN n_quotes > 0 THEN round_even(cents / n_quotes, 0) / 100 + 0.0 END AS book_prob
+FROM per JOIN latest ON per.contest = latest.contest AND (per.scraped_at, per.scrape_id) = latest.k
+"""
+
+CONSENSUS_HISTORY_SQL = BOARD_QUOTES_SQL + r"""
+, per AS (
+  SELECT scrape_id, scraped_at, contest, side,
+         sum(CAST(round_even(prob * 100, 0) AS BIGINT)) AS cents, count(prob) AS n_quotes
+  FROM quotes GROUP BY scrape_id, scraped_at, contest, side
+), c AS (
+  SELECT *, CASE WHEN n_quotes > 0 THEN round_even(cents / n_quotes, 0) / 100 + 0.0 END AS book_prob FROM per
+)
+SELECT scrape_id, contest, side, scraped_at, n_quotes, book_prob,
+  round_even((book_prob - last_value(book_prob IGNORE NULLS) OVER (PARTITION BY contest, side ORDER BY scraped_at, scrape_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) * 100, 0) / 100 + 0.0 AS change
+FROM c
+"""
+
+LAND_ODDS_QUOTES_SQL = r"""
+WITH dl AS (SELECT DISTINCT * FROM odds_boards)
+""" + BOARD_QUOTES_SQL.replace("SELECT * FROM odds_boards WHERE", "SELECT * FROM dl WHERE").replace("WITH lines AS", ", lines AS") + r"""
+SELECT scrape_id, idx, state AS raw_state, book, scraped_at, landed_at, answer AS raw_answer, contest, side, quote,
+  n AS numerator, d AS denominator, prob AS implied_prob,
+  CASE WHEN prob IS NULL THEN 'bad' WHEN instr(t, '/') = 0 THEN 'whole' ELSE 'fraction' END AS status
+FROM quotes WHERE quote IS NOT NULL
+"""
+
+TWO_SIDED_GROUPS_SQL = r"""
+WITH q AS (""" + LAND_ODDS_QUOTES_SQL + r"""),
+u AS (
+  SELECT DISTINCT scrape_id, contest, book, side,
+         CAST(denominator AS DOUBLE) / (CAST(denominator AS DOUBLE) + CAST(numerator AS DOUBLE)) AS p
+  FROM q WHERE status <> 'bad'
+), g AS (
+  SELECT scrape_id, contest, book, count(*) AS n,
+    count(*) FILTER (WHERE side = 'Marlow') AS nh, count(*) FILTER (WHERE side = 'Quill') AS ns,
+    max(p) FILTER (WHERE side = 'Marlow') AS ph, max(p) FILTER (WHERE side = 'Quill') AS ps
+  FROM u GROUP BY scrape_id, contest, book
+), ok AS (
+  SELECT scrape_id, contest, book, ph, ps, ph + ps AS overround FROM g WHERE n = 2 AND nh = 1 AND ns = 1
+)
+"""
+
+FAIR_PROBABILITY_SQL = TWO_SIDED_GROUPS_SQL + r"""
+SELECT scrape_id, contest, book, 'Marlow' AS side, ph AS implied_prob, overround, ph / overround AS fair_prob FROM ok
+UNION ALL
+SELECT scrape_id, contest, book, 'Quill', ps, overround, ps / overround FROM ok
+"""
+
+BOOK_OVERROUND_SQL = TWO_SIDED_GROUPS_SQL + r"""
+SELECT book, count(*) AS n_pairs, avg(overround - 1) AS mean_margin, min(overround - 1) AS min_margin,
+       max(overround - 1) AS max_margin, count(*) FILTER (WHERE overround < 1) AS n_negative
+FROM ok GROUP BY book
+"""
+
+ACTIVE_BOOKS_SQL = r"""
+WITH lines AS (SELECT * FROM odds_boards WHERE answer IS DISTINCT FROM chr(10) || chr(10)),
+cells AS (
+  UNPIVOT lines ON COLUMNS(* EXCLUDE (scrape_id, scraped_at, landed_at, idx, answer, state)) INTO NAME book VALUE quote
+)
+SELECT book, count(*) AS n_quotes, count(DISTINCT scrape_id) AS n_scrapes,
+       min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at
+FROM cells WHERE regexp_replace(quote, '^[ \t\n\r\f\x{0B}]+|[ \t\n\r\f\x{0B}]+$', '', 'g') <> ''
+GROUP BY book
+"""
+
+ODDS_FORMAT_AUDIT_SQL = r"""
+WITH lines AS (SELECT DISTINCT * FROM odds_boards WHERE answer IS DISTINCT FROM chr(10) || chr(10)),
+cells AS (
+  UNPIVOT lines ON COLUMNS(* EXCLUDE (scrape_id, scraped_at, landed_at, idx, answer, state)) INTO NAME book VALUE quote
+), t AS (
+  SELECT book, quote, regexp_replace(quote, '^[ \t\n\r\f\x{0B}]+|[ \t\n\r\f\x{0B}]+$', '', 'g') AS t FROM cells
+), f AS (
+  SELECT *, CASE WHEN t = '' THEN 'empty' WHEN regexp_matches(t, '^[0-9]+/[0-9]+$') THEN 'fraction'
+                 WHEN regexp_matches(t, '^[0-9]+$') THEN 'whole' WHEN regexp_matches(t, '^[0-9]+\.[0-9]+$') THEN 'decimal'
+                 ELSE 'text' END AS format
+  FROM t
+)
+SELECT book, format, count(*) AS n_cells, count(*) FILTER (WHERE quote <> t) AS n_padded,
+  count(*) FILTER (WHERE format = 'fraction' AND try_cast(substr(t, instr(t, '/') + 1) AS DOUBLE) = 0) AS n_zero_denominator
+FROM f GROUP BY book, format
+"""

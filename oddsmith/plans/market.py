@@ -219,3 +219,117 @@ __all__ = [
     "market_spread_stats",
     "price_moves_top",
 ]
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Independent statements of what the market queries return, used by the tests.
+
+MARKET_OCCURRENCES_SQL = r"""
+WITH m AS (
+  SELECT snapshot_id, fetched_at, landed_at, unnest(markets) AS m FROM market_docs
+), c AS (
+  SELECT snapshot_id, fetched_at, landed_at, m.id AS market_id, m.name AS market_name,
+         m.status AS market_status, unnest(m.contracts) AS c
+  FROM m
+), flat AS (
+  SELECT snapshot_id, c.id AS contract_id, fetched_at, landed_at, market_id, market_name, market_status,
+         c.name AS contract_name, c.status AS contract_status, c.lastTradePrice AS last_trade,
+         c.bestBuyYesCost AS buy_yes, c.bestBuyNoCost AS buy_no, c.bestSellYesCost AS sell_yes,
+         c.bestSellNoCost AS sell_no
+  FROM c
+), occ AS (
+  SELECT DISTINCT * FROM flat
+), pres AS (
+  SELECT *,
+    regexp_replace(
+      CASE WHEN regexp_matches(after, 'in the 2028 presidential election?')
+           THEN regexp_extract(after, '(?s)^(.*?)in the 2028 presidential election?', 1) ELSE after END,
+      '^[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+$', '', 'g') AS contest,
+    regexp_replace(replace(replace(contract_name, 'Summit', 'Quill'), 'Harbor', 'Marlow'),
+      '^[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+$', '', 'g') AS side,
+    CAST(timezone('UTC', fetched_at) AS DATE) AS day
+  FROM (
+    SELECT *, substr(replace(market_name, 'in the  2028', 'in the 2028'),
+                     instr(replace(market_name, 'in the  2028', 'in the 2028'), 'Which party will win') + 20) AS after
+    FROM occ
+    WHERE contains(market_name, 'Which party will win') AND regexp_matches(market_name, '2028 presidential election?')
+  )
+)
+"""
+
+MARKET_PRICES_SQL = MARKET_OCCURRENCES_SQL + r"""
+SELECT contract_id, market_id, contest, side,
+       coalesce(buy_yes, 0.0) AS market_yes, coalesce(buy_no, 0.0) AS best_buy_no,
+       coalesce(sell_yes, 0.0) AS best_sell_yes, coalesce(sell_no, 0.0) AS best_sell_no, fetched_at
+FROM pres
+QUALIFY row_number() OVER (PARTITION BY contract_id ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+"""
+
+LAND_MARKET_HISTORY_SQL = MARKET_OCCURRENCES_SQL + r"""
+SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date FROM occ
+"""
+
+MARKET_DAILY_PRICES_SQL = MARKET_OCCURRENCES_SQL + r"""
+, d AS (SELECT * FROM pres WHERE buy_yes IS NOT NULL)
+SELECT contract_id, day,
+  arg_max(contest, (fetched_at, snapshot_id)) AS contest,
+  arg_max(side, (fetched_at, snapshot_id)) AS side,
+  arg_min(buy_yes, (fetched_at, snapshot_id)) AS open,
+  max(buy_yes) AS high, min(buy_yes) AS low,
+  arg_max(buy_yes, (fetched_at, snapshot_id)) AS close,
+  count(*) AS n_fetches
+FROM d GROUP BY contract_id, day
+"""
+
+MARKET_SPREAD_STATS_SQL = MARKET_OCCURRENCES_SQL + r"""
+, d AS (SELECT *, round_even((buy_yes - sell_yes) * 100, 0) / 100 + 0.0 AS spread
+        FROM pres WHERE buy_yes IS NOT NULL AND sell_yes IS NOT NULL)
+SELECT contract_id, day,
+  arg_max(contest, (fetched_at, snapshot_id)) AS contest,
+  arg_max(side, (fetched_at, snapshot_id)) AS side,
+  count(*) AS n_fetches, avg(spread) AS mean_spread, max(spread) AS max_spread,
+  count(*) FILTER (WHERE spread < 0) AS n_crossed
+FROM d GROUP BY contract_id, day
+"""
+
+MARKET_OVERROUND_SQL = MARKET_OCCURRENCES_SQL + r"""
+, g AS (
+  SELECT snapshot_id, market_id, max(contest) AS contest, max(fetched_at) AS fetched_at,
+    count(*) FILTER (WHERE side = 'Marlow') AS n_h, count(*) FILTER (WHERE side = 'Quill') AS n_s,
+    max(buy_yes) FILTER (WHERE side = 'Marlow') AS yh, max(buy_yes) FILTER (WHERE side = 'Quill') AS ys
+  FROM pres GROUP BY snapshot_id, market_id
+)
+SELECT snapshot_id, market_id, contest, fetched_at,
+  round_even((yh + ys) * 100, 0) / 100 + 0.0 AS yes_sum,
+  round_even((yh + ys - 1) * 100, 0) / 100 + 0.0 AS overround
+FROM g WHERE n_h = 1 AND n_s = 1 AND yh IS NOT NULL AND ys IS NOT NULL
+"""
+
+PRICE_MOVES_TOP_SQL = r"""
+WITH daily AS (""" + MARKET_DAILY_PRICES_SQL + r"""),
+mv AS (
+  SELECT contract_id, contest, side, day,
+    lag(day) OVER (PARTITION BY contract_id ORDER BY day) AS prev_day,
+    lag(close) OVER (PARTITION BY contract_id ORDER BY day) AS prev_close, close
+  FROM daily
+), m2 AS (
+  SELECT *, round_even((close - prev_close) * 100, 0) / 100 + 0.0 AS move FROM mv WHERE prev_day IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY abs(move) DESC, contract_id, day) AS INTEGER) AS rank_no,
+  contract_id, contest, side, day, prev_day, prev_close, close, move
+FROM m2 ORDER BY abs(move) DESC, contract_id, day LIMIT 100
+"""
+
+LATE_LANDING_AUDIT_SQL = r"""
+WITH items AS (
+  SELECT 'market' AS source, max(fetched_at) AS ev, max(landed_at) AS la FROM market_docs GROUP BY snapshot_id
+  UNION ALL
+  SELECT 'odds', max(scraped_at), max(landed_at) FROM odds_boards GROUP BY scrape_id
+), l AS (
+  SELECT source, CAST(timezone('UTC', ev) AS DATE) AS day,
+         (epoch_us(la) - epoch_us(ev)) / 3.6e9 AS lag_h FROM items
+)
+SELECT source, day, count(*) AS n_items, count(*) FILTER (WHERE lag_h > 1) AS n_late_1h,
+       count(*) FILTER (WHERE lag_h > 24) AS n_late_1d, max(lag_h) AS max_lag_hours
+FROM l GROUP BY source, day
+"""

@@ -185,3 +185,75 @@ def model_disagreement_daily(toplines: DataFrame, archives: DataFrame, jurisdict
     b = model_b_daily(archives, jurisdictions, preset).select("contest", F.col("date").alias("day"), F.col("p").alias("model_b_prob"))
     out = a.join(b, on=["contest", "day"], how="inner")
     return out.withColumn("gap", round2(F.col("model_a_prob") - F.col("model_b_prob")))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+MODEL_A_RUNS_SQL = r"""
+WITH t AS (
+  SELECT *, CAST(try_strptime(modeldate, '%m/%d/%Y') AS DATE) AS md,
+         timezone('UTC', try_strptime("timestamp", '%H:%M:%S  %d %b %Y')) AS ts,
+         regexp_replace(state, '-([0-9])\z', '-0\1') AS contest
+  FROM forecast_toplines
+)
+"""
+
+TWO_SIDED_FORECAST_SQL = MODEL_A_RUNS_SQL + r"""
+, b AS (
+  SELECT * FROM t WHERE branch = 'standard'
+  QUALIFY row_number() OVER (PARTITION BY state ORDER BY md DESC NULLS LAST, ts DESC NULLS LAST, winstate_chal DESC NULLS LAST) = 1
+)
+SELECT contest, candidate_inc AS side, md AS model_date, winstate_inc AS model_a_prob, voteshare_inc AS voteshare,
+       voteshare_inc_hi AS voteshare_hi, voteshare_inc_lo AS voteshare_lo,
+       win_EC_if_win_state_inc AS win_ec_if_win_state, win_state_if_win_EC_inc AS win_state_if_win_ec FROM b
+UNION ALL
+SELECT contest, candidate_chal, md, winstate_chal, voteshare_chal, voteshare_chal_hi, voteshare_chal_lo,
+       win_EC_if_win_state_chal, win_state_if_win_EC_chal FROM b
+"""
+
+MODEL_A_HISTORY_SQL = MODEL_A_RUNS_SQL + r"""
+, b AS (
+  SELECT * FROM t WHERE branch = 'standard' AND md IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY state, md ORDER BY ts DESC NULLS LAST, winstate_chal DESC NULLS LAST) = 1
+)
+SELECT contest, candidate_inc AS side, md AS model_date, winstate_inc AS model_a_prob, voteshare_inc AS voteshare,
+       voteshare_inc_lo AS voteshare_lo, voteshare_inc_hi AS voteshare_hi, ts AS run_timestamp FROM b
+UNION ALL
+SELECT contest, candidate_chal, md, winstate_chal, voteshare_chal, voteshare_chal_lo, voteshare_chal_hi, ts FROM b
+"""
+
+MODEL_A_BRANCH_GAP_SQL = MODEL_A_RUNS_SQL + r"""
+, b AS (
+  SELECT * FROM t WHERE md IS NOT NULL AND branch IN ('standard', 'polls-only')
+  QUALIFY row_number() OVER (PARTITION BY branch, state, md ORDER BY ts DESC NULLS LAST, winstate_chal DESC NULLS LAST) = 1
+), h AS (
+  SELECT branch, contest, md, CASE WHEN candidate_inc = 'Marlow' THEN winstate_inc ELSE winstate_chal END AS p
+  FROM b WHERE candidate_inc = 'Marlow' OR candidate_chal = 'Marlow'
+)
+SELECT s.contest, s.md AS model_date, s.p AS standard_prob, o.p AS polls_only_prob,
+       round_even((s.p - o.p) * 100, 0) / 100 + 0.0 AS gap
+FROM h s JOIN h o ON s.contest = o.contest AND s.md = o.md AND s.branch = 'standard' AND o.branch = 'polls-only'
+"""
+
+VOTESHARE_INTERVAL_CHECK_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM forecast_toplines),
+r AS (
+  SELECT state, branch, modeldate, "timestamp", 'interval' AS rule FROM d
+  WHERE NOT coalesce(voteshare_inc_lo <= voteshare_inc AND voteshare_inc <= voteshare_inc_hi
+                 AND voteshare_chal_lo <= voteshare_chal AND voteshare_chal <= voteshare_chal_hi, false)
+  UNION ALL
+  SELECT state, branch, modeldate, "timestamp", 'prob_range' FROM d
+  WHERE NOT coalesce(winstate_inc BETWEEN 0 AND 1 AND winstate_chal BETWEEN 0 AND 1, false)
+     OR (winstate_3rd IS NOT NULL AND NOT (winstate_3rd BETWEEN 0 AND 1))
+  UNION ALL
+  SELECT state, branch, modeldate, "timestamp", 'bad_date' FROM d WHERE try_strptime(modeldate, '%m/%d/%Y') IS NULL
+)
+SELECT * FROM r
+"""
+
+COMPLEMENT_CHECK_SQL = r"""
+SELECT DISTINCT state, branch, modeldate, "timestamp", winstate_inc + winstate_chal + coalesce(winstate_3rd, 0.0) AS total
+FROM forecast_toplines
+WHERE winstate_inc IS NOT NULL AND winstate_chal IS NOT NULL
+  AND abs(winstate_inc + winstate_chal + coalesce(winstate_3rd, 0.0) - 1) > 0.001
+"""

@@ -317,3 +317,124 @@ def question_margins(clean: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
     )
     per_q = per_q.filter(F.col("pct_h").isNotNull() & F.col("pct_s").isNotNull())
     return per_q.withColumn("margin", F.col("pct_h") - F.col("pct_s"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+POLL_CONTEST_SQL = r"""
+WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+pc AS (
+  SELECT p.*,
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(p.state, '^(.+) CD-([0-9])\z', 2)
+         ELSE p.state END AS contest
+  FROM polls p LEFT JOIN st
+    ON regexp_matches(p.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(p.state, '^(.+) CD-([0-9])\z', 1)
+),
+qual AS (
+  SELECT * FROM pc
+  WHERE state IS NOT NULL AND pollster IS DISTINCT FROM 'PanelPulse Online' AND answer IN ('Marlow', 'Quill')
+),
+qual2 AS (
+  SELECT * FROM qual WHERE question_id IN (SELECT question_id FROM qual GROUP BY question_id HAVING count(*) > 1)
+)
+"""
+
+LATEST_POLLS_SQL = POLL_CONTEST_SQL + r"""
+SELECT contest, candidate_name, answer AS side, question_id, pollster, pct AS poll_pct,
+  CAST(coalesce(try_strptime(end_date, '%m/%d/%y'), try_strptime(end_date, '%Y-%m-%d')) AS DATE) AS poll_date,
+  timezone('UTC', try_strptime(created_at, '%m/%d/%y %H:%M')) AS created_at
+FROM qual2
+QUALIFY row_number() OVER (PARTITION BY contest, candidate_name ORDER BY question_id DESC, pct DESC NULLS LAST) = 1
+"""
+
+POLLS_WITH_AVERAGES_SQL = r"""
+WITH lp AS (""" + LATEST_POLLS_SQL + r"""),
+st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+av AS (
+  SELECT
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(a.state, '^(.+) CD-([0-9])\z', 2)
+         ELSE a.state END AS contest,
+    CASE a.candidate_name WHEN 'Adrienne C. Marlow' THEN 'Marlow' WHEN 'Tobias Quill' THEN 'Quill'
+         ELSE a.candidate_name END AS side,
+    CAST(try_strptime(a.modeldate, '%m/%d/%Y') AS DATE) AS avg_date, a.pct_estimate, a.pct_trend_adjusted
+  FROM poll_averages a LEFT JOIN st
+    ON regexp_matches(a.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(a.state, '^(.+) CD-([0-9])\z', 1)
+),
+best AS (
+  SELECT contest, side, avg_date,
+    round_even(pct_estimate * 100, 0) / 100 + 0.0 AS pct_estimate,
+    round_even(pct_trend_adjusted * 100, 0) / 100 + 0.0 AS pct_trend_adjusted
+  FROM av WHERE side IN ('Marlow', 'Quill')
+  QUALIFY row_number() OVER (PARTITION BY contest, side
+    ORDER BY avg_date DESC NULLS LAST, pct_estimate DESC NULLS LAST, pct_trend_adjusted DESC NULLS LAST) = 1
+)
+SELECT lp.contest, lp.candidate_name, lp.side, lp.question_id, lp.pollster, lp.poll_pct, lp.poll_date, lp.created_at,
+       best.avg_date, best.pct_estimate, best.pct_trend_adjusted
+FROM lp LEFT JOIN best ON lp.contest = best.contest AND lp.side = best.side
+"""
+
+POLL_CHANGE_SINCE_PRIOR_SQL = POLL_CONTEST_SQL + r"""
+, perq AS (
+  SELECT contest, candidate_name, question_id, pct, answer FROM qual2
+  QUALIFY row_number() OVER (PARTITION BY contest, candidate_name, question_id ORDER BY pct DESC NULLS LAST) = 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY contest, candidate_name ORDER BY question_id DESC) AS rn FROM perq
+)
+SELECT a.contest, a.candidate_name, a.answer AS side, a.question_id AS latest_question_id, a.pct AS latest_pct,
+  b.question_id AS prior_question_id, b.pct AS prior_pct,
+  round_even((a.pct - b.pct) * 100, 0) / 100 + 0.0 AS change
+FROM ranked a LEFT JOIN ranked b ON a.contest = b.contest AND a.candidate_name = b.candidate_name AND b.rn = 2
+WHERE a.rn = 1
+"""
+
+THIRD_PARTY_SHARE_SQL = r"""
+WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+d AS (SELECT DISTINCT * FROM polls WHERE state IS NOT NULL),
+pc AS (
+  SELECT d.*,
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(d.state, '^(.+) CD-([0-9])\z', 2)
+         ELSE d.state END AS contest
+  FROM d LEFT JOIN st
+    ON regexp_matches(d.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(d.state, '^(.+) CD-([0-9])\z', 1)
+), q AS (
+  SELECT contest, question_id, max(CASE WHEN answer NOT IN ('Marlow', 'Quill') THEN 1 ELSE 0 END) AS t
+  FROM pc GROUP BY contest, question_id
+), m AS (
+  SELECT contest, avg(pct) AS mean_third_pct FROM pc WHERE answer NOT IN ('Marlow', 'Quill') AND pct IS NOT NULL GROUP BY contest
+)
+SELECT q.contest, count(*) AS n_questions, CAST(sum(t) AS BIGINT) AS n_third_party, sum(t) / count(*) AS share,
+       any_value(m.mean_third_pct) AS mean_third_pct
+FROM q LEFT JOIN m ON q.contest IS NOT DISTINCT FROM m.contest GROUP BY q.contest
+"""
+
+POLL_COUNTS_BY_POLLSTER_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT * FROM polls
+), m AS (
+  SELECT *, CAST(date_trunc('month', coalesce(try_strptime(end_date, '%m/%d/%y'), try_strptime(end_date, '%Y-%m-%d'))) AS DATE) AS month FROM d
+), g AS (
+  SELECT pollster, month, count(*) AS n_rows, count(DISTINCT question_id) AS n_questions,
+         count(DISTINCT poll_id) AS n_polls, count(DISTINCT state) AS n_states
+  FROM m GROUP BY pollster, month
+)
+SELECT pollster, month, n_rows, n_questions, n_polls, n_states,
+       n_rows / sum(n_rows) OVER (PARTITION BY month) AS share_rows
+FROM g
+"""
+
+PUBLICATION_LAG_SQL = r"""
+WITH r AS (
+  SELECT question_id, pollster,
+    CAST(coalesce(try_strptime(end_date, '%m/%d/%y'), try_strptime(end_date, '%Y-%m-%d')) AS DATE) AS e,
+    try_strptime(created_at, '%m/%d/%y %H:%M') AS c
+  FROM polls
+), q AS (
+  SELECT question_id, pollster, max(e) AS e, min(c) AS c FROM r GROUP BY question_id, pollster
+), l AS (
+  SELECT pollster, CAST(date_diff('day', e, CAST(c AS DATE)) AS INTEGER) AS lag_days FROM q WHERE e IS NOT NULL AND c IS NOT NULL
+)
+SELECT pollster, count(*) AS n_questions, avg(lag_days) AS mean_lag_days, max(lag_days) AS max_lag_days,
+       CAST(quantile_disc(lag_days, 0.5) AS INTEGER) AS median_lag_days,
+       count(*) FILTER (WHERE lag_days > 7) AS n_late
+FROM l GROUP BY pollster
+"""

@@ -144,3 +144,18 @@ def pollster_accuracy(margins: DataFrame, results: DataFrame, preset: ElectionPr
         F.avg(F.abs(err)).alias("mean_abs_error"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+RESULTS_LATEST_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM results),
+l AS (SELECT * FROM d WHERE certified_at = (SELECT max(certified_at) FROM d d2 WHERE d2.contest = d.contest)),
+c AS (
+  SELECT * FROM l
+  QUALIFY row_number() OVER (PARTITION BY contest, candidate ORDER BY votes DESC, party DESC, won DESC) = 1
+)
+SELECT contest, candidate, party, votes, won, certified_at,
+  CASE WHEN sum(votes) OVER (PARTITION BY contest) <> 0 THEN votes / sum(votes) OVER (PARTITION BY contest) END AS vote_share
+FROM c
+"""

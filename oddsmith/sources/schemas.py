@@ -42,6 +42,14 @@ MARKET_PAYLOAD = T.StructType([T.StructField("markets", T.ArrayType(MARKET))])
 
 ODDS_KEYS = ("scrape_id", "scraped_at", "landed_at", "idx", "answer", "state")
 
+# Book columns of the landed odds boards, in header order. Jobs find books from the header
+# (every non-key column); this list only serves statements that must name them.
+ODDS_BOOKS = (
+    "brightstake", "coppercoin", "dovetail", "emberodds", "foxglove", "gannetbet", "hollowtree", "ironwager",
+    "junipers", "kestrel", "lanternbet", "marlinline", "nettlebet", "oakhurst", "pebblepunt", "quartzodds",
+    "ravenbook", "spacer", "tidewager", "umberline", "vesperbet", "willowx", "yarrowbet",
+)
+
 POLL_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
     ("question_id", T.LongType()),
     ("poll_id", T.LongType()),

@@ -28,7 +28,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+        # Rebalance by the partition columns: AQE merges small partitions and splits a hot
+        # one, so each output partition gets a few right-sized files.
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
