@@ -374,3 +374,56 @@ def poll_error(spark: SparkSession, folder: str) -> DataFrame:
 def pollster_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(spark, folder)
     return scoring.pollster_accuracy(polls.question_margins(_clean_polls(f), P), f.results, P)
+
+
+# --- History and learned views ------------------------------------------------------------
+
+
+def daily_comparison_history(spark: SparkSession, folder: str) -> DataFrame:
+    from oddsmith.plans import history
+
+    return history.daily_comparison_history(_feeds(spark, folder), P)
+
+
+def pollster_house_effect(spark: SparkSession, folder: str) -> DataFrame:
+    from oddsmith.plans import learning
+
+    margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P)
+    return learning.pollster_house_effect(margins, 10.0, P.campaign_start)
+
+
+def _training(spark: SparkSession, folder: str) -> DataFrame:
+    from oddsmith.plans import learning
+
+    f = _feeds(spark, folder)
+    rep = report.comparison_report(report.ReportSources.from_feeds(f, P), P, ordered=False)
+    return learning.training_rows(rep, scoring.harbor_outcomes(f.results, P), P)
+
+
+def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from oddsmith.plans import learning
+
+    return learning.ensemble_forecast(_training(spark, folder).cache(), 0.01)
+
+
+def source_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from oddsmith.plans import learning
+
+    return learning.source_weights(_training(spark, folder))
+
+
+def pollster_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Pollster ratings learned from margin errors against certified results (all questions
+    with a certified contest), shrunk toward the pollster's methodology group, with volume
+    and house effect beside them."""
+    from oddsmith.plans import learning
+
+    f = _feeds(spark, folder)
+    clean = _clean_polls(f)
+    margins = polls.question_margins(clean, P)
+    method = clean.groupBy("question_id").agg(F.max("methodology").alias("methodology"))
+    errors = margins.join(scoring.actual_margins(f.results, P), on="contest").join(method, on="question_id", how="left")
+    errors = errors.withColumn("error", F.col("margin") - F.col("actual_margin"))
+    volume = clean.groupBy("pollster").agg(F.countDistinct("question_id").alias("n_questions"))
+    house = learning.pollster_house_effect(margins, 10.0, P.campaign_start).select("pollster", "house_effect")
+    return learning.pollster_ratings(errors, volume, house)

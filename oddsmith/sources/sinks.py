@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", single_file: bool = False) -> None:
@@ -71,3 +73,23 @@ def read_latest_version(spark: SparkSession, path: str, schema=None) -> DataFram
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version_path(path, versions[-1]))
+
+
+def upsert_version(batch: DataFrame, target: str, keys: Sequence[str], version: int) -> None:
+    """Merges ``batch`` into a keyed versioned table as version ``version``.
+
+    The base is the newest complete version below ``version``; rows of the base whose key
+    appears in the batch are replaced. Re-running the same version gives the same table,
+    so a replayed batch is idempotent.
+    """
+    spark = batch.sparkSession
+    base_versions = [v for v in list_versions(spark, target) if v < version]
+    merged = batch
+    if base_versions:
+        base = spark.read.parquet(version_path(target, base_versions[-1]))
+        batch_keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+        # Null-safe key match: a null key (such as national polls) is a key like any other.
+        cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(batch_keys[f"__k_{k}"]) for k in keys])
+        kept = base.join(batch_keys, cond, how="left_anti")
+        merged = kept.unionByName(batch.select(*base.columns))
+    write_version(merged, target, version)
