@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.sources.sinks import read_latest_version, upsert_version
-from oddsmith.sources.tables import read_table
+from oddsmith.sources import schemas
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a file stream: new files under ``folder`` named like the table are
+    """A landed table as a file stream: new files ``<name>*.parquet`` under ``folder`` are
     picked up as they land. The schema is the declared (or current) schema of the table."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    pattern = f"{name}*.parquet"
+    schema = schemas.MARKET_DOC if name == "market_docs" else spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

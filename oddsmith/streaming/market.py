@@ -135,3 +135,31 @@ def run_upsert_current_prices(spark: SparkSession, folder: str, target: str, sto
 
 def upsert_current_prices_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_upsert_current_prices(spark, folder, scratch_path(spark, "current_prices"), unit="month")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+MARKET_LATEST_STREAM_SQL = market.MARKET_PRICES_SQL
+
+SNAPSHOT_DEDUP_STREAM_SQL = r"""
+WITH d AS (
+  SELECT snapshot_id, any_value(fetched_at) AS fetched_at, any_value(landed_at) AS landed_at, any_value(markets) AS markets
+  FROM market_docs GROUP BY snapshot_id
+), m AS (
+  SELECT snapshot_id, fetched_at, landed_at, coalesce(markets, []) AS markets,
+         flatten(list_transform(coalesce(markets, []), lambda x: coalesce(x.contracts, []))) AS cs
+  FROM d
+)
+SELECT snapshot_id, fetched_at, landed_at, CAST(len(markets) AS BIGINT) AS n_markets, CAST(len(cs) AS BIGINT) AS n_contracts,
+       CAST(len(list_filter(cs, lambda c: c.bestBuyYesCost IS NULL)) AS BIGINT) AS n_null_prices
+FROM m
+"""
+
+UPSERT_CURRENT_PRICES_SQL = r"""
+WITH m AS (SELECT snapshot_id, fetched_at, unnest(markets) AS m FROM market_docs),
+c AS (SELECT snapshot_id, fetched_at, m.id AS market_id, m.name AS market_name, unnest(m.contracts) AS c FROM m)
+SELECT c.id AS contract_id, snapshot_id, fetched_at, market_id, market_name, c.name AS contract_name,
+       c.bestBuyYesCost AS buy_yes, c.bestBuyNoCost AS buy_no, c.bestSellYesCost AS sell_yes, c.bestSellNoCost AS sell_no
+FROM c
+QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY fetched_at DESC, snapshot_id DESC, market_id DESC) = 1
+"""

@@ -132,3 +132,45 @@ def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, pr
 
 def divergence_alerts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_divergence_alerts_stream(spark, folder, scratch_path(spark, "divergence_alerts_stream"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+_HOURLY_QUOTES_SQL = books.BOARD_QUOTES_SQL.replace(
+    "SELECT * FROM odds_boards WHERE", "SELECT DISTINCT * FROM odds_boards WHERE"
+) + r"""
+, counted AS (
+  SELECT *, date_trunc('hour', scraped_at) AS window_start FROM quotes
+  WHERE landed_at < date_trunc('hour', scraped_at) + INTERVAL 3 HOUR
+), hourly AS (
+  SELECT window_start, contest, side, window_start + INTERVAL 1 HOUR AS window_end,
+         count(DISTINCT scrape_id) AS n_scrapes, count(prob) AS n_quotes,
+         sum(CAST(round_even(prob * 100, 0) AS BIGINT)) AS cents
+  FROM counted GROUP BY window_start, contest, side
+)
+"""
+
+CONSENSUS_HOURLY_STREAM_SQL = _HOURLY_QUOTES_SQL + r"""
+SELECT window_start, contest, side, window_end, n_scrapes, n_quotes,
+       CASE WHEN n_quotes > 0 THEN round_even(cents / n_quotes, 0) / 100 + 0.0 END AS book_prob
+FROM hourly
+"""
+
+DIVERGENCE_ALERTS_STREAM_SQL = _HOURLY_QUOTES_SQL + r"""
+, mk AS (
+  SELECT date_trunc('hour', fetched_at) AS window_start, contest, side,
+         arg_max(coalesce(buy_yes, 0.0), (fetched_at, snapshot_id, contract_id)) AS market_yes
+  FROM (""" + market.MARKET_OCCURRENCES_SQL.replace("SELECT DISTINCT * FROM flat", "SELECT * FROM flat") + r"""
+        SELECT * FROM pres) p
+  WHERE landed_at < date_trunc('hour', fetched_at) + INTERVAL 3 HOUR
+  GROUP BY 1, 2, 3
+), j AS (
+  SELECT h.window_start, h.contest, h.side, mk.market_yes,
+         round_even(h.cents / h.n_quotes, 0) / 100 + 0.0 AS book_prob
+  FROM hourly h JOIN mk ON h.window_start = mk.window_start AND h.contest = mk.contest AND h.side = mk.side
+  WHERE h.n_quotes > 0
+)
+SELECT window_start, contest, side, market_yes, book_prob,
+       round_even((book_prob - market_yes) * 100, 0) / 100 + 0.0 AS gap
+FROM j WHERE abs(round_even((book_prob - market_yes) * 100, 0) / 100) >= 0.10 - 1e-9
+"""

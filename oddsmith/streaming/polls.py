@@ -36,3 +36,22 @@ def run_poll_intake_stream(spark: SparkSession, folder: str, root: str) -> DataF
 
 def poll_intake_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_poll_intake_stream(spark, folder, scratch_path(spark, "poll_intake_stream"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+POLL_INTAKE_STREAM_SQL = r"""
+WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+d AS (SELECT DISTINCT * FROM polls WHERE try_strptime(created_at, '%m/%d/%y %H:%M') IS NOT NULL),
+pc AS (
+  SELECT d.*,
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(d.state, '^(.+) CD-([0-9])\z', 2)
+         ELSE d.state END AS contest,
+    CAST(try_strptime(created_at, '%m/%d/%y %H:%M') AS DATE) AS created_date
+  FROM d LEFT JOIN st
+    ON regexp_matches(d.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(d.state, '^(.+) CD-([0-9])\z', 1)
+)
+SELECT contest, created_date, count(DISTINCT question_id) AS n_questions, count(*) AS n_rows,
+       count(DISTINCT pollster) AS n_pollsters
+FROM pc GROUP BY contest, created_date
+"""
