@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables are broadcast only below this many rows; above it the planner's own
-# size-based choice (sort-merge join with AQE) applies.
+# Joins to dimension tables carry no hint: the planner broadcasts a side only while its
+# size (file statistics, or the measured shuffle size under AQE) is below
+# spark.sql.autoBroadcastJoinThreshold, and uses a shuffle join beyond it. This helper is
+# for sides without usable statistics, where a row-count bound is checked explicitly.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -46,7 +48,7 @@ def align_sources(spine: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[
 def lookup(df: DataFrame, column: str, dimension: DataFrame, dim_key: str, dim_value: str, out: str) -> DataFrame:
     """Maps ``column`` through a dimension table; unknown values give null."""
     dim = dimension.select(F.col(dim_key).alias("__k"), F.col(dim_value).alias(out))
-    dim = broadcast_if_small(dim.dropDuplicates(["__k"]))
+    dim = dim.dropDuplicates(["__k"])
     return df.join(dim, df[column] == dim["__k"], "left").drop("__k")
 
 

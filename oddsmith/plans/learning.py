@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
-from oddsmith.operators.joins import broadcast_if_small
 from oddsmith.operators.windows import latest_by
 
 # The per-partition Gram accumulation runs in Python workers; ship it by value.
@@ -29,22 +28,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())])
 
 
-def _cell_outer_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum over the cells of a partition of u u' with u[p] = n_cp / sqrt(n_c), sparse output."""
-    acc: dict[tuple[int, int], float] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        for _, g in pdf.groupby(["cell_contest", "cell_week"], sort=False, dropna=False):
-            idx = g["idx"].to_numpy()
-            u = g["n_cp"].to_numpy(dtype=float) / np.sqrt(float(g["n_c"].iloc[0]))
-            for a in range(len(idx)):
-                for b in range(len(idx)):
-                    key = (int(idx[a]), int(idx[b]))
-                    acc[key] = acc.get(key, 0.0) + u[a] * u[b]
-    if acc:
-        keys = list(acc)
-        yield pd.DataFrame({"i": [k[0] for k in keys], "j": [k[1] for k in keys], "v": [acc[k] for k in keys]}).astype({"i": "int32", "j": "int32"})
+def _cell_outer_products(size: int):
+    """Per partition: sum over its cells of u u' with u[p] = n_cp / sqrt(n_c), as sparse rows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros((size, size))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for _, g in pdf.groupby(["cell_contest", "cell_week"], sort=False, dropna=False):
+                idx = g["idx"].to_numpy()
+                u = g["n_cp"].to_numpy(dtype=float) / np.sqrt(float(g["n_c"].iloc[0]))
+                acc[np.ix_(idx, idx)] += np.outer(u, u)
+        i, j = np.nonzero(acc)
+        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "v": acc[i, j]})
+
+    return run
 
 
 def pollster_house_effect(margins: DataFrame, penalty: float = 10.0, origin: str = DEFAULT_PRESET.campaign_start) -> DataFrame:
@@ -60,14 +59,16 @@ def pollster_house_effect(margins: DataFrame, penalty: float = 10.0, origin: str
     cell = ["contest", "week"]
     cp = obs.groupBy(*cell, "pollster").agg(F.count(F.lit(1)).alias("n_cp"), F.sum("margin").alias("s_cp"))
     c = obs.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_c"), F.sum("margin").alias("s_c"))
+    cp = cp.cache()
     names = [r[0] for r in cp.select("pollster").distinct().orderBy("pollster").collect()]
     if not names:
         return margins.sparkSession.createDataFrame([], "pollster string, n_questions bigint, house_effect double")
-    index = broadcast_if_small(margins.sparkSession.createDataFrame(list(enumerate(names)), "idx int, pollster string"))
-    rows = cp.join(c, on=cell).join(index, on="pollster")
+    index = margins.sparkSession.createDataFrame(list(enumerate(names)), "idx int, pollster string")
+    # One row per (cell, pollster): small, and read three times below, so keep it cached.
+    rows = cp.join(c, on=cell).join(index, on="pollster").cache()
     diag = rows.groupBy("idx").agg(F.sum("n_cp").alias("n_p"), F.sum(F.col("s_cp") - F.col("n_cp") * F.col("s_c") / F.col("n_c")).alias("r"))
     cross_in = rows.select(F.col("contest").alias("cell_contest"), F.col("week").alias("cell_week"), "idx", "n_cp", "n_c")
-    cross = cross_in.repartition("cell_contest", "cell_week").mapInPandas(_cell_outer_products, GRAM_SCHEMA)
+    cross = cross_in.repartition("cell_contest", "cell_week").mapInPandas(_cell_outer_products(len(names)), GRAM_SCHEMA)
     cross = cross.groupBy("i", "j").agg(F.sum("v").alias("v"))
     p = len(names)
     a = np.eye(p) * penalty
@@ -79,6 +80,8 @@ def pollster_house_effect(margins: DataFrame, penalty: float = 10.0, origin: str
         counts[r["idx"]] = r["n_p"]
     for r in cross.collect():
         a[r["i"], r["j"]] -= r["v"]
+    rows.unpersist()
+    cp.unpersist()
     h = np.linalg.solve(a, rhs)
     out = [(names[k], int(counts[k]), float(h[k])) for k in range(p)]
     return margins.sparkSession.createDataFrame(out, "pollster string, n_questions bigint, house_effect double")

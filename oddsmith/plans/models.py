@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.functions.dates import MODEL_A_TIMESTAMP_FORMAT, US_DATE_FORMAT, parse_date, parse_timestamp
 from oddsmith.functions.numeric import round2
-from oddsmith.operators.joins import broadcast_if_small
 from oddsmith.operators.reshape import add_complement, unpivot_sides
 from oddsmith.operators.windows import latest_by
 from oddsmith.sources.archives import typed_lines, unpack_archives
@@ -120,7 +119,7 @@ def complement_check(toplines: DataFrame, tolerance: float = 0.001) -> DataFrame
 
 def state_codes(jurisdictions: DataFrame) -> DataFrame:
     codes = jurisdictions.filter(F.col("kind") == "state").select(F.col("code").alias("__code"), F.col("name").alias("contest"))
-    return broadcast_if_small(codes.dropDuplicates(["__code"]))
+    return codes.dropDuplicates(["__code"])
 
 
 def model_b_lines(archives: DataFrame, jurisdictions: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
@@ -169,7 +168,7 @@ def land_model_b_archives(archives: DataFrame, jurisdictions: DataFrame, preset:
 
 def unmatched_model_b_codes(lines: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Codes of landed model B lines that are not state codes, with counts and date range."""
-    states = broadcast_if_small(jurisdictions.filter(F.col("kind") == "state").select(F.col("code").alias("__code")).distinct())
+    states = jurisdictions.filter(F.col("kind") == "state").select(F.col("code").alias("__code")).distinct()
     unknown = lines.join(states, F.col("code") == F.col("__code"), "left_anti")
     return unknown.groupBy("code").agg(
         F.countDistinct("archive_id").alias("n_archives"),

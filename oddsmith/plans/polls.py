@@ -10,7 +10,6 @@ from oddsmith.functions.dates import US_DATE_FORMAT, parse_date, poll_created_at
 from oddsmith.functions.numeric import round2
 from oddsmith.functions.text import recode
 from oddsmith.operators.filters import exclude_value, keep_values, require_keys
-from oddsmith.operators.joins import broadcast_if_small
 from oddsmith.operators.windows import keep_groups, latest_by
 
 # A district poll names its state and district: '<State> CD-<n>' with one digit.
@@ -18,9 +17,14 @@ DISTRICT_STATE = "^(.+) CD-([0-9])\\z"
 
 
 def state_names(jurisdictions: DataFrame) -> DataFrame:
-    """State name -> code (one code per name), small enough to broadcast after a size check."""
+    """State name -> code, one code per name.
+
+    A dimension table: the planner broadcasts it while its measured size stays under
+    ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at run time) and falls back
+    to a shuffle join beyond that.
+    """
     states = jurisdictions.filter(F.col("kind") == "state").groupBy("name").agg(F.min("code").alias("__code"))
-    return broadcast_if_small(states.withColumnRenamed("name", "__name"))
+    return states.withColumnRenamed("name", "__name")
 
 
 def with_contest(df: DataFrame, jurisdictions: DataFrame, state: str = "state", out: str = "contest") -> DataFrame:

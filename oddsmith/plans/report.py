@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.functions.numeric import round2
-from oddsmith.operators.joins import align_sources, broadcast_if_small, opponent_value
+from oddsmith.operators.joins import align_sources, opponent_value
 from oddsmith.operators.ordering import sort_report
 from oddsmith.operators.setops import union_all
 from oddsmith.plans import books, market, models, polls
@@ -169,7 +169,7 @@ def harbor_side_view(report: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
 
 def contest_map_layer(report: DataFrame, jurisdictions: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     dims = contest_seats(jurisdictions)
-    probs = broadcast_if_small(harbor_side_view(report, preset))
+    probs = harbor_side_view(report, preset)
     out = dims.join(probs, on="contest", how="left")
     leader = (
         F.when(F.col("model_a_prob") > 0.5, F.lit(preset.harbor_side))
@@ -188,7 +188,7 @@ def expected_seats(report: DataFrame, jurisdictions: DataFrame, preset: Election
         F.max("market_yes").alias("market"), F.max("book_prob").alias("books"), F.max("model_a_prob").alias("model_a"), F.max("model_b_prob").alias("model_b")
     )
     long = per_key.unpivot(["contest", "side"], ["market", "books", "model_a", "model_b"], "source", "p").filter(F.col("p").isNotNull())
-    long = long.join(broadcast_if_small(seats), on="contest", how="inner").filter(F.col("seats").isNotNull())
+    long = long.join(seats, on="contest", how="inner").filter(F.col("seats").isNotNull())
     return long.groupBy("source", "side").agg(
         F.count(F.lit(1)).alias("n_contests"),
         F.sum(F.col("p") * F.col("seats")).alias("expected_seats"),
