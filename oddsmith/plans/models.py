@@ -256,3 +256,57 @@ FROM forecast_toplines
 WHERE winstate_inc IS NOT NULL AND winstate_chal IS NOT NULL
   AND abs(winstate_inc + winstate_chal + coalesce(winstate_3rd, 0.0) - 1) > 0.001
 """
+
+
+# Statements over a view ``model_b_lines`` (archive_id, published_at, path, line_no and the
+# topline CSV columns as text) holding every data line of every readable archive member.
+# DuckDB cannot open the archives, so tests build that view by unzipping them.
+
+MODEL_B_LINES_SQL = r"""
+WITH mbl AS (
+  SELECT archive_id, published_at, path, line_no, state AS code,
+    CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date,
+    try_cast(nullif(trim(projected_win_prob), '') AS DOUBLE) AS projected_win_prob,
+    try_cast(nullif(trim(dem_average_low), '') AS DOUBLE) AS dem_average_low,
+    try_cast(nullif(trim(dem_average_mean), '') AS DOUBLE) AS dem_average_mean,
+    try_cast(nullif(trim(dem_average_high), '') AS DOUBLE) AS dem_average_high,
+    try_cast(nullif(trim(projected_vote_low), '') AS DOUBLE) AS projected_vote_low,
+    try_cast(nullif(trim(projected_vote_mean), '') AS DOUBLE) AS projected_vote_mean,
+    try_cast(nullif(trim(projected_vote_high), '') AS DOUBLE) AS projected_vote_high
+  FROM model_b_lines
+), stc AS (SELECT code AS scode, min(name) AS contest FROM jurisdictions WHERE kind = 'state' GROUP BY code)
+"""
+
+ONE_SIDED_FORECAST_FROM_LINES_SQL = MODEL_B_LINES_SQL + r"""
+, b AS (
+  SELECT * FROM mbl
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY date DESC NULLS LAST, published_at DESC, archive_id DESC, projected_win_prob DESC NULLS LAST) = 1
+)
+SELECT code, 'Marlow' AS side, contest, date AS model_date, projected_win_prob AS model_b_prob, archive_id
+FROM b LEFT JOIN stc ON b.code = stc.scode
+UNION ALL
+SELECT code, 'Quill', contest, date, 1.0 - projected_win_prob, archive_id FROM b LEFT JOIN stc ON b.code = stc.scode
+"""
+
+LAND_MODEL_B_ARCHIVES_FROM_LINES_SQL = MODEL_B_LINES_SQL + r"""
+, d AS (SELECT DISTINCT * FROM mbl)
+SELECT archive_id, code, published_at, path, date, projected_win_prob, dem_average_low, dem_average_mean, dem_average_high,
+       projected_vote_low, projected_vote_mean, projected_vote_high, contest
+FROM d LEFT JOIN stc ON d.code = stc.scode
+"""
+
+UNMATCHED_MODEL_B_CODES_FROM_LINES_SQL = MODEL_B_LINES_SQL + r"""
+, d AS (SELECT DISTINCT * FROM mbl)
+SELECT code, count(DISTINCT archive_id) AS n_archives, count(*) AS n_lines, min(date) AS first_date, max(date) AS last_date
+FROM d WHERE code IS NULL OR code NOT IN (SELECT scode FROM stc) GROUP BY code
+"""
+
+MODEL_B_DAILY_FROM_LINES_SQL = MODEL_B_LINES_SQL + r"""
+, perday AS (
+  SELECT * FROM mbl
+  QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY published_at DESC, archive_id DESC, projected_win_prob DESC NULLS LAST) = 1
+), mbd AS (
+  SELECT stc.contest, perday.code, perday.date, perday.projected_win_prob AS p
+  FROM perday JOIN stc ON perday.code = stc.scode WHERE perday.projected_win_prob IS NOT NULL
+)
+"""

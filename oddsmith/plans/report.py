@@ -213,3 +213,51 @@ def hedge_opportunities(market_rows: DataFrame, best_prices: DataFrame, preset:
     joined = rows.join(opp, (F.col("contest") == F.col("__c")) & (F.col("__opp") == F.col("__s")), "inner")
     joined = joined.withColumn("cost", F.col("market_yes") + F.col("opponent_prob")).filter(F.col("cost") < 1)
     return joined.select("contract_id", "contest", "side", "market_yes", "opponent_book", "opponent_prob", "cost", (1 - F.col("cost")).alias("edge"))
+
+
+# The whole report as one DuckDB statement, over the landed tables plus the unpacked
+# ``model_b_lines`` view (see the model B statements).
+def _cte(sql: str) -> str:
+    return "(" + sql + ")"
+
+
+def comparison_report_from_lines_sql() -> str:
+    from oddsmith.plans.books import BOOKMAKER_CONSENSUS_SQL
+    from oddsmith.plans.market import MARKET_PRICES_SQL
+    from oddsmith.plans.models import ONE_SIDED_FORECAST_FROM_LINES_SQL, TWO_SIDED_FORECAST_SQL
+    from oddsmith.plans.polls import LATEST_POLLS_SQL
+
+    return (
+        "WITH mp AS " + _cte(MARKET_PRICES_SQL)
+        + ", bc AS " + _cte(BOOKMAKER_CONSENSUS_SQL)
+        + ", lp AS " + _cte(LATEST_POLLS_SQL)
+        + ", ma AS " + _cte(TWO_SIDED_FORECAST_SQL)
+        + ", mb AS " + _cte(ONE_SIDED_FORECAST_FROM_LINES_SQL)
+        + r"""
+, opp AS (
+  SELECT contest, side,
+    count(*) OVER (PARTITION BY contest, side) AS n, max(best_buy_no) OVER (PARTITION BY contest, side) AS no
+  FROM mp
+), o2 AS (SELECT DISTINCT contest, side, n, no FROM opp)
+, spine AS (
+  SELECT mp.contest, mp.side, mp.market_yes,
+    CASE WHEN o2.n = 1 THEN o2.no END AS market_opponent_no
+  FROM mp LEFT JOIN o2 ON o2.contest = mp.contest
+    AND o2.side = CASE mp.side WHEN 'Marlow' THEN 'Quill' WHEN 'Quill' THEN 'Marlow' END
+), j AS (
+  SELECT s.contest, s.side, lp.poll_pct, lp.poll_date, ma.model_a_prob, mb.model_b_prob, s.market_yes, s.market_opponent_no,
+         bc.book_prob
+  FROM spine s
+  LEFT JOIN bc ON bc.contest = s.contest AND bc.side = s.side
+  LEFT JOIN lp ON lp.contest = s.contest AND lp.side = s.side
+  LEFT JOIN ma ON ma.contest = s.contest AND ma.side = s.side
+  LEFT JOIN mb ON mb.contest = s.contest AND mb.side = s.side
+)
+SELECT contest, side, poll_pct, poll_date, model_a_prob, model_b_prob, market_yes, market_opponent_no, book_prob,
+  round_even((book_prob - market_yes) * 100, 0) / 100 + 0.0 AS book_minus_market,
+  round_even((model_a_prob - market_yes) * 100, 0) / 100 + 0.0 AS model_a_minus_market,
+  round_even((model_a_prob - book_prob) * 100, 0) / 100 + 0.0 AS model_a_minus_book,
+  round_even((model_a_prob - model_b_prob) * 100, 0) / 100 + 0.0 AS model_a_minus_model_b
+FROM j ORDER BY contest NULLS LAST, side NULLS LAST
+"""
+    )

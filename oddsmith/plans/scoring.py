@@ -10,6 +10,7 @@ from oddsmith.functions.numeric import round2
 from oddsmith.operators.aggregates import brier_score, log_loss
 from oddsmith.operators.setops import union_all
 from oddsmith.operators.windows import latest_by, rows_of_latest
+from oddsmith.plans import models
 
 
 def results_latest(results: DataFrame) -> DataFrame:
@@ -159,3 +160,13 @@ SELECT contest, candidate, party, votes, won, certified_at,
   CASE WHEN sum(votes) OVER (PARTITION BY contest) <> 0 THEN votes / sum(votes) OVER (PARTITION BY contest) END AS vote_share
 FROM c
 """
+
+# Over the unpacked ``model_b_lines`` view (see the model B statements).
+BRIER_BY_DATE_FROM_LINES_SQL = r"""
+WITH rl AS (""" + RESULTS_LATEST_SQL + r"""),
+y AS (SELECT contest, won AS y FROM rl WHERE candidate = 'Marlow'),
+mb AS (""" + models.MODEL_B_DAILY_FROM_LINES_SQL + r"""
+  SELECT * FROM mbd)
+SELECT date, avg((p - y) * (p - y)) AS brier_score, count(*) AS n_contests
+FROM mb JOIN y ON mb.contest = y.contest GROUP BY date
+"""
