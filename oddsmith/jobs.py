@@ -135,10 +135,15 @@ def third_party_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_pollsters(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rows per contest (exact) and distinct pollsters (HyperLogLog++, 1% error)."""
+    """Distinct rows and distinct pollsters per contest, both exact.
+
+    Distinct (contest, pollster) pairs are few at any scale (pollsters per contest), so
+    the exact count costs one small partial-aggregated shuffle; a HyperLogLog sketch
+    would trade exactness for nothing here.
+    """
     f = _feeds(spark, folder)
     rows = polls.with_contest(f.polls.distinct(), f.jurisdictions)
-    return rows.groupBy("contest").agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("pollster", 0.01).alias("approx_pollsters"))
+    return rows.groupBy("contest").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("pollster").alias("approx_pollsters"))
 
 
 def heavy_hitter_pollsters(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:

@@ -389,3 +389,69 @@ SELECT book, format, count(*) AS n_cells, count(*) FILTER (WHERE quote <> t) AS
   count(*) FILTER (WHERE format = 'fraction' AND try_cast(substr(t, instr(t, '/') + 1) AS DOUBLE) = 0) AS n_zero_denominator
 FROM f GROUP BY book, format
 """
+
+_DISTINCT_QUOTES_SQL = BOARD_QUOTES_SQL.replace("SELECT * FROM odds_boards WHERE", "SELECT DISTINCT * FROM odds_boards WHERE")
+
+_LATEST_SCRAPE_SQL = r"""
+, latest AS (SELECT contest, max((scraped_at, scrape_id)) AS k FROM quotes GROUP BY contest)
+, lq AS (
+  SELECT quotes.* FROM quotes JOIN latest ON quotes.contest = latest.contest AND (quotes.scraped_at, quotes.scrape_id) = latest.k
+  WHERE prob IS NOT NULL
+)
+"""
+
+BOOK_DISPERSION_SQL = _DISTINCT_QUOTES_SQL + _LATEST_SCRAPE_SQL + r"""
+SELECT contest, side, count(DISTINCT book) AS n_books, min(prob) AS min_prob, max(prob) AS max_prob,
+       round_even((max(prob) - min(prob)) * 100, 0) / 100 + 0.0 AS range_prob, stddev_pop(prob) AS stddev_prob
+FROM lq GROUP BY contest, side
+"""
+
+BEST_PRICE_BY_SIDE_SQL = BOARD_QUOTES_SQL + _LATEST_SCRAPE_SQL + r"""
+SELECT contest, side, any_value(scrape_id) AS scrape_id, arg_min(book, (p_raw, book, t)) AS best_book,
+       arg_min(t, (p_raw, book, t)) AS best_quote, min(p_raw) AS best_prob, count(DISTINCT book) AS n_books
+FROM lq GROUP BY contest, side
+"""
+
+BOOK_HOUSE_BIAS_SQL = _DISTINCT_QUOTES_SQL + r"""
+, ok AS (SELECT * FROM quotes WHERE prob IS NOT NULL)
+, lc AS (
+  SELECT *, round_even(sum(CAST(round_even(prob * 100, 0) AS BIGINT)) OVER (PARTITION BY scrape_id, idx, state)
+            / count(*) OVER (PARTITION BY scrape_id, idx, state), 0) / 100 + 0.0 AS line_consensus
+  FROM ok
+)
+SELECT book, count(*) AS n_quotes, avg(prob - line_consensus) AS mean_deviation, avg(abs(prob - line_consensus)) AS mean_abs_deviation,
+       avg(CASE WHEN prob - line_consensus > 0 THEN 1.0 ELSE 0.0 END) AS share_above
+FROM lc GROUP BY book
+"""
+
+CROSS_BOOK_ARBITRAGE_SQL = r"""
+WITH q AS (""" + LAND_ODDS_QUOTES_SQL + r"""),
+u AS (
+  SELECT scrape_id, scraped_at, contest, side, book,
+         CAST(denominator AS DOUBLE) / (CAST(denominator AS DOUBLE) + CAST(numerator AS DOUBLE)) AS p
+  FROM q WHERE status <> 'bad' AND side IN ('Marlow', 'Quill')
+), best AS (
+  SELECT scrape_id, contest, side, max(scraped_at) AS scraped_at, min(p) AS p, arg_min(book, (p, book)) AS book
+  FROM u GROUP BY scrape_id, contest, side
+), g AS (
+  SELECT h.scrape_id, h.contest, greatest(h.scraped_at, s.scraped_at) AS scraped_at, h.book AS book_marlow, h.p AS prob_marlow,
+         s.book AS book_quill, s.p AS prob_quill, h.p + s.p AS book_sum
+  FROM best h JOIN best s ON h.scrape_id = s.scrape_id AND h.contest = s.contest AND h.side = 'Marlow' AND s.side = 'Quill'
+)
+SELECT *, 1 - book_sum AS margin FROM g WHERE book_sum < 1
+"""
+
+FAIR_PROBABILITY_SHIN_SQL = TWO_SIDED_GROUPS_SQL + r"""
+, z AS (
+  SELECT *, CASE WHEN overround <= 1 THEN 0.0
+                 ELSE (overround - 1) * ((ph - ps) * (ph - ps) - overround) / (overround * ((ph - ps) * (ph - ps) - 1)) END AS z
+  FROM ok
+), s AS (
+  SELECT scrape_id, contest, book, 'Marlow' AS side, ph AS implied_prob, z, overround FROM z
+  UNION ALL SELECT scrape_id, contest, book, 'Quill', ps, z, overround FROM z
+)
+SELECT scrape_id, contest, book, side, implied_prob, z,
+  CASE WHEN overround <= 1 THEN implied_prob / overround
+       ELSE (sqrt(z * z + 4 * (1 - z) * implied_prob * implied_prob / overround) - z) / (2 * (1 - z)) END AS fair_prob
+FROM s
+"""

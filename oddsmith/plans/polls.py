@@ -442,3 +442,68 @@ SELECT pollster, count(*) AS n_questions, avg(lag_days) AS mean_lag_days, max(la
        count(*) FILTER (WHERE lag_days > 7) AS n_late
 FROM l GROUP BY pollster
 """
+
+LAND_POLLS_SQL = r"""
+WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+d AS (SELECT DISTINCT * FROM polls),
+t AS (
+  SELECT d.*,
+    CAST(coalesce(try_strptime(end_date, '%m/%d/%y'), try_strptime(end_date, '%Y-%m-%d')) AS DATE) AS e,
+    CAST(coalesce(try_strptime(start_date, '%m/%d/%y'), try_strptime(start_date, '%Y-%m-%d')) AS DATE) AS s,
+    timezone('UTC', try_strptime(created_at, '%m/%d/%y %H:%M')) AS c
+  FROM d
+), ok AS (
+  SELECT * FROM t
+  WHERE NOT (question_id IS NULL OR pollster IS NULL OR answer IS NULL)
+    AND NOT (pct IS NULL OR pct < 0 OR pct > 100)
+    AND NOT (e IS NULL OR (s IS NOT NULL AND s > e))
+)
+SELECT question_id, candidate_id, poll_id, pollster_id, pollster, ok.state,
+  CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(ok.state, '^(.+) CD-([0-9])\z', 2) ELSE ok.state END AS contest,
+  s AS start_date, e AS end_date, c AS created_at, sample_size, population, methodology, answer, candidate_name, candidate_party, pct
+FROM ok LEFT JOIN st
+  ON regexp_matches(ok.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(ok.state, '^(.+) CD-([0-9])\z', 1)
+"""
+
+ROLLING_POLL_AVERAGE_SQL = r"""
+WITH lpc AS (""" + LAND_POLLS_SQL + r"""),
+r AS (SELECT contest, answer AS side, end_date, pct FROM lpc WHERE contest IS NOT NULL AND answer IN ('Marlow', 'Quill')),
+x AS (SELECT contest, side, CAST(end_date + CAST(k AS INTEGER) AS DATE) AS day, pct FROM r, range(0, 14) t(k))
+SELECT contest, side, day, avg(pct) AS avg_pct, count(*) AS n_questions FROM x
+WHERE day BETWEEN DATE '2028-06-01' AND DATE '2028-11-07' GROUP BY contest, side, day
+"""
+
+AVERAGE_VS_PUBLISHED_SQL = r"""
+WITH own AS (""" + ROLLING_POLL_AVERAGE_SQL + r"""),
+st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+pub AS (
+  SELECT
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(a.state, '^(.+) CD-([0-9])\z', 2) ELSE a.state END AS contest,
+    CASE a.candidate_name WHEN 'Adrienne C. Marlow' THEN 'Marlow' WHEN 'Tobias Quill' THEN 'Quill' ELSE a.candidate_name END AS side,
+    CAST(try_strptime(a.modeldate, '%m/%d/%Y') AS DATE) AS day, max(a.pct_estimate) AS published
+  FROM poll_averages a LEFT JOIN st
+    ON regexp_matches(a.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(a.state, '^(.+) CD-([0-9])\z', 1)
+  WHERE try_strptime(a.modeldate, '%m/%d/%Y') IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT own.contest, own.side, own.day, avg_pct AS own_avg, published, round_even((avg_pct - published) * 100, 0) / 100 + 0.0 AS gap
+FROM own JOIN pub ON own.contest = pub.contest AND own.side = pub.side AND own.day = pub.day
+"""
+
+APPROX_DISTINCT_POLLSTERS_SQL = r"""
+WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
+d AS (SELECT DISTINCT * FROM polls),
+pc AS (
+  SELECT d.pollster,
+    CASE WHEN st.code IS NOT NULL THEN st.code || '-0' || regexp_extract(d.state, '^(.+) CD-([0-9])\z', 2) ELSE d.state END AS contest
+  FROM d LEFT JOIN st
+    ON regexp_matches(d.state, '^(.+) CD-([0-9])\z') AND st.name = regexp_extract(d.state, '^(.+) CD-([0-9])\z', 1)
+)
+SELECT contest, count(*) AS n_rows, count(DISTINCT pollster) AS approx_pollsters FROM pc GROUP BY contest
+"""
+
+HEAVY_HITTER_POLLSTERS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM polls), n AS (SELECT count(*) AS n FROM d)
+SELECT pollster, count(*) AS approx_rows, count(*) / any_value(n.n) AS share
+FROM d, n WHERE pollster IS NOT NULL GROUP BY pollster HAVING count(*) / any_value(n.n) >= 0.01
+"""

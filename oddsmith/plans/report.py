@@ -261,3 +261,15 @@ SELECT contest, side, poll_pct, poll_date, model_a_prob, model_b_prob, market_ye
 FROM j ORDER BY contest NULLS LAST, side NULLS LAST
 """
     )
+
+
+HEDGE_OPPORTUNITIES_SQL = (
+    "WITH mp AS " + _cte(market.MARKET_PRICES_SQL)
+    + ", bp AS " + _cte(books.BEST_PRICE_BY_SIDE_SQL)
+    + r"""
+SELECT contract_id, mp.contest, mp.side, market_yes, bp.best_book AS opponent_book, bp.best_prob AS opponent_prob,
+       market_yes + bp.best_prob AS cost, 1 - (market_yes + bp.best_prob) AS edge
+FROM mp JOIN bp ON bp.contest = mp.contest AND bp.side = CASE mp.side WHEN 'Marlow' THEN 'Quill' ELSE 'Marlow' END
+WHERE mp.side IN ('Marlow', 'Quill') AND market_yes > 0 AND market_yes + bp.best_prob < 1
+"""
+)

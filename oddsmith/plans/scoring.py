@@ -10,7 +10,7 @@ from oddsmith.functions.numeric import round2
 from oddsmith.operators.aggregates import brier_score, log_loss
 from oddsmith.operators.setops import union_all
 from oddsmith.operators.windows import latest_by, rows_of_latest
-from oddsmith.plans import models
+from oddsmith.plans import market, models, polls
 
 
 def results_latest(results: DataFrame) -> DataFrame:
@@ -170,3 +170,46 @@ mb AS (""" + models.MODEL_B_DAILY_FROM_LINES_SQL + r"""
 SELECT date, avg((p - y) * (p - y)) AS brier_score, count(*) AS n_contests
 FROM mb JOIN y ON mb.contest = y.contest GROUP BY date
 """
+
+SETTLEMENT_PAYOFF_SQL = r"""
+WITH mp AS (""" + market.MARKET_PRICES_SQL + r"""), rl AS (""" + RESULTS_LATEST_SQL + r""")
+SELECT contract_id, mp.contest, side, market_yes, won,
+  round_even(((CASE WHEN won = 1 THEN 1.0 ELSE 0.0 END) - market_yes) * 100, 0) / 100 + 0.0 AS profit,
+  (round_even(((CASE WHEN won = 1 THEN 1.0 ELSE 0.0 END) - market_yes) * 100, 0) / 100 + 0.0) / market_yes AS roi
+FROM mp JOIN rl ON mp.contest = rl.contest AND mp.side = rl.candidate
+WHERE side IN ('Marlow', 'Quill') AND market_yes > 0
+"""
+
+ACTUAL_MARGIN_SQL = r"""
+am AS (
+  SELECT contest, 100 * (max(vote_share) FILTER (WHERE candidate = 'Marlow') - max(vote_share) FILTER (WHERE candidate = 'Quill')) AS actual_margin
+  FROM (""" + RESULTS_LATEST_SQL + r""") r
+  WHERE candidate IN ('Marlow', 'Quill') GROUP BY contest
+  HAVING count(*) FILTER (WHERE candidate = 'Marlow') > 0 AND count(*) FILTER (WHERE candidate = 'Quill') > 0
+)
+"""
+
+POLL_ERROR_SQL = r"""
+WITH lp AS (""" + polls.LATEST_POLLS_SQL + r"""),
+pm AS (
+  SELECT contest, max(poll_pct) FILTER (WHERE side = 'Marlow') AS ph, max(poll_pct) FILTER (WHERE side = 'Quill') AS ps
+  FROM lp GROUP BY contest
+), """ + ACTUAL_MARGIN_SQL + r"""
+SELECT pm.contest, ph - ps AS poll_margin, actual_margin, (ph - ps) - actual_margin AS error, abs((ph - ps) - actual_margin) AS abs_error
+FROM pm JOIN am ON pm.contest = am.contest WHERE ph IS NOT NULL AND ps IS NOT NULL AND actual_margin IS NOT NULL
+"""
+
+POLLSTER_ACCURACY_SQL = r"""
+WITH lpc AS (""" + polls.LAND_POLLS_SQL + r"""),
+qm AS (
+  SELECT question_id, contest, pollster, end_date,
+         max(pct) FILTER (WHERE answer = 'Marlow') - max(pct) FILTER (WHERE answer = 'Quill') AS margin
+  FROM lpc WHERE contest IS NOT NULL AND answer IN ('Marlow', 'Quill')
+  GROUP BY question_id, contest, pollster, end_date
+), """ + ACTUAL_MARGIN_SQL + r"""
+SELECT pollster, count(*) AS n_questions, avg(margin - actual_margin) AS mean_error, avg(abs(margin - actual_margin)) AS mean_abs_error,
+       sqrt(avg((margin - actual_margin) * (margin - actual_margin))) AS rmse
+FROM qm JOIN am ON qm.contest = am.contest
+WHERE margin IS NOT NULL AND actual_margin IS NOT NULL AND end_date BETWEEN DATE '2028-10-17' AND DATE '2028-11-07'
+GROUP BY pollster
+"""

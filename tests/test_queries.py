@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oddsmith import jobs, streaming
-from oddsmith.plans import books, market, models, polls, scoring
+from oddsmith.plans import books, market, models, polls, report, scoring
 from oddsmith.streaming import market as market_stream
 from oddsmith.streaming import odds as odds_stream
 from oddsmith.streaming import polls as polls_stream
@@ -41,6 +41,20 @@ CASES = {
     "book_overround": (jobs.book_overround, books.BOOK_OVERROUND_SQL),
     "active_books": (jobs.active_books, books.ACTIVE_BOOKS_SQL),
     "odds_format_audit": (jobs.odds_format_audit, books.ODDS_FORMAT_AUDIT_SQL),
+    "book_dispersion": (jobs.book_dispersion, books.BOOK_DISPERSION_SQL),
+    "best_price_by_side": (jobs.best_price_by_side, books.BEST_PRICE_BY_SIDE_SQL),
+    "book_house_bias": (jobs.book_house_bias, books.BOOK_HOUSE_BIAS_SQL),
+    "cross_book_arbitrage": (jobs.cross_book_arbitrage, books.CROSS_BOOK_ARBITRAGE_SQL),
+    "fair_probability_shin": (jobs.fair_probability_shin, books.FAIR_PROBABILITY_SHIN_SQL),
+    "hedge_opportunities": (jobs.hedge_opportunities, report.HEDGE_OPPORTUNITIES_SQL),
+    "settlement_payoff": (jobs.settlement_payoff, scoring.SETTLEMENT_PAYOFF_SQL),
+    "poll_error": (jobs.poll_error, scoring.POLL_ERROR_SQL),
+    "pollster_accuracy": (jobs.pollster_accuracy, scoring.POLLSTER_ACCURACY_SQL),
+    "land_polls": (jobs.land_polls, polls.LAND_POLLS_SQL),
+    "rolling_poll_average": (jobs.rolling_poll_average, polls.ROLLING_POLL_AVERAGE_SQL),
+    "average_vs_published": (jobs.average_vs_published, polls.AVERAGE_VS_PUBLISHED_SQL),
+    "approx_distinct_pollsters": (jobs.approx_distinct_pollsters, polls.APPROX_DISTINCT_POLLSTERS_SQL),
+    "heavy_hitter_pollsters": (jobs.heavy_hitter_pollsters, polls.HEAVY_HITTER_POLLSTERS_SQL),
     "market_latest_stream": (streaming.market_latest_stream_job, market_stream.MARKET_LATEST_STREAM_SQL),
     "snapshot_dedup_stream": (streaming.snapshot_dedup_stream_job, market_stream.SNAPSHOT_DEDUP_STREAM_SQL),
     "upsert_current_prices": (streaming.upsert_current_prices_job, market_stream.UPSERT_CURRENT_PRICES_SQL),
