@@ -104,7 +104,7 @@ def land_polls(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 
 def _clean_polls(f: Feeds) -> DataFrame:
-    return polls.land_polls(f.polls, f.jurisdictions)[0]
+    return polls.clean_poll_facts(f.polls, f.jurisdictions)
 
 
 def poll_change_since_prior(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,3 +333,13 @@ SELECT source, day, count(*) AS n_items, count(*) FILTER (WHERE lag_h > 1) AS n_
        count(*) FILTER (WHERE lag_h > 24) AS n_late_1d, max(lag_h) AS max_lag_hours
 FROM l GROUP BY source, day
 """
+
+APPROX_PRICE_QUANTILES_SQL = MARKET_OCCURRENCES_SQL + r"""
+, d AS (SELECT * FROM pres WHERE buy_yes IS NOT NULL)
+, g AS (
+  SELECT contract_id, arg_max(contest, (fetched_at, snapshot_id)) AS contest, arg_max(side, (fetched_at, snapshot_id)) AS side,
+         count(*) AS n, list_sort(list(buy_yes)) AS v
+  FROM d GROUP BY contract_id
+)
+SELECT contract_id, contest, side, n, v[CAST(ceil(0.5 * n) AS BIGINT)] AS approx_median, v[CAST(ceil(0.9 * n) AS BIGINT)] AS approx_p90 FROM g
+"""

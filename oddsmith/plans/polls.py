@@ -142,9 +142,21 @@ CLEAN_POLL_COLUMNS = (
 )
 
 
-def validated_polls(polls: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Distinct raw rows with typed dates, their contest and the first failed rule (or null)."""
-    rows = polls.distinct()
+# Raw columns the clean table is built from.
+CLEAN_SOURCE_COLUMNS = (
+    "question_id", "candidate_id", "poll_id", "pollster_id", "pollster", "state", "start_date", "end_date",
+    "created_at", "sample_size", "population", "methodology", "answer", "candidate_name", "candidate_party", "pct",
+)
+
+
+def validated_polls(polls: DataFrame, jurisdictions: DataFrame, all_columns: bool = True) -> DataFrame:
+    """Distinct raw rows with typed dates, their contest and the first failed rule (or null).
+
+    With ``all_columns=False`` only the columns of the clean table are kept before the
+    de-duplication, which then shuffles far less (no notes or URLs). Copies of a row share
+    their (question_id, candidate_id), so both give the same clean rows.
+    """
+    rows = (polls if all_columns else polls.select(*CLEAN_SOURCE_COLUMNS)).distinct()
     end = poll_date("end_date")
     start = poll_date("start_date")
     reason = (
@@ -190,6 +202,11 @@ def land_polls(polls: DataFrame, jurisdictions: DataFrame) -> tuple[DataFrame, D
     return clean_polls(v, jurisdictions), quarantined_polls(v)
 
 
+def clean_poll_facts(polls: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """The clean poll table without its quarantine, for jobs that only read passing rows."""
+    return clean_polls(validated_polls(polls, jurisdictions, all_columns=False), jurisdictions)
+
+
 # --- Poll-derived views ------------------------------------------------------------------
 
 

@@ -213,3 +213,25 @@ FROM qm JOIN am ON qm.contest = am.contest
 WHERE margin IS NOT NULL AND actual_margin IS NOT NULL AND end_date BETWEEN DATE '2028-10-17' AND DATE '2028-11-07'
 GROUP BY pollster
 """
+
+BETTING_BACKTEST_SQL = r"""
+WITH daily AS (""" + market.MARKET_DAILY_PRICES_SQL + r"""),
+mah AS (""" + models.MODEL_A_HISTORY_SQL + r"""),
+rl AS (""" + RESULTS_LATEST_SQL + r"""),
+won AS (SELECT DISTINCT contest, candidate FROM rl WHERE won = 1),
+t AS (
+  SELECT d.side, d.close, CASE WHEN w.contest IS NOT NULL THEN 1.0 ELSE 0.0 END AS payout
+  FROM daily d
+  JOIN mah m ON m.contest = d.contest AND m.side = d.side AND m.model_date = d.day
+  LEFT JOIN won w ON w.contest = d.contest AND w.candidate = d.side
+  WHERE d.side IN ('Marlow', 'Quill') AND d.close > 0 AND round_even((m.model_a_prob - d.close) * 100, 0) / 100 + 0.0 >= 0.05
+),
+sides AS (SELECT 'Marlow' AS side UNION ALL SELECT 'Quill'),
+per AS (
+  SELECT s.side, count(t.close) AS n_trades, coalesce(sum(t.close), 0.0) AS stake, coalesce(sum(t.payout - t.close), 0.0) AS profit
+  FROM sides s LEFT JOIN t ON t.side = s.side GROUP BY s.side
+  UNION ALL
+  SELECT 'all', count(*), coalesce(sum(close), 0.0), coalesce(sum(payout - close), 0.0) FROM t
+)
+SELECT side, n_trades, stake, profit, CASE WHEN stake <> 0 THEN profit / stake END AS roi FROM per
+"""

@@ -55,6 +55,8 @@ CASES = {
     "average_vs_published": (jobs.average_vs_published, polls.AVERAGE_VS_PUBLISHED_SQL),
     "approx_distinct_pollsters": (jobs.approx_distinct_pollsters, polls.APPROX_DISTINCT_POLLSTERS_SQL),
     "heavy_hitter_pollsters": (jobs.heavy_hitter_pollsters, polls.HEAVY_HITTER_POLLSTERS_SQL),
+    "betting_backtest": (jobs.betting_backtest, scoring.BETTING_BACKTEST_SQL),
+    "approx_price_quantiles": (jobs.approx_price_quantiles, market.APPROX_PRICE_QUANTILES_SQL),
     "market_latest_stream": (streaming.market_latest_stream_job, market_stream.MARKET_LATEST_STREAM_SQL),
     "snapshot_dedup_stream": (streaming.snapshot_dedup_stream_job, market_stream.SNAPSHOT_DEDUP_STREAM_SQL),
     "upsert_current_prices": (streaming.upsert_current_prices_job, market_stream.UPSERT_CURRENT_PRICES_SQL),
