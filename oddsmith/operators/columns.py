@@ -38,3 +38,20 @@ def drop_empty_columns(df: DataFrame, candidates: Iterable[str] | None = None) -
     counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(names)]).first()
     empty = [c for i, c in enumerate(names) if counts[f"c{i}"] == 0]
     return df.drop(*empty)
+
+
+def fill_missing(df: DataFrame, cols: Iterable[str], value=0.0) -> DataFrame:
+    """Replaces nulls in ``cols`` with ``value``; ``value=None`` leaves the columns as they are.
+
+    Market prices use this: a missing offer reads as a zero price.
+    """
+    if value is None:
+        return df
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
+
+
+def add_spreads(df: DataFrame, pairs) -> DataFrame:
+    """Adds ``name = round2(a - b)`` for each ``name: (a, b)``; null when either input is null."""
+    from oddsmith.functions.numeric import round2
+
+    return df.withColumns({name: round2(F.col(a) - F.col(b)) for name, (a, b) in pairs.items()})

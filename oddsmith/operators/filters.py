@@ -24,8 +24,14 @@ def filter_matching(df: DataFrame, column: Column | str, contains: Iterable[str]
 
 
 def require_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drops rows where any key column is null."""
-    return df.na.drop(subset=list(cols))
+    """Drops rows where any key column is null.
+
+    Written as ``IS NOT NULL`` predicates (not ``na.drop``) so they reach the Parquet scan.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
 
 
 def exclude_value(df: DataFrame, column: Column | str, value) -> DataFrame:

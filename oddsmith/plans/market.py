@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.functions.numeric import round2
 from oddsmith.functions.text import apply_aliases, strip_whitespace, text_between
+from oddsmith.operators.columns import fill_missing
 from oddsmith.operators.filters import filter_matching
 from oddsmith.operators.reshape import flatten_contracts
 from oddsmith.operators.windows import earliest_by, latest_by
@@ -97,15 +98,16 @@ def market_prices(docs: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> D
         [F.col("fetched_at"), F.col("snapshot_id")],
         cols=["market_id", "market_name", "contract_name", "buy_yes", "buy_no", "sell_yes", "sell_no", "fetched_at"],
     )
+    latest = fill_missing(latest, ["buy_yes", "buy_no", "sell_yes", "sell_no"], 0.0)
     return latest.select(
         "contract_id",
         "market_id",
         contest_of("market_name", preset).alias("contest"),
         side_of("contract_name", preset).alias("side"),
-        F.coalesce("buy_yes", F.lit(0.0)).alias("market_yes"),
-        F.coalesce("buy_no", F.lit(0.0)).alias("best_buy_no"),
-        F.coalesce("sell_yes", F.lit(0.0)).alias("best_sell_yes"),
-        F.coalesce("sell_no", F.lit(0.0)).alias("best_sell_no"),
+        F.col("buy_yes").alias("market_yes"),
+        F.col("buy_no").alias("best_buy_no"),
+        F.col("sell_yes").alias("best_sell_yes"),
+        F.col("sell_no").alias("best_sell_no"),
         "fetched_at",
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.functions.numeric import round2
+from oddsmith.operators.columns import add_spreads
 from oddsmith.operators.joins import align_sources, opponent_value
 from oddsmith.operators.ordering import sort_report
 from oddsmith.operators.setops import union_all
@@ -79,7 +80,7 @@ def comparison_report(src: ReportSources, preset: ElectionPreset = DEFAULT_PRESE
         "model_a_minus_book": ("model_a_prob", "book_prob"),
         "model_a_minus_model_b": ("model_a_prob", "model_b_prob"),
     }
-    out = joined.withColumns({k: round2(F.col(a) - F.col(b)) for k, (a, b) in diff.items()}).select(*REPORT_COLUMNS)
+    out = add_spreads(joined, diff).select(*REPORT_COLUMNS)
     return sort_report(out, KEYS) if ordered else out
 
 

@@ -189,3 +189,28 @@ def test_report_case(spark):
         ("Ohio", "Biden", 0.40, 0.39, 0.41, 0.01, 0.05, 0.04, 0.07),
         ("Ohio", "Trump", 0.63, 0.62, 0.66, 0.03, -0.08, -0.11, -0.07),
     ]
+
+
+def test_projection_operators(spark):
+    from oddsmith.operators.columns import add_spreads, drop_columns, drop_empty_columns, fill_missing, match_columns, project
+    from oddsmith.operators.joins import attach_columns, enrich
+    from oddsmith.operators.setops import union_all
+
+    df = spark.createDataFrame([(1, None, "8/11", None), (2, None, None, "x")], "idx int, spacer string, kestrel string, ravenbook string")
+    assert drop_empty_columns(df, ["spacer", "kestrel", "ravenbook"]).columns == ["idx", "kestrel", "ravenbook"]
+    assert match_columns(df, exclude=["idx"]) == ["spacer", "kestrel", "ravenbook"]
+    assert match_columns(df, pattern="^k") == ["kestrel"]
+    assert project(df, {"idx": "line", "kestrel": "quote"}).columns == ["line", "quote"]
+    assert drop_columns(df, ["spacer", "absent"]).columns == ["idx", "kestrel", "ravenbook"]
+    prices = spark.createDataFrame([(0.4, None)], "a double, b double")
+    assert tuple(fill_missing(prices, ["a", "b"], 0.0).first()) == (0.4, 0.0)
+    assert tuple(fill_missing(prices, ["a", "b"], None).first()) == (0.4, None)
+    spread = add_spreads(spark.createDataFrame([(0.41, 0.40, None)], "x double, y double, z double"), {"d": ("x", "y"), "e": ("x", "z")}).first()
+    assert spread.d == 0.01 and spread.e is None
+    left = spark.createDataFrame([("Ohio", "Marlow", 1.0)], "contest string, side string, v double")
+    right = spark.createDataFrame([("Ohio", "Marlow", 2.0), ("Ohio", "Marlow", 3.0)], "contest string, side string, v double")
+    joined = enrich(left, right, ["contest", "side"])
+    assert sorted(joined.columns) == ["contest", "side", "v_x", "v_y"] and joined.count() == 2
+    assert attach_columns(left, {"w": F.col("v") * 2}).first().w == 2.0
+    u = union_all([left, spark.createDataFrame([("Ohio", "Quill")], "contest string, side string"), left])
+    assert u.count() == 3 and u.filter(F.col("v").isNull()).count() == 1
