@@ -270,7 +270,7 @@ def active_books(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) ->
     )
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 BOARD_QUOTES_SQL = r"""
 WITH lines AS (

@@ -1,7 +1,7 @@
 """Learned views: pollster house effects, a logistic ensemble, source weights, pollster ratings.
 
 Each model is fitted from sufficient statistics that Spark aggregates over the whole
-data (sums, Gram matrices); only those fixed-size statistics reach the driver, where a
+data (sums, Gram matrices); only those fixed-size statistics reach the Spark driver, where a
 small dense system is solved. Parameter counts are the number of pollsters or sources,
 never the number of rows.
 """

@@ -223,7 +223,7 @@ __all__ = [
 ]
 
 
-# --- Reference SQL (DuckDB, tables registered as views under their names) ------------------
+# --- What the queries return, as DuckDB statements over the tables (views by table name) ---
 # Independent statements of what the market queries return, used by the tests.
 
 MARKET_OCCURRENCES_SQL = r"""

@@ -186,7 +186,7 @@ def model_disagreement_daily(toplines: DataFrame, archives: DataFrame, jurisdict
     return out.withColumn("gap", round2(F.col("model_a_prob") - F.col("model_b_prob")))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 MODEL_A_RUNS_SQL = r"""
 WITH t AS (

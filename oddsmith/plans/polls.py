@@ -340,7 +340,7 @@ def question_margins(clean: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
     return per_q.withColumn("margin", F.col("pct_h") - F.col("pct_s"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 POLL_CONTEST_SQL = r"""
 WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),

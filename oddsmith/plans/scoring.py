@@ -147,7 +147,7 @@ def pollster_accuracy(margins: DataFrame, results: DataFrame, preset: ElectionPr
     )
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 RESULTS_LATEST_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM results),

@@ -137,7 +137,7 @@ def upsert_current_prices_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_upsert_current_prices(spark, folder, scratch_path(spark, "current_prices"), unit="month")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 MARKET_LATEST_STREAM_SQL = market.MARKET_PRICES_SQL
 

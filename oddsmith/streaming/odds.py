@@ -134,7 +134,7 @@ def divergence_alerts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_divergence_alerts_stream(spark, folder, scratch_path(spark, "divergence_alerts_stream"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 _HOURLY_QUOTES_SQL = books.BOARD_QUOTES_SQL.replace(
     "SELECT * FROM odds_boards WHERE", "SELECT DISTINCT * FROM odds_boards WHERE"

@@ -38,7 +38,7 @@ def poll_intake_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_poll_intake_stream(spark, folder, scratch_path(spark, "poll_intake_stream"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+# --- What the queries return, as DuckDB statements over the same tables -------------------
 
 POLL_INTAKE_STREAM_SQL = r"""
 WITH st AS (SELECT name, min(code) AS code FROM jurisdictions WHERE kind = 'state' GROUP BY name),
