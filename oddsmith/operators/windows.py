@@ -1,9 +1,10 @@
 """Latest-per-key and group-size filters, written as aggregations.
 
 Picking "the newest row per key" is a ``max`` over a struct whose leading fields are the
-ordering keys. Unlike ``row_number()`` over a window, this is a hash aggregate with a
-map-side partial step: each task keeps one candidate per key before the shuffle, so a
-key holding a large share of the rows never lands whole in one task. Struct comparison
+ordering keys. Unlike ``row_number()`` over a window, this aggregate has a map-side
+partial step (planned as a sort aggregate, as struct buffers do not fit a hash map): each
+task keeps one candidate per key before the shuffle, so a key holding a large share of
+the rows never lands whole in one task. Struct comparison
 puts nulls first, so null ordering values lose. Every payload column is also part of
 the struct, which makes the winner deterministic even among rows tied on the ordering
 keys.
