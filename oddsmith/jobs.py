@@ -239,6 +239,10 @@ def fair_probability_shin(spark: SparkSession, folder: str) -> DataFrame:
     return books.fair_probability_shin(_quotes(spark, folder), P)
 
 
+def fair_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    return books.fair_consensus(_feeds(spark, folder).odds_boards, P)
+
+
 def book_overround(spark: SparkSession, folder: str) -> DataFrame:
     return books.book_overround(_quotes(spark, folder), P)
 

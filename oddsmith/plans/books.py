@@ -155,6 +155,25 @@ def fair_probability_shin(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PR
     return out.select("scrape_id", "contest", "book", "side", "implied_prob", "z", "fair_prob")
 
 
+def fair_consensus(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """Margin-free consensus per contest and side from the contest's latest scrape.
+
+    Each book quoting both main sides once contributes its fair probabilities (implied
+    probabilities scaled to sum to one); the consensus is their mean, so the two sides of a
+    contest sum to one. Computed over distinct lines, beside the mean implied probability
+    of the same books.
+    """
+    fair = fair_probability(odds_quotes(boards, preset), preset)
+    latest = rows_of_latest(scrape_consensus(boards, preset), ["contest"], ["scraped_at", "scrape_id"]).select("contest", "scrape_id").distinct()
+    rows = fair.join(latest, on=["contest", "scrape_id"], how="left_semi")
+    return rows.groupBy("contest", "side").agg(
+        F.max("scrape_id").alias("scrape_id"),
+        F.count(F.lit(1)).alias("n_books"),
+        F.avg("implied_prob").alias("mean_implied_prob"),
+        F.avg("fair_prob").alias("fair_prob"),
+    )
+
+
 def book_overround(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     groups = two_sided_groups(quotes, preset).withColumn("margin", F.col("overround") - 1)
     return groups.groupBy("book").agg(
@@ -455,3 +474,11 @@ SELECT scrape_id, contest, book, side, implied_prob, z,
        ELSE (sqrt(z * z + 4 * (1 - z) * implied_prob * implied_prob / overround) - z) / (2 * (1 - z)) END AS fair_prob
 FROM s
 """
+
+FAIR_CONSENSUS_SQL = (
+    "WITH fp AS (" + FAIR_PROBABILITY_SQL + "), bc AS (" + BOOKMAKER_CONSENSUS_SQL + r""")
+SELECT contest, side, max(scrape_id) AS scrape_id, count(*) AS n_books, avg(implied_prob) AS mean_implied_prob, avg(fair_prob) AS fair_prob
+FROM fp WHERE (contest, scrape_id) IN (SELECT DISTINCT contest, scrape_id FROM bc)
+GROUP BY contest, side
+"""
+)

@@ -56,6 +56,7 @@ CASES = {
     "approx_distinct_pollsters": (jobs.approx_distinct_pollsters, polls.APPROX_DISTINCT_POLLSTERS_SQL),
     "heavy_hitter_pollsters": (jobs.heavy_hitter_pollsters, polls.HEAVY_HITTER_POLLSTERS_SQL),
     "betting_backtest": (jobs.betting_backtest, scoring.BETTING_BACKTEST_SQL),
+    "fair_consensus": (jobs.fair_consensus, books.FAIR_CONSENSUS_SQL),
     "approx_price_quantiles": (jobs.approx_price_quantiles, market.APPROX_PRICE_QUANTILES_SQL),
     "market_latest_stream": (streaming.market_latest_stream_job, market_stream.MARKET_LATEST_STREAM_SQL),
     "snapshot_dedup_stream": (streaming.snapshot_dedup_stream_job, market_stream.SNAPSHOT_DEDUP_STREAM_SQL),

@@ -73,3 +73,13 @@ def test_incremental_refresh_equals_full_report(spark, sf001):
     out = refresh.incremental_report_refresh_job(spark, sf001, runs=3)
     expected = report.comparison_report(report.ReportSources.from_feeds(Feeds(spark, sf001)))
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_landing_jobs_rerun_without_duplicates(spark, sf001):
+    from oddsmith import jobs
+
+    for job in (jobs.land_market_history, jobs.land_odds_quotes, jobs.land_polls, jobs.land_model_b_archives):
+        target = os.path.join(fresh_dir(), "out")
+        first = job(spark, sf001, target=target).count()
+        again = job(spark, sf001, target=target).count()
+        assert first == again > 0, job.__name__

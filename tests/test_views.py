@@ -70,3 +70,10 @@ def test_model_disagreement_uses_both_series(spark, sf001):
     m = d.merge(a, left_on=["contest", "day"], right_on=["contest", "model_date"])
     assert len(m) == len(d) and ((m["model_a_prob_x"] - m["model_a_prob_y"]).abs() < 1e-12).all()
     assert ((d["gap"] - (d["model_a_prob"] - d["model_b_prob"]).round(2)).abs() < 0.0100001).all()
+
+
+def test_fair_consensus_sides_sum_to_one(spark, sf001):
+    out = jobs.fair_consensus(spark, sf001).toPandas()
+    two = out[out["side"].isin(["Marlow", "Quill"])].groupby("contest").filter(lambda g: len(g) == 2)
+    sums = two.groupby("contest")["fair_prob"].sum()
+    assert len(sums) > 0 and ((sums - 1).abs() < 1e-9).all()
