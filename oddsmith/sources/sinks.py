@@ -43,6 +43,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def list_versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of a versioned table, ascending."""
     fs, hpath, jvm = _fs(spark, path)

@@ -9,6 +9,8 @@ the filter is ever behind the watermark.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from oddsmith.operators.aggregates import consensus_from_cents
 from oddsmith.operators.reshape import unpivot_quotes
 from oddsmith.plans import books, market
 from oddsmith.session import ensure_utc, scratch_path
+from oddsmith.sources.sinks import list_versions, path_exists, upsert_version, version_path, write_version
 from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now, upsert_sink
 
 LATENESS = "2 hours"
@@ -41,7 +44,7 @@ def book_quotes_stream(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESE
     bks = books.book_columns(boards)
     lines = boards.withWatermark("scraped_at", LATENESS).dropDuplicates(["scrape_id", "idx", "state", "scraped_at"])
     lines = counted(books.board_lines(lines, preset), "scraped_at")
-    long = unpivot_quotes(lines, ["window_start", "scraped_at", "contest", "side", "scrape_id"], bks, drop_nulls=False)
+    long = unpivot_quotes(lines, ["window_start", "scraped_at", "landed_at", "contest", "side", "scrape_id"], bks, drop_nulls=False)
     return long.withColumn("cents", cents(implied_probability("quote")))
 
 
@@ -51,6 +54,7 @@ def hourly_consensus(quotes: DataFrame) -> DataFrame:
         F.size(F.collect_set("scrape_id")).cast("bigint").alias("n_scrapes"),
         F.count("cents").alias("n_quotes"),
         F.sum("cents").alias("cents"),
+        F.max("landed_at").alias("max_landed"),
     )
     return agg
 
@@ -68,15 +72,47 @@ def _consensus_rows(batch: DataFrame) -> DataFrame:
 
 
 def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """Hourly consensus kept current per window, plus an append-only table of final windows.
+
+    ``output`` holds every window, updated in place as lines arrive. A window is final once
+    the newest landing seen is at least its end plus the allowance: no later-landing line
+    can count for it. Final windows are appended to ``final`` exactly once; a replayed
+    batch finds them there already.
+    """
     ensure_utc(spark)
     output, checkpoint = paths(root)
+    final = os.path.join(root, "final")
+    progress = os.path.join(root, "landing_progress")
+    keys = ["window_start", "contest", "side"]
     quotes = book_quotes_stream(read_table_stream(spark, folder, "odds_boards"), preset)
     state = hourly_consensus(quotes)
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["window_start", "contest", "side"], _consensus_rows))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        upsert_version(_consensus_rows(batch), output, keys, int(batch_id))
+        seen_now = batch.agg(F.max("max_landed")).first()[0]
+        prior = [v for v in list_versions(spark, progress) if v < batch_id]
+        seen_before = spark.read.parquet(version_path(progress, prior[-1])).first()[0] if prior else None
+        seen = max([t for t in (seen_now, seen_before) if t is not None], default=None)
+        write_version(spark.createDataFrame([(seen,)], "seen timestamp"), progress, int(batch_id))
+        if seen is None:
+            return
+        current = spark.read.parquet(version_path(output, int(batch_id)))
+        done = current.filter(F.col("window_end") + F.expr(f"INTERVAL {LATENESS}") <= F.lit(seen))
+        if path_exists(spark, final):
+            emitted = spark.read.parquet(final).select(*keys)
+            done = done.join(emitted, on=keys, how="left_anti")
+        done.write.mode("append").parquet(final)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(run)
     run_available_now(writer, checkpoint)
     return read_result(spark, output)
 
 
+def final_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The append-only table of final hourly windows written by the stream under ``root``."""
+    return spark.read.parquet(os.path.join(root, "final"))
+
+
 def consensus_hourly_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_consensus_hourly_stream(spark, folder, scratch_path(spark, "consensus_hourly_stream"))
 

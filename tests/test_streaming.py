@@ -83,3 +83,25 @@ def test_landing_jobs_rerun_without_duplicates(spark, sf001):
         first = job(spark, sf001, target=target).count()
         again = job(spark, sf001, target=target).count()
         assert first == again > 0, job.__name__
+
+
+def test_hourly_stream_appends_final_windows_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from oddsmith.streaming import odds
+
+    landing = fresh_dir()
+    parts = split_table(os.path.join(sf001, "odds_boards.parquet"), fresh_dir(), "odds_boards", 3)
+    root = fresh_dir()
+    for p in parts:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+        current = odds.run_consensus_hourly_stream(spark, landing, root)
+    odds.run_consensus_hourly_stream(spark, landing, root)
+    final = odds.final_windows(spark, root)
+    keys = ["window_start", "contest", "side"]
+    assert final.count() == final.select(*keys).distinct().count() > 0
+    # Every final window carries the values of the completed stream.
+    assert final.join(current, on=list(final.columns), how="left_anti").count() == 0
+    seen = spark.read.parquet(os.path.join(sf001, "odds_boards.parquet")).agg(F.max("landed_at")).first()[0]
+    due = current.filter(F.col("window_end") + F.expr("INTERVAL 2 HOURS") <= F.lit(seen)).count()
+    assert final.count() == due
