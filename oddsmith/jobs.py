@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET
 from oddsmith.operators.windows import rows_of_latest
-from oddsmith.plans import books, market, models, polls, report, scoring
+from oddsmith.plans import books, history, learning, market, models, polls, report, scoring
 from oddsmith.session import ensure_utc, scratch_path
 from oddsmith.sources.sinks import write_partitioned, write_report
 from oddsmith.sources.tables import Feeds
@@ -389,35 +389,25 @@ def pollster_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_comparison_history(spark: SparkSession, folder: str) -> DataFrame:
-    from oddsmith.plans import history
-
     return history.daily_comparison_history(_feeds(spark, folder), P)
 
 
 def pollster_house_effect(spark: SparkSession, folder: str) -> DataFrame:
-    from oddsmith.plans import learning
-
     margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P)
     return learning.pollster_house_effect(margins, 10.0, P.campaign_start)
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
-    from oddsmith.plans import learning
-
     f = _feeds(spark, folder)
     rep = report.comparison_report(report.ReportSources.from_feeds(f, P), P, ordered=False)
     return learning.training_rows(rep, scoring.harbor_outcomes(f.results, P), P)
 
 
 def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from oddsmith.plans import learning
-
     return learning.ensemble_forecast(_training(spark, folder).cache(), 0.01)
 
 
 def source_weights(spark: SparkSession, folder: str) -> DataFrame:
-    from oddsmith.plans import learning
-
     return learning.source_weights(_training(spark, folder))
 
 
@@ -425,8 +415,6 @@ def pollster_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     """Pollster ratings learned from margin errors against certified results (all questions
     with a certified contest), shrunk toward the pollster's methodology group, with volume
     and house effect beside them."""
-    from oddsmith.plans import learning
-
     f = _feeds(spark, folder)
     clean = _clean_polls(f)
     margins = polls.question_margins(clean, P)
@@ -434,5 +422,9 @@ def pollster_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     errors = margins.join(scoring.actual_margins(f.results, P), on="contest").join(method, on="question_id", how="left")
     errors = errors.withColumn("error", F.col("margin") - F.col("actual_margin"))
     volume = clean.groupBy("pollster").agg(F.countDistinct("question_id").alias("n_questions"))
+    # The feed's own letter grade (the most frequent one per pollster), shown beside ours.
+    grades = f.polls.filter(F.col("fte_grade").isNotNull()).groupBy("pollster", "fte_grade").agg(F.count(F.lit(1)).alias("k"))
+    grades = grades.groupBy("pollster").agg(F.max_by("fte_grade", F.struct("k", "fte_grade")).alias("feed_grade"))
+    volume = volume.join(grades, on="pollster", how="left")
     house = learning.pollster_house_effect(margins, 10.0, P.campaign_start).select("pollster", "house_effect")
     return learning.pollster_ratings(errors, volume, house)

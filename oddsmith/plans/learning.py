@@ -175,6 +175,7 @@ def source_weights(train: DataFrame, names: tuple[str, ...] = ("market", "books"
 
 
 def pollster_ratings(errors: DataFrame, volume: DataFrame, house: DataFrame, prior_strength: float = 20.0) -> DataFrame:
+    # ``volume``: pollster, n_questions, feed_grade (the feed's own grade, kept for comparison).
     """Ratings from accuracy, methodology and volume.
 
     Each pollster's mean squared margin error is shrunk toward the mean of its
@@ -208,6 +209,7 @@ def pollster_ratings(errors: DataFrame, volume: DataFrame, house: DataFrame, pri
     return out.select(
         "pollster",
         "n_questions",
+        "feed_grade",
         F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
         "methodology",
         "mean_error",

@@ -77,3 +77,26 @@ def test_fair_consensus_sides_sum_to_one(spark, sf001):
     two = out[out["side"].isin(["Marlow", "Quill"])].groupby("contest").filter(lambda g: len(g) == 2)
     sums = two.groupby("contest")["fair_prob"].sum()
     assert len(sums) > 0 and ((sums - 1).abs() < 1e-9).all()
+
+
+def test_model_b_complements_sum_to_one(spark, sf001):
+    out = jobs.one_sided_forecast(spark, sf001).filter(F.col("model_b_prob").isNotNull()).groupBy("code").agg(F.sum("model_b_prob").alias("s"), F.count(F.lit(1)).alias("n"))
+    rows = out.collect()
+    assert rows and all(r.n == 2 and abs(r.s - 1) < 1e-12 for r in rows)
+
+
+def test_model_a_gives_two_rows_per_run(spark, sf001):
+    from oddsmith.plans import models
+
+    runs = models.typed_toplines(spark.read.parquet(f"{sf001}/forecast_toplines.parquet"), "standard").filter(F.col("model_date").isNotNull())
+    days = runs.select("state", "model_date").distinct().count()
+    assert jobs.model_a_history(spark, sf001).count() == 2 * days
+
+
+def test_rating_model_grades(spark, sf001):
+    out = jobs.pollster_rating_model(spark, sf001).toPandas()
+    assert out["pollster"].is_unique and set(out["rating"]) <= {"A", "B", "C", "D", "unrated"}
+    rated = out[out["rating"] != "unrated"]
+    order = {"A": 0, "B": 1, "C": 2, "D": 3}
+    ranked = rated.assign(o=rated["rating"].map(order)).sort_values("predicted_rmse")
+    assert ranked["o"].is_monotonic_increasing
