@@ -118,8 +118,9 @@ def complement_check(toplines: DataFrame, tolerance: float = 0.001) -> DataFrame
 
 
 def state_codes(jurisdictions: DataFrame) -> DataFrame:
-    codes = jurisdictions.filter(F.col("kind") == "state").select(F.col("code").alias("__code"), F.col("name").alias("contest"))
-    return codes.dropDuplicates(["__code"])
+    """State code -> contest name. Codes are unique in the jurisdictions table, so no
+    de-duplication (and no shuffle) is needed before the join."""
+    return jurisdictions.filter(F.col("kind") == "state").select(F.col("code").alias("__code"), F.col("name").alias("contest"))
 
 
 def model_b_lines(archives: DataFrame, jurisdictions: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
