@@ -40,3 +40,8 @@ def poll_date(c: Column | str) -> Column:
 
 def poll_created_at(c: Column | str) -> Column:
     return parse_timestamp(c, [POLL_CREATED_FORMAT])
+
+
+def parse_datetime(c: Column | str, formats: Sequence[str]) -> Column:
+    """Text to timestamp with an explicit list of formats (first match wins; null if none)."""
+    return parse_timestamp(c, formats)
