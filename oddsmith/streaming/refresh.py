@@ -153,7 +153,16 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
         state[name] = spark.read.parquet(version_path(path, run))
     out = report_from_state(feeds, state, preset)
     write_version(out.coalesce(1).sortWithinPartitions(*[F.asc_nulls_last(k) for k in report.KEYS]), os.path.join(root, "report"), run)
-    write_version(spark.createDataFrame([(run, cutoff)], "run int, cutoff timestamp"), os.path.join(root, "progress"), run)
+    # Per-source progress: the newest landing (publication for archives) taken so far.
+    seen = [
+        feeds.market_docs.filter(F.col("landed_at") <= F.lit(cutoff)).agg(F.max("landed_at")).first()[0],
+        feeds.odds_boards.filter(F.col("landed_at") <= F.lit(cutoff)).agg(F.max("landed_at")).first()[0],
+        feeds.forecast_archives.filter(F.col("published_at") <= F.lit(cutoff)).agg(F.max("published_at")).first()[0],
+    ]
+    record = spark.createDataFrame(
+        [(run, cutoff, *seen)], "run int, cutoff timestamp, market_landed timestamp, odds_landed timestamp, archives_published timestamp"
+    )
+    write_version(record, os.path.join(root, "progress"), run)
     return current_report(spark, root)
 
 
