@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
-from oddsmith.functions.numeric import round2
 from oddsmith.operators.columns import add_spreads
 from oddsmith.operators.joins import align_sources, opponent_value
 from oddsmith.operators.ordering import sort_report

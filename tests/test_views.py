@@ -1,6 +1,5 @@
 """Consistency of the report views and scoring series with the report and with each other."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
