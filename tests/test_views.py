@@ -1,5 +1,6 @@
 """Consistency of the report views and scoring series with the report and with each other."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,45 @@ def test_rating_model_grades(spark, sf001):
     order = {"A": 0, "B": 1, "C": 2, "D": 3}
     ranked = rated.assign(o=rated["rating"].map(order)).sort_values("predicted_rmse")
     assert ranked["o"].is_monotonic_increasing
+
+
+def test_scores_by_source_brute_force(spark, sf001):
+    import numpy as np
+
+    daily = jobs.market_daily_prices(spark, sf001).toPandas()
+    hist = jobs.consensus_history(spark, sf001).toPandas()
+    ma = jobs.model_a_history(spark, sf001).toPandas()
+    res = jobs.results_latest(spark, sf001).toPandas()
+    y = res[res["candidate"] == "Marlow"].set_index("contest")["won"]
+
+    m = daily[daily["side"] == "Marlow"].sort_values("contract_id").groupby(["contest", "day"]).tail(1)
+    market = m.assign(source="market", p=m["close"])[["source", "contest", "day", "p"]]
+    h = hist[(hist["side"] == "Marlow") & hist["book_prob"].notna()].copy()
+    h["day"] = pd.to_datetime(h["scraped_at"]).dt.date
+    h = h.sort_values(["scraped_at", "scrape_id"]).groupby(["contest", "day"]).tail(1)
+    books = h.assign(source="books", p=h["book_prob"])[["source", "contest", "day", "p"]]
+    a = ma[ma["side"] == "Marlow"]
+    model_a = a.assign(source="model_a", day=a["model_date"], p=a["model_a_prob"])[["source", "contest", "day", "p"]]
+    probs = pd.concat([market, books, model_a])
+    probs = probs[probs["contest"].isin(y.index)].copy()
+    probs["y"] = probs["contest"].map(y).astype(float)
+    probs["se"] = (probs["p"] - probs["y"]) ** 2
+    q = probs["p"].clip(0.001, 0.999)
+    probs["ll"] = -(probs["y"] * np.log(q) + (1 - probs["y"]) * np.log(1 - q))
+    want = probs.groupby(["source", "day"]).agg(n=("se", "size"), brier=("se", "mean"), ll=("ll", "mean")).reset_index()
+
+    brier = jobs.brier_by_source(spark, sf001).toPandas()
+    ll = jobs.log_loss_by_source(spark, sf001).toPandas()
+    got = brier.merge(ll, on=["source", "day", "n_contests"])
+    got = got[got["source"] != "model_b"]
+    m2 = want.merge(got, on=["source", "day"], how="outer", indicator=True)
+    assert (m2["_merge"] == "both").all()
+    assert (m2["n"] == m2["n_contests"]).all()
+    assert ((m2["brier"] - m2["brier_score"]).abs() < 1e-12).all() and ((m2["ll"] - m2["log_loss"]).abs() < 1e-12).all()
+
+    cal = jobs.calibration_table(spark, sf001).toPandas()
+    probs["bin"] = np.clip(np.floor(probs["p"] * 10), 0, 9).astype(int)
+    cw = probs.groupby(["source", "bin"]).agg(n=("p", "size"), mp=("p", "mean"), wr=("y", "mean")).reset_index()
+    mc = cw.merge(cal[cal["source"] != "model_b"], on=["source", "bin"], how="outer", indicator=True)
+    assert (mc["_merge"] == "both").all() and (mc["n_x"] == mc["n_y"]).all()
+    assert ((mc["mp"] - mc["mean_prob"]).abs() < 1e-12).all() and ((mc["wr"] - mc["win_rate"]).abs() < 1e-12).all()
