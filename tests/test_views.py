@@ -142,3 +142,41 @@ def test_scores_by_source_brute_force(spark, sf001):
     mc = cw.merge(cal[cal["source"] != "model_b"], on=["source", "bin"], how="outer", indicator=True)
     assert (mc["_merge"] == "both").all() and (mc["n_x"] == mc["n_y"]).all()
     assert ((mc["mp"] - mc["mean_prob"]).abs() < 1e-12).all() and ((mc["wr"] - mc["win_rate"]).abs() < 1e-12).all()
+
+
+def test_freshness_orphans_and_duplicates_brute_force(spark, sf001):
+    mp = jobs.market_prices(spark, sf001).toPandas()
+    bc = jobs.bookmaker_consensus(spark, sf001).toPandas()
+    lp = jobs.latest_polls(spark, sf001).toPandas()
+    ma = jobs.two_sided_forecast(spark, sf001).toPandas()
+    mb = jobs.one_sided_forecast(spark, sf001).toPandas()
+
+    fr = jobs.source_freshness(spark, sf001).toPandas().set_index("contest")
+    assert set(fr.index) == set(mp["contest"])
+    last = mp.groupby("contest")["fetched_at"].max()
+    hours = (mp["fetched_at"].max() - last).dt.total_seconds() / 3600
+    assert ((fr.loc[hours.index, "market_lag_hours"] - hours).abs() < 1e-9).all()
+    poll_last = lp.dropna(subset=["poll_date"]).groupby("contest")["poll_date"].max()
+    days = (max(poll_last) - poll_last).apply(lambda d: d.days)
+    for c in fr.index:
+        want = days.get(c)
+        got = fr.loc[c, "poll_lag_days"]
+        assert (pd.isna(got) and want is None) or got == want
+
+    orph = jobs.orphan_contests(spark, sf001).toPandas()
+    known = set(mp["contest"])
+    for source, df in (("odds", bc), ("polls", lp), ("model_a", ma), ("model_b", mb)):
+        counts = df[~df["contest"].isin(known)].groupby("contest", dropna=False).size()
+        got = orph[orph["source"] == source].set_index("contest")["n_rows"]
+        def name(c):
+            return "<null>" if c is None or (isinstance(c, float) and pd.isna(c)) else c
+
+        assert sorted(map(name, counts.index)) == sorted(map(name, got.index))
+        assert sorted(counts.tolist()) == sorted(got.tolist())
+
+    dup = jobs.duplicate_key_audit(spark, sf001).toPandas()
+    for source, df in (("market", mp), ("polls", lp), ("model_a", ma), ("model_b", mb[mb["contest"].notna()])):
+        want = df.groupby(["contest", "side"]).size()
+        want = want[want > 1]
+        got = dup[dup["source"] == source].set_index(["contest", "side"])["n_rows"]
+        assert dict(want) == dict(got)
