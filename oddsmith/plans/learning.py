@@ -174,22 +174,45 @@ def source_weights(train: DataFrame, names: tuple[str, ...] = ("market", "books"
     return spark.createDataFrame([(names[i], float(w[i]), n, float(f)) for i in range(k)], "source string, weight double, n_contests bigint, brier double")
 
 
-def pollster_ratings(errors: DataFrame, volume: DataFrame, house: DataFrame, prior_strength: float = 20.0) -> DataFrame:
+def shrinkage_strength(errors: DataFrame) -> float:
+    """Empirical-Bayes prior strength for per-pollster mean squared errors.
+
+    k = (pooled within-pollster variance of squared errors) / (between-pollster variance
+    of true mean squared errors), the latter estimated as the variance of the pollster
+    means minus their expected sampling variance. Computed from per-pollster moments.
+    """
+    sq = F.col("error") * F.col("error")
+    per = errors.groupBy("pollster").agg(F.count(F.lit(1)).alias("n"), F.avg(sq).alias("m"), F.var_samp(sq).alias("v"))
+    m = per.agg(
+        (F.sum(F.when(F.col("n") > 1, (F.col("n") - 1) * F.col("v"))) / F.sum(F.when(F.col("n") > 1, F.col("n") - 1))).alias("within"),
+        F.var_samp("m").alias("between_raw"),
+        F.avg(1 / F.col("n")).alias("inv_n"),
+    ).first()
+    if m is None or m["within"] is None or m["between_raw"] is None:
+        return 20.0
+    between = m["between_raw"] - m["within"] * m["inv_n"]
+    if between <= 0:
+        return 1000.0
+    return float(min(max(m["within"] / between, 1.0), 1000.0))
+
+
+def pollster_ratings(errors: DataFrame, volume: DataFrame, house: DataFrame, prior_strength: float | None = None) -> DataFrame:
     # ``volume``: pollster, n_questions, feed_grade (the feed's own grade, kept for comparison).
     """Ratings from accuracy, methodology and volume.
 
     Each pollster's mean squared margin error is shrunk toward the mean of its
-    methodology group, with weight n / (n + prior_strength), so thin records lean on
-    their peers (a normal hierarchical estimate). The predicted error sets the rating;
-    grades are cut at fixed error levels (in margin points) so they are stable across
-    runs and data sizes.
+    methodology group, with weight n / (n + k), so thin records lean on their peers (a
+    normal hierarchical estimate). ``k`` is estimated from the data unless given. The
+    predicted error sets the rating; grades are cut at fixed error levels (in margin
+    points) so they are stable across runs and data sizes.
     """
+    k = shrinkage_strength(errors) if prior_strength is None else prior_strength
     per = errors.groupBy("pollster", "methodology").agg(F.count(F.lit(1)).alias("n_scored"), F.avg(F.col("error") * F.col("error")).alias("mse"), F.avg("error").alias("bias"))
     group = errors.groupBy("methodology").agg(F.avg(F.col("error") * F.col("error")).alias("group_mse"))
     overall = errors.agg(F.avg(F.col("error") * F.col("error"))).first()[0]
     per = per.join(group, on=per["methodology"].eqNullSafe(group["methodology"]), how="left").drop(group["methodology"])
     prior = F.coalesce(F.col("group_mse"), F.lit(overall))
-    shrunk = (F.col("n_scored") * F.col("mse") + F.lit(prior_strength) * prior) / (F.col("n_scored") + F.lit(prior_strength))
+    shrunk = (F.col("n_scored") * F.col("mse") + F.lit(k) * prior) / (F.col("n_scored") + F.lit(k))
     per = per.withColumn("predicted_rmse", F.sqrt(shrunk))
     per = per.groupBy("pollster").agg(
         F.sum("n_scored").alias("n_scored"),

@@ -104,3 +104,28 @@ def test_fair_probabilities_sum_to_one(spark):
     f = [(np.sqrt(zk * zk + 4 * (1 - zk) * p * p / s) - zk) / (2 * (1 - zk)) for p in (pm, pq_)]
     assert abs(sum(f) - 1) < 1e-9 and 0 <= zk < 1
     assert shin[("k", "Marlow")][1] == pytest.approx(f[0], rel=1e-9)
+
+
+def test_ratings_predict_held_out_errors(spark, data_root):
+    """Ratings fitted on questions before mid-September rank pollsters' later errors."""
+    import os
+
+    from oddsmith.plans import polls, scoring
+    from oddsmith.sources.tables import Feeds
+
+    f = Feeds(spark, os.path.join(data_root, "sf0.1"))
+    clean = polls.clean_poll_facts(f.polls, f.jurisdictions)
+    method = clean.groupBy("question_id").agg(F.max("methodology").alias("methodology"))
+    errors = polls.question_margins(clean).join(scoring.actual_margins(f.results), on="contest").join(method, on="question_id", how="left")
+    errors = errors.withColumn("error", F.col("margin") - F.col("actual_margin"))
+    train, test = errors.filter(F.col("end_date") < "2028-09-15"), errors.filter(F.col("end_date") >= "2028-09-15")
+    volume = clean.groupBy("pollster").agg(F.countDistinct("question_id").alias("n_questions")).withColumn("feed_grade", F.lit(None).cast("string"))
+    house = spark.createDataFrame([], "pollster string, house_effect double")
+    rated = learning.pollster_ratings(train, volume, house).toPandas()
+    later = test.groupBy("pollster").agg(F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"), F.count(F.lit(1)).alias("n")).toPandas()
+    m = rated.merge(later, on="pollster").dropna(subset=["predicted_rmse"])
+    m = m[m["n"] >= 5]
+    constant = np.sqrt(train.agg(F.avg(F.col("error") ** 2)).first()[0])
+    assert len(m) >= 50
+    assert m[["predicted_rmse", "rmse"]].corr(method="spearman").iloc[0, 1] > 0.3
+    assert np.mean(np.abs(m["predicted_rmse"] - m["rmse"])) < np.mean(np.abs(constant - m["rmse"]))
