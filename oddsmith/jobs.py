@@ -153,7 +153,8 @@ def heavy_hitter_pollsters(spark: SparkSession, folder: str, min_share: float =
     frequency sketch is needed; the shares are exact as well.
     """
     rows = _feeds(spark, folder).polls.distinct()
-    counts = rows.groupBy("pollster").agg(F.count(F.lit(1)).alias("approx_rows"))
+    # One row per pollster, read twice (total, then shares): keep it rather than recompute.
+    counts = rows.groupBy("pollster").agg(F.count(F.lit(1)).alias("approx_rows")).cache()
     total = counts.agg(F.sum("approx_rows")).first()[0] or 0
     out = counts.filter(F.col("pollster").isNotNull()).withColumn("share", F.col("approx_rows") / F.lit(max(total, 1)))
     return out.filter(F.col("share") >= min_share).select("pollster", "approx_rows", "share")

@@ -126,8 +126,11 @@ def source_freshness(src: ReportSources) -> DataFrame:
     contests = src.market.select("contest").distinct()
 
     def lag(df: DataFrame, col: str, name: str, unit: str) -> DataFrame:
-        per = df.filter(F.col("contest").isNotNull()).groupBy("contest").agg(F.max(col).alias("__last"))
-        overall = df.agg(F.max(col)).first()[0]
+        # One row per contest (null contest included for the overall maximum), small and
+        # read twice, so it is cached rather than recomputed from the source.
+        per = df.groupBy("contest").agg(F.max(col).alias("__last")).cache()
+        overall = per.agg(F.max("__last")).first()[0]
+        per = per.filter(F.col("contest").isNotNull())
         if overall is None:
             return per.select("contest", F.lit(None).cast("double" if unit == "hours" else "int").alias(name))
         if unit == "hours":
