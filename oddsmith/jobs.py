@@ -285,10 +285,10 @@ def _sources(spark: SparkSession, folder: str) -> report.ReportSources:
 
 
 def comparison_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Builds the report, writes it (one ordered file) and returns it in report order."""
+    """Builds the report, writes it (ordered files) and returns it in report order."""
     target = target or scratch_path(spark, "comparison_report")
     out = report.comparison_report(_sources(spark, folder), P)
-    write_report(out, target, single_file=True)
+    write_report(out, target)
     return report.sort_report(spark.read.parquet(target), report.KEYS)
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", single_file: bool = False) -> None:
-    """Writes the whole report. ``single_file`` keeps a sorted report's row order in one file."""
-    out = df.coalesce(1) if single_file else df
-    out.write.format(fmt).mode(mode).option("header", "true").save(path)
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Writes the whole report. A globally ordered DataFrame is range-partitioned, so its
+    files (part-00000, part-00001, ...) hold consecutive key ranges in order; no single
+    task has to carry the whole report."""
+    df.write.format(fmt).mode(mode).option("header", "true").save(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:

@@ -152,7 +152,7 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
         write_version(merge_state(name, _prior(spark, path, run), deltas[name]), path, run)
         state[name] = spark.read.parquet(version_path(path, run))
     out = report_from_state(feeds, state, preset)
-    write_version(out.coalesce(1).sortWithinPartitions(*[F.asc_nulls_last(k) for k in report.KEYS]), os.path.join(root, "report"), run)
+    write_version(report.sort_report(out, report.KEYS), os.path.join(root, "report"), run)
     # Per-source progress: the newest landing (publication for archives) taken so far.
     seen = [
         feeds.market_docs.filter(F.col("landed_at") <= F.lit(cutoff)).agg(F.max("landed_at")).first()[0],
