@@ -39,12 +39,17 @@ def counted(rows: DataFrame, event: str) -> DataFrame:
     return rows.withColumn("window_start", start).filter(ok)
 
 
-def book_quotes_stream(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
-    """Counted, de-duplicated board lines as (window_start, contest, side, scrape_id, cents)."""
+def book_quotes_stream(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, dedupe: bool = True) -> DataFrame:
+    """Counted board lines as quote cells: (window_start, scraped_at, landed_at, contest, side,
+    scrape_id, idx, state, book, cents). With ``dedupe`` the repeated lines are dropped here
+    (under a watermark on scraped_at); otherwise the caller de-duplicates the cells."""
     bks = books.book_columns(boards)
-    lines = boards.withWatermark("scraped_at", LATENESS).dropDuplicates(["scrape_id", "idx", "state", "scraped_at"])
+    lines = boards
+    if dedupe:
+        lines = boards.withWatermark("scraped_at", LATENESS).dropDuplicates(["scrape_id", "idx", "state", "scraped_at"])
     lines = counted(books.board_lines(lines, preset), "scraped_at")
-    long = unpivot_quotes(lines, ["window_start", "scraped_at", "landed_at", "contest", "side", "scrape_id"], bks, drop_nulls=False)
+    keys = ["window_start", "scraped_at", "landed_at", "contest", "side", "scrape_id", "idx", "state"]
+    long = unpivot_quotes(lines, keys, bks, drop_nulls=False)
     return long.withColumn("cents", cents(implied_probability("quote")))
 
 
@@ -123,42 +128,39 @@ def consensus_hourly_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, preset: ElectionPreset = DEFAULT_PRESET, threshold: float = 0.10) -> DataFrame:
     """Alerts per hour, contest and side where book consensus and market Yes differ by ``threshold``.
 
-    Both feeds are unioned into one event stream keyed by hour, contest and side, so a
-    single stateful aggregation carries the market's newest price and the books' cents.
+    Both feeds become one event stream (event time = fetched_at or scraped_at), each
+    input under its own watermark; repeated board lines are dropped before the unpivot
+    (repeated documents cannot change a maximum). A single event-time-windowed
+    aggregation carries the market's newest price and the books' cents, so finished
+    hours leave the state.
     """
     ensure_utc(spark)
     output, checkpoint = paths(root)
     docs = read_table_stream(spark, folder, "market_docs").withWatermark("fetched_at", LATENESS)
     rows = market.with_contest_side(market.keep_contest_markets(market.contract_rows(docs), preset), preset)
-    rows = counted(rows.withColumn("event_time", F.col("fetched_at")), "fetched_at")
+    rows = counted(rows, "fetched_at")
     m = rows.select(
-        "window_start",
-        "event_time",
+        F.col("fetched_at").alias("event_time"),
         "contest",
         "side",
         F.struct("fetched_at", "snapshot_id", "contract_id", F.coalesce("buy_yes", F.lit(0.0)).alias("yes")).alias("mk"),
-        F.lit(None).cast("long").alias("scrape_id"),
         F.lit(None).cast("long").alias("cents"),
     )
     q = book_quotes_stream(read_table_stream(spark, folder, "odds_boards"), preset)
     b = q.select(
-        "window_start",
         F.col("scraped_at").alias("event_time"),
         "contest",
         "side",
         F.lit(None).cast(m.schema["mk"].dataType).alias("mk"),
-        "scrape_id",
         "cents",
     )
-    # Each input carries its own watermark; the union's is the smaller of the two.
-    both = m.unionByName(b)
-    state = both.groupBy("window_start", "contest", "side").agg(
+    state = m.unionByName(b).groupBy(F.window("event_time", WINDOW).alias("w"), "contest", "side").agg(
         F.max("mk").alias("mk"), F.sum("cents").alias("cents"), F.count("cents").alias("n_quotes")
     )
 
     def alerts(batch: DataFrame) -> DataFrame:
         s = batch.withColumn("book_prob", consensus_from_cents("cents", "n_quotes")).filter(F.col("mk").isNotNull() & F.col("book_prob").isNotNull())
-        s = s.withColumns({"market_yes": F.col("mk.yes"), "gap": round2(F.col("book_prob") - F.col("mk.yes"))})
+        s = s.withColumns({"window_start": F.col("w.start"), "market_yes": F.col("mk.yes"), "gap": round2(F.col("book_prob") - F.col("mk.yes"))})
         return s.filter(F.abs("gap") >= threshold - 1e-9).select("window_start", "contest", "side", "market_yes", "book_prob", "gap")
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["window_start", "contest", "side"], alerts))
