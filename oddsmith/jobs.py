@@ -14,7 +14,7 @@ from oddsmith.config import DEFAULT_PRESET
 from oddsmith.operators.windows import rows_of_latest
 from oddsmith.plans import books, history, learning, market, models, polls, report, scoring
 from oddsmith.session import ensure_utc, scratch_path
-from oddsmith.sources.sinks import write_partitioned, write_report
+from oddsmith.sources.sinks import write_new_version
 from oddsmith.sources.tables import Feeds
 
 P = DEFAULT_PRESET
@@ -49,11 +49,12 @@ def price_moves_top(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_market_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Writes the long price history partitioned by fetch date; a rerun replaces, never duplicates."""
+    """Writes the long price history, partitioned by fetch date, as a new version of the
+    target table; a rerun makes a new complete version, so readers never see duplicates."""
     target = target or scratch_path(spark, "market_history")
-    history = market.market_history(_feeds(spark, folder).market_docs)
-    write_partitioned(history, target, ["fetch_date"])
-    return spark.read.parquet(target).select(*market.HISTORY_COLUMNS, "fetch_date")
+    history_rows = market.market_history(_feeds(spark, folder).market_docs)
+    written = write_new_version(history_rows, target, ["fetch_date"])
+    return spark.read.parquet(written).select(*market.HISTORY_COLUMNS, "fetch_date")
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +95,14 @@ def polls_with_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_polls(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Writes the clean poll table and the quarantine; a rerun overwrites both."""
+    """Writes the clean poll table and the quarantine as new versions; a rerun replaces
+    the output (readers take the newest version) and never duplicates it."""
     f = _feeds(spark, folder)
     target = target or scratch_path(spark, "polls")
     clean, bad = polls.land_polls(f.polls, f.jurisdictions)
-    clean.write.mode("overwrite").parquet(f"{target}/clean")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean").select(*polls.CLEAN_POLL_COLUMNS)
+    written = write_new_version(clean, f"{target}/clean")
+    write_new_version(bad, f"{target}/quarantine")
+    return spark.read.parquet(written).select(*polls.CLEAN_POLL_COLUMNS)
 
 
 def _clean_polls(f: Feeds) -> DataFrame:
@@ -189,13 +191,13 @@ def one_sided_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_model_b_archives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Writes the long forecast table and the quarantine of unreadable archives."""
+    """Writes the long forecast table and the quarantine of bad archives as new versions."""
     f = _feeds(spark, folder)
     target = target or scratch_path(spark, "model_b")
     table, bad = models.land_model_b_archives(f.forecast_archives, f.jurisdictions, P)
-    table.write.mode("overwrite").parquet(f"{target}/lines")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/lines")
+    written = write_new_version(table, f"{target}/lines")
+    write_new_version(bad, f"{target}/quarantine")
+    return spark.read.parquet(written)
 
 
 def unmatched_model_b_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,11 +223,12 @@ def consensus_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_odds_quotes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Writes the long quote table partitioned by scrape day; reruns replace whole days."""
+    """Writes the long quote table, partitioned by scrape day, as a new version; a restart
+    writes a new complete version, so scrapes are never duplicated."""
     target = target or scratch_path(spark, "odds_quotes")
     quotes = books.odds_quotes(_feeds(spark, folder).odds_boards, P).withColumn("scrape_day", F.to_date("scraped_at"))
-    write_partitioned(quotes, target, ["scrape_day"])
-    return spark.read.parquet(target).drop("scrape_day")
+    written = write_new_version(quotes, target, ["scrape_day"])
+    return spark.read.parquet(written).drop("scrape_day")
 
 
 def _quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,11 +288,12 @@ def _sources(spark: SparkSession, folder: str) -> report.ReportSources:
 
 
 def comparison_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Builds the report, writes it (ordered files) and returns it in report order."""
+    """Builds the report, writes it as a new version of the target (ordered files) and
+    returns it in report order."""
     target = target or scratch_path(spark, "comparison_report")
     out = report.comparison_report(_sources(spark, folder), P)
-    write_report(out, target)
-    return report.sort_report(spark.read.parquet(target), report.KEYS)
+    written = write_new_version(out, target)
+    return report.sort_report(spark.read.parquet(written), report.KEYS)
 
 
 def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sinks: whole-table writes, partitioned history tables, and versioned tables.
+"""Sinks: whole-table writes and versioned tables (optionally partitioned).
 
 A versioned table is a folder of ``version=N`` sub-folders; a version is complete once
 Spark's commit protocol has written its ``_SUCCESS`` marker. Readers take the highest
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,25 +18,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Writes the whole report. A globally ordered DataFrame is range-partitioned, so its
     files (part-00000, part-00001, ...) hold consecutive key ranges in order; no single
     task has to carry the whole report."""
     df.write.format(fmt).mode(mode).option("header", "true").save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
-    """Writes a table partitioned by ``partition_by``; with dynamic partition overwrite, a rerun
-    replaces only the partitions it writes and never duplicates them."""
+def _all_version_numbers(spark: SparkSession, path: str) -> list[int]:
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        m = VERSION_FOLDER.fullmatch(status.getPath().getName())
+        if m:
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def write_new_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Writes ``df`` as the next version of a versioned table and returns its folder.
+
+    The version number is one above every version folder present, complete or not, so a
+    run never writes into an existing folder and nothing is deleted; the previous output
+    stays readable until the new version is complete.
+    """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rebalance by the partition columns: AQE merges small partitions and splits a hot
-        # one, so each output partition gets a few right-sized files.
-        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    existing = _all_version_numbers(spark, path)
+    target = version_path(path, (existing[-1] + 1) if existing else 0)
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,27 +67,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions of a versioned table, ascending."""
+VERSION_FOLDER = re.compile(r"version=(\d+)(?:-[0-9a-f]+)?")
+
+
+def _version_attempts(spark: SparkSession, path: str) -> dict[int, list[tuple[str, bool]]]:
+    """Version number -> [(folder name, complete?)] for every attempt found under ``path``."""
     fs, hpath, jvm = _fs(spark, path)
+    out: dict[int, list[tuple[str, bool]]] = {}
     if not fs.exists(hpath):
-        return []
-    out = []
+        return out
     for status in fs.listStatus(hpath):
-        m = re.fullmatch(r"version=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        name = status.getPath().getName()
+        m = VERSION_FOLDER.fullmatch(name)
+        if m:
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+            out.setdefault(int(m.group(1)), []).append((name, done))
+    return out
+
+
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions of a versioned table, ascending."""
+    return sorted(v for v, attempts in _version_attempts(spark, path).items() if any(done for _, done in attempts))
 
 
 def version_path(path: str, version: int) -> str:
+    """Folder of the first attempt at a version."""
     return os.path.join(path, f"version={version:08d}")
 
 
+def complete_version_path(spark: SparkSession, path: str, version: int) -> str | None:
+    attempts = sorted(name for name, done in _version_attempts(spark, path).get(version, []) if done)
+    return os.path.join(path, attempts[0]) if attempts else None
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame:
+    folder = complete_version_path(spark, path, version)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version {version} under {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
+
+
 def write_version(df: DataFrame, path: str, version: int) -> str:
-    """Writes (or re-writes) one version of a versioned table."""
+    """Writes one version of a versioned table, deleting nothing.
+
+    A version's content is determined by its inputs, so a complete version is kept as it
+    is when the same version is written again (a replayed batch or a repeated run). An
+    incomplete attempt left by a stop is not touched either: the new attempt goes to a
+    fresh folder, and readers only take complete attempts.
+    """
+    spark = df.sparkSession
+    existing = complete_version_path(spark, path, version)
+    if existing is not None:
+        return existing
     target = version_path(path, version)
-    df.write.mode("overwrite").parquet(target)
+    if _version_attempts(spark, path).get(version):
+        target = f"{target}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
     return target
 
 
@@ -78,8 +131,7 @@ def read_latest_version(spark: SparkSession, path: str, schema=None) -> DataFram
     versions = list_versions(spark, path)
     if not versions:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(path, versions[-1]))
+    return read_version(spark, path, versions[-1], schema)
 
 
 def upsert_version(batch: DataFrame, target: str, keys: Sequence[str], version: int) -> None:
@@ -93,7 +145,7 @@ def upsert_version(batch: DataFrame, target: str, keys: Sequence[str], version:
     base_versions = [v for v in list_versions(spark, target) if v < version]
     merged = batch
     if base_versions:
-        base = spark.read.parquet(version_path(target, base_versions[-1]))
+        base = read_version(spark, target, base_versions[-1])
         batch_keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
         # Null-safe key match: a null key (such as national polls) is a key like any other.
         cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(batch_keys[f"__k_{k}"]) for k in keys])

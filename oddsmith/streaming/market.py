@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.plans import market
 from oddsmith.session import ensure_utc, scratch_path
-from oddsmith.sources.sinks import list_versions, read_latest_version, version_path, write_version
+from oddsmith.sources.sinks import list_versions, read_latest_version, read_version, write_version
 from oddsmith.sources.tables import read_table
 from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now, upsert_sink
 
@@ -127,7 +127,7 @@ def run_upsert_current_prices(spark: SparkSession, folder: str, target: str, sto
             break
         batch_docs = docs.filter(landing_batch(unit) == F.lit(batches[i]))
         prior = [v for v in list_versions(spark, target) if v < i]
-        base = spark.read.parquet(version_path(target, prior[-1])) if prior else None
+        base = read_version(spark, target, prior[-1]) if prior else None
         write_version(merge_prices(base, batch_docs), target, i)
     out = read_latest_version(spark, target)
     return out.select(*CURRENT_PRICE_COLUMNS)

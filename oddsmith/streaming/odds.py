@@ -21,7 +21,7 @@ from oddsmith.operators.aggregates import consensus_from_cents
 from oddsmith.operators.reshape import unpivot_quotes
 from oddsmith.plans import books, market
 from oddsmith.session import ensure_utc, scratch_path
-from oddsmith.sources.sinks import list_versions, path_exists, upsert_version, version_path, write_version
+from oddsmith.sources.sinks import list_versions, path_exists, upsert_version, read_version, write_version
 from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now, upsert_sink
 
 LATENESS = "2 hours"
@@ -96,12 +96,12 @@ def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, pre
         upsert_version(_consensus_rows(batch), output, keys, int(batch_id))
         seen_now = batch.agg(F.max("max_landed")).first()[0]
         prior = [v for v in list_versions(spark, progress) if v < batch_id]
-        seen_before = spark.read.parquet(version_path(progress, prior[-1])).first()[0] if prior else None
+        seen_before = read_version(spark, progress, prior[-1]).first()[0] if prior else None
         seen = max([t for t in (seen_now, seen_before) if t is not None], default=None)
         write_version(spark.createDataFrame([(seen,)], "seen timestamp"), progress, int(batch_id))
         if seen is None:
             return
-        current = spark.read.parquet(version_path(output, int(batch_id)))
+        current = read_version(spark, output, int(batch_id))
         done = current.filter(F.col("window_end") + F.expr(f"INTERVAL {LATENESS}") <= F.lit(seen))
         if path_exists(spark, final):
             emitted = spark.read.parquet(final).select(*keys)

@@ -31,7 +31,7 @@ from oddsmith.operators.windows import latest_by, rows_of_latest
 from oddsmith.plans import books, market, models, polls, report
 from oddsmith.session import ensure_utc, scratch_path
 from oddsmith.sources.archives import typed_lines, unpack_archives
-from oddsmith.sources.sinks import list_versions, version_path, write_version
+from oddsmith.sources.sinks import list_versions, read_version, write_version
 from oddsmith.sources.tables import Feeds
 
 STATE_TABLES = ("market", "books", "model_b")
@@ -40,7 +40,7 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 def _prior(spark: SparkSession, path: str, run: int) -> DataFrame | None:
     prior = [v for v in list_versions(spark, path) if v < run]
-    return spark.read.parquet(version_path(path, prior[-1])) if prior else None
+    return read_version(spark, path, prior[-1]) if prior else None
 
 
 def _between(col: str, lo, hi):
@@ -114,7 +114,7 @@ def _progress(spark: SparkSession, root: str) -> tuple[int, dt.datetime]:
     runs = list_versions(spark, os.path.join(root, "progress"))
     if not runs:
         return -1, EPOCH
-    row = spark.read.parquet(version_path(os.path.join(root, "progress"), runs[-1])).first()
+    row = read_version(spark, os.path.join(root, "progress"), runs[-1]).first()
     return runs[-1], row["cutoff"]
 
 
@@ -130,8 +130,8 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
     if rerun_last and last >= 0:
         run = last
         prior = [v for v in list_versions(spark, os.path.join(root, "progress")) if v < last]
-        prev_cut = spark.read.parquet(version_path(os.path.join(root, "progress"), prior[-1])).first()["cutoff"] if prior else EPOCH
-        cutoff = spark.read.parquet(version_path(os.path.join(root, "progress"), last)).first()["cutoff"]
+        prev_cut = read_version(spark, os.path.join(root, "progress"), prior[-1]).first()["cutoff"] if prior else EPOCH
+        cutoff = read_version(spark, os.path.join(root, "progress"), last).first()["cutoff"]
     else:
         run = last + 1
         if cutoff is None:
@@ -150,7 +150,7 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
     for name in STATE_TABLES:
         path = os.path.join(root, name)
         write_version(merge_state(name, _prior(spark, path, run), deltas[name]), path, run)
-        state[name] = spark.read.parquet(version_path(path, run))
+        state[name] = read_version(spark, path, run)
     out = report_from_state(feeds, state, preset)
     write_version(report.sort_report(out, report.KEYS), os.path.join(root, "report"), run)
     # Per-source progress: the newest landing (publication for archives) taken so far.
@@ -168,7 +168,7 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
     versions = list_versions(spark, os.path.join(root, "report"))
-    df = spark.read.parquet(version_path(os.path.join(root, "report"), versions[-1]))
+    df = read_version(spark, os.path.join(root, "report"), versions[-1])
     return report.sort_report(df, report.KEYS)
 
 

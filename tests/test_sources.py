@@ -92,3 +92,13 @@ def test_archive_table_column(spark):
     out = unpack_archives(df, MEMBER)
     assert out.filter(F.col("status") == "ok").count() == 2
     assert out.filter(F.col("status") == "unreadable").count() == 1
+
+
+def test_write_report_round_trip(spark):
+    from oddsmith.sources.sinks import write_report
+
+    d = os.path.join(fresh_dir(), "report")
+    df = spark.createDataFrame([("Ohio", "Marlow", 0.41), ("Ohio", "Quill", None)], "contest string, side string, book_prob double")
+    write_report(df, d, fmt="csv")
+    back = spark.read.option("header", "true").csv(d)
+    assert sorted((r.contest, r.side) for r in back.collect()) == [("Ohio", "Marlow"), ("Ohio", "Quill")]

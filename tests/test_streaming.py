@@ -110,16 +110,19 @@ def test_hourly_stream_appends_final_windows_once(spark, sf001):
 def test_refresh_resumes_after_an_interrupted_run(spark, sf001):
     from pyspark.sql import functions as F
 
-    from oddsmith.sources.sinks import version_path, write_version
+    from oddsmith.sources.sinks import version_path
 
     root = fresh_dir()
     docs = Feeds(spark, sf001).market_docs
     lo, hi = docs.agg(F.min("landed_at"), F.max("landed_at")).first()
     refresh.refresh_report(spark, sf001, root, lo + (hi - lo) / 2)
-    # A run that stopped after writing part of its state: version 1 exists for one table only.
-    stale = spark.read.parquet(version_path(os.path.join(root, "market"), 0)).limit(1)
-    write_version(stale, os.path.join(root, "market"), 1)
+    # A run that stopped while writing: version 1 of one state table holds a file but no
+    # commit marker, so it is incomplete.
+    partial = version_path(os.path.join(root, "market"), 1)
+    os.makedirs(partial)
+    pq.write_table(pq.read_table(os.path.join(sf001, "jurisdictions.parquet")), os.path.join(partial, "part-00000.parquet"))
     out = refresh.refresh_report(spark, sf001, root)
     expected = report.comparison_report(report.ReportSources.from_feeds(Feeds(spark, sf001)))
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
     assert list_versions(spark, os.path.join(root, "progress")) == [0, 1]
+    assert os.path.exists(os.path.join(partial, "part-00000.parquet"))
