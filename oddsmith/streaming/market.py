@@ -125,7 +125,11 @@ def run_upsert_current_prices(spark: SparkSession, folder: str, target: str, sto
     for i in range(start, len(batches)):
         if stop_after is not None and i >= stop_after:
             break
-        batch_docs = docs.filter(landing_batch(unit) == F.lit(batches[i]))
+        # A range on landed_at (not a function of it) so the filter reaches the Parquet scan.
+        in_batch = F.col("landed_at") >= F.lit(batches[i]).cast("timestamp")
+        if i + 1 < len(batches):
+            in_batch = in_batch & (F.col("landed_at") < F.lit(batches[i + 1]).cast("timestamp"))
+        batch_docs = docs.filter(in_batch)
         prior = [v for v in list_versions(spark, target) if v < i]
         base = read_version(spark, target, prior[-1]) if prior else None
         write_version(merge_prices(base, batch_docs), target, i)
