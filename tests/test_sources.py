@@ -102,3 +102,18 @@ def test_write_report_round_trip(spark):
     write_report(df, d, fmt="csv")
     back = spark.read.option("header", "true").csv(d)
     assert sorted((r.contest, r.side) for r in back.collect()) == [("Ohio", "Marlow"), ("Ohio", "Quill")]
+
+
+def test_csv_feed_round_trip_gives_same_averages(spark, sf001):
+    from oddsmith.plans import polls
+    from oddsmith.sources.tables import Feeds
+
+    feeds = Feeds(spark, sf001)
+    d = os.path.join(fresh_dir(), "averages")
+    # Columns written in a different order than the declared schema: binding is by name.
+    cols = [c for c, _ in schemas.POLL_AVERAGE_COLUMNS][::-1]
+    feeds.poll_averages.select(*cols).write.option("header", "true").csv(d)
+    from_csv = readers.read_feed_csv(spark, d, schemas.POLL_AVERAGE_COLUMNS)
+    a = polls.polls_with_averages(feeds.polls, from_csv, feeds.jurisdictions, P).collect()
+    b = polls.polls_with_averages(feeds.polls, feeds.poll_averages, feeds.jurisdictions, P).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
