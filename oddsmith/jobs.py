@@ -398,7 +398,7 @@ def daily_comparison_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pollster_house_effect(spark: SparkSession, folder: str) -> DataFrame:
-    margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P)
+    margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P).cache()
     return learning.pollster_house_effect(margins, 10.0, P.campaign_start)
 
 
@@ -422,10 +422,12 @@ def pollster_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     and house effect beside them."""
     f = _feeds(spark, folder)
     clean = _clean_polls(f)
-    margins = polls.question_margins(clean, P)
+    # One row per question, read by several small fits below: keep it rather than
+    # recompute the poll de-duplication for each.
+    margins = polls.question_margins(clean, P).cache()
     method = clean.groupBy("question_id").agg(F.max("methodology").alias("methodology"))
     errors = margins.join(scoring.actual_margins(f.results, P), on="contest").join(method, on="question_id", how="left")
-    errors = errors.withColumn("error", F.col("margin") - F.col("actual_margin"))
+    errors = errors.withColumn("error", F.col("margin") - F.col("actual_margin")).cache()
     volume = clean.groupBy("pollster").agg(F.countDistinct("question_id").alias("n_questions"))
     # The feed's own letter grade (the most frequent one per pollster), shown beside ours.
     grades = f.polls.filter(F.col("fte_grade").isNotNull()).groupBy("pollster", "fte_grade").agg(F.count(F.lit(1)).alias("k"))
