@@ -268,3 +268,10 @@ def _connect(nodes: list[int], sets: list[np.ndarray], rule: Similarity) -> list
                 waiting &= ~near
                 edges += [(nodes[first], nodes[other]) for other in reached]
     return edges
+
+
+def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """The documents without near duplicates: of each set of connected ones the row with the
+    smallest ``doc_id`` stays, repeated rows once. Rows without id stay."""
+    smallest = similar_documents(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
+    return documents.join(smallest, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(documents.where("doc_id IS NULL"))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm import byte_bpe, line_dedup, packing, quality, token_counts, url_filters, warc_archive
+from oddsmith.llm import byte_bpe, jaccard_join, line_dedup, neighbours, packing, quality, substring_dedup, token_counts, url_filters, warc_archive
+from oddsmith.llm.common import word_array
 from oddsmith.session import scratch_path
 from oddsmith.sources.tables import read_table
 
@@ -74,3 +75,21 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """All documents, with passages of three or more repeated lines left only where they
     stand first."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages found elsewhere, and a digest of the
+    others."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(word_array("text"), " "), 256).alias("kept_sha256"))
