@@ -114,4 +114,8 @@ def passes(rules: tuple[Rule, ...] = RULES, measures: str = "quality") -> Column
 
 def keep_good_texts(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows whose text keeps every rule, with the columns they came with."""
-    return measure_texts(documents, text).where(passes(rules)).drop("quality")
+    measured = measure_texts(documents, text)
+    # Rows go by exploding a list that holds one entry or none. The optimiser would push a
+    # filter below the projection and compute every measure again in each of its conditions.
+    kept = measured.withColumn("quality", F.explode(F.when(passes(rules), F.array("quality"))))
+    return kept.drop("quality")
