@@ -41,11 +41,14 @@ def fragments(words: np.ndarray, window: int, frequent: np.ndarray) -> tuple[np.
     window of each run and the window after its last one."""
     if len(words) < window:
         return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
-    ranks = rare_first(gram_hashes(words, ANCHOR), frequent)
-    inside = np.lib.stride_tricks.sliding_window_view(ranks, window - ANCHOR + 1)
-    anchor = inside.argmin(axis=1) + np.arange(len(inside))
+    anchor = rare_first(gram_hashes(words, ANCHOR), frequent)
+    reach, width = 1, window - ANCHOR + 1
+    while reach < width:  # the least rank of ever wider windows, each from two that overlap
+        step = min(reach, width - reach)
+        anchor = np.minimum(anchor[:-step], anchor[step:])
+        reach += step
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return ranks[anchor[first]], first, np.r_[first[1:], len(anchor)]
+    return anchor[first], first, np.r_[first[1:], len(anchor)]
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
