@@ -31,13 +31,13 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all windows of ``size`` words, in order; none for shorter texts."""
+    """63-bit hashes of all windows of ``size`` words, in order; none for shorter texts."""
     if len(words) < size:
         return np.zeros(0, np.uint64)
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         total = total * _PRIME + words[k : k + len(total)]
-    return mix(total)
+    return mix(total) >> np.uint64(1)
 
 
 def repeats_within(hashes: list[np.ndarray]) -> pa.RecordBatch:
@@ -67,9 +67,9 @@ def most_frequent(counts: DataFrame, least: int) -> np.ndarray:
 
 
 def rare_first(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Ranks that order sequences by hash, frequent ones after all others."""
-    ranks = grams >> np.uint64(1)
-    if len(frequent):
-        near = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)]
-        ranks |= (near == grams).astype(np.uint64) << np.uint64(63)
-    return ranks
+    """Ranks that order sequences by hash, frequent ones (with the top bit set) after all
+    others."""
+    if not len(frequent):
+        return grams
+    near = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)]
+    return grams | (near == grams).astype(np.uint64) << np.uint64(63)

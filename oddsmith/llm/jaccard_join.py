@@ -95,9 +95,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75) -
     names = ["doc_id", "node", "n_shingles", "gram", "count"]
     described = landed(documents.mapInArrow(describe, f"doc_id {kind.simpleString()}, node long, n_shingles long, gram long, count long"), "sets")
     nodes = described.where("node IS NOT NULL").select("doc_id", "node", "n_shingles")
-    frequent = documents.sparkSession.sparkContext.broadcast(most_frequent(described.where("gram IS NOT NULL"), FREQUENT))
-
-    groups = connected_components(_candidates(documents, words, rule, frequent))
+    context = documents.sparkSession.sparkContext
+    common = most_frequent(described.where("gram IS NOT NULL"), FREQUENT)
+    # What many nodes still have among their first n-grams is frequent too.
+    first = _first_grams(documents, words, rule, context.broadcast(common))
+    late = first.where("gram >= 0").groupBy("gram").agg(F.count("*").alias("count"))
+    common = np.union1d(common, most_frequent(late, SHORT_RUN))
+    groups = connected_components(_candidates(_first_grams(documents, words, rule, context.broadcast(common)), rule))
     members = landed(_members(documents, nodes, groups, words), "members")
     components = connected_components(_links(members, rule))
 
@@ -107,9 +111,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75) -
     return labelled.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _candidates(documents: DataFrame, words: int, rule: Similarity, frequent) -> DataFrame:
-    """Edges that connect every pair of similar nodes: pairs sharing enough of their first
-    n-grams, and all nodes on an n-gram that many nodes have among their first."""
+def _first_grams(documents: DataFrame, words: int, rule: Similarity, frequent) -> DataFrame:
+    """So many of each node's n-grams, rare ones first, that similar nodes share one."""
 
     def first_grams(batches):
         for batch in text_slices(batches, characters=16_000_000):
@@ -127,6 +130,13 @@ def _candidates(documents: DataFrame, words: int, rule: Similarity, frequent) ->
             columns = np.concatenate(ranks).view(np.int64), np.repeat(np.array(nodes, np.int64), held), np.repeat(np.array(sizes, np.int64), held)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "node", "size"])
 
+    return documents.select("text").mapInArrow(first_grams, "gram long, node long, size long")
+
+
+def _candidates(first: DataFrame, rule: Similarity) -> DataFrame:
+    """Edges that connect every pair of similar nodes: pairs sharing enough of their first
+    n-grams, and all nodes on an n-gram that many nodes have among their first."""
+
     def meet(batches):
         held = [np.zeros(0, np.int64)] * 3
         for batch in itertools.chain(batches, [None]):
@@ -138,7 +148,6 @@ def _candidates(documents: DataFrame, words: int, rule: Similarity, frequent) ->
             yield from _pairs(*(h[:end] for h in held), rule)
             held = [h[end:] for h in held]
 
-    first = documents.select("text").mapInArrow(first_grams, "gram long, node long, size long")
     met = first.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(meet, "a long, b long, size_a long, size_b long, common long")
     pairs = met.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"), F.max(F.col("common") == 0).alias("long_run"))
     share = F.lit(rule.percent)
@@ -205,7 +214,8 @@ def _links(members: DataFrame, rule: Similarity) -> DataFrame:
     if large.isEmpty():
         return _compare(members, large, rule)
     order = Window.partitionBy("group").orderBy("node")
-    leaders = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).drop("place")
+    leading = large.select("group", "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
+    leaders = large.join(leading.select("node"), "node", "left_semi")
     first = landed(_compare(members, leaders, rule), "links")
 
     found = large.select("node", "group").join(connected_components(first.join(large.select(F.col("node").alias("a")), "a", "left_semi")), "node", "left")

@@ -72,7 +72,11 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
 
     def find_anchors(batches):
         for batch in text_slices(batches, characters=16_000_000):
-            found = [fragments(word_hashes(t.encode().split()), window, frequent.value)[0] for t in batch.column("text").to_pylist()]
+            found = []
+            for text in batch.column("text").to_pylist():
+                anchors, firsts, ends = fragments(word_hashes(text.encode().split()), window, frequent.value)
+                # A run of more windows than can share one place holds its anchor twice.
+                found += [anchors, anchors[ends - firsts > window - ANCHOR + 1]]
             anchors, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], ["anchor", "count"])
 
