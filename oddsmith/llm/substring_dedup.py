@@ -41,14 +41,15 @@ def fragments(words: np.ndarray, window: int, frequent: np.ndarray) -> tuple[np.
     window of each run and the window after its last one."""
     if len(words) < window:
         return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
-    anchor = rare_first(gram_hashes(words, ANCHOR), frequent)
-    reach, width = 1, window - ANCHOR + 1
-    while reach < width:  # the least rank of ever wider windows, each from two that overlap
+    ranks = rare_first(gram_hashes(words, ANCHOR), frequent)
+    anchor, reach, width = np.arange(len(ranks)), 1, window - ANCHOR + 1
+    while reach < width:  # the place of the least rank in ever wider windows, each from two
         step = min(reach, width - reach)
-        anchor = np.minimum(anchor[:-step], anchor[step:])
+        left, right = anchor[:-step], anchor[step:]
+        anchor = np.where(ranks[left] <= ranks[right], left, right)
         reach += step
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return anchor[first], first, np.r_[first[1:], len(anchor)]
+    return ranks[anchor[first]], first, np.r_[first[1:], len(anchor)]
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -72,11 +73,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
 
     def find_anchors(batches):
         for batch in text_slices(batches, characters=16_000_000):
-            found = []
-            for text in batch.column("text").to_pylist():
-                anchors, firsts, ends = fragments(word_hashes(text.encode().split()), window, frequent.value)
-                # A run of more windows than can share one place holds its anchor twice.
-                found += [anchors, anchors[ends - firsts > window - ANCHOR + 1]]
+            found = [fragments(word_hashes(t.encode().split()), window, frequent.value)[0] for t in batch.column("text").to_pylist()]
             anchors, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], ["anchor", "count"])
 
