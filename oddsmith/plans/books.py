@@ -141,11 +141,12 @@ def shin_z(p1, p2):
     """
     s = p1 + p2
     d2 = (p1 - p2) * (p1 - p2)
-    return F.when(s <= 1, F.lit(0.0)).otherwise((s - 1) * (d2 - s) / (s * (d2 - 1)))
+    return F.when(s <= 1, F.lit(0.0)).otherwise(F.try_divide((s - 1) * (d2 - s), s * (d2 - 1)))
 
 
 def shin_fair(p, s, z):
-    return F.when(s <= 1, p / s).otherwise((F.sqrt(z * z + 4 * (1 - z) * p * p / s) - z) / (2 * (1 - z)))
+    """The fair probability; equal prices (2 p = s) are even also where z is 1."""
+    return F.when(2 * p == s, F.lit(0.5)).when(s <= 1, p / s).otherwise(F.try_divide(F.sqrt(z * z + 4 * (1 - z) * p * p / s) - z, 2 * (1 - z)))
 
 
 def fair_probability_shin(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:

@@ -36,9 +36,8 @@ def _cell_outer_products(size: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            for _, g in pdf.groupby(["cell_contest", "cell_week"], sort=False, dropna=False):
-                idx = g["idx"].to_numpy()
-                u = g["n_cp"].to_numpy(dtype=float) / np.sqrt(float(g["n_c"].iloc[0]))
+            for idx, n_cp, n_c in zip(pdf["idx"], pdf["n_cp"], pdf["n_c"]):
+                u = np.asarray(n_cp, dtype=float) / np.sqrt(float(n_c))
                 acc[np.ix_(idx, idx)] += np.outer(u, u)
         i, j = np.nonzero(acc)
         yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "v": acc[i, j]})
@@ -67,8 +66,9 @@ def pollster_house_effect(margins: DataFrame, penalty: float = 10.0, origin: str
     # One row per (cell, pollster): small, and read three times below, so keep it cached.
     rows = cp.join(c, on=cell).join(index, on="pollster").cache()
     diag = rows.groupBy("idx").agg(F.sum("n_cp").alias("n_p"), F.sum(F.col("s_cp") - F.col("n_cp") * F.col("s_c") / F.col("n_c")).alias("r"))
-    cross_in = rows.select(F.col("contest").alias("cell_contest"), F.col("week").alias("cell_week"), "idx", "n_cp", "n_c")
-    cross = cross_in.repartition("cell_contest", "cell_week").mapInPandas(_cell_outer_products(len(names)), GRAM_SCHEMA)
+    # One row per cell (at most one entry per pollster), so that no batch can split a cell.
+    entries = rows.groupBy(*cell).agg(F.collect_list(F.struct("idx", "n_cp")).alias("e"), F.first("n_c").alias("n_c"))
+    cross = entries.select(F.col("e.idx").alias("idx"), F.col("e.n_cp").alias("n_cp"), "n_c").mapInPandas(_cell_outer_products(len(names)), GRAM_SCHEMA)
     cross = cross.groupBy("i", "j").agg(F.sum("v").alias("v"))
     p = len(names)
     a = np.eye(p) * penalty

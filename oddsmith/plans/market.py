@@ -114,7 +114,7 @@ def market_prices(docs: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> D
 
 def contest_occurrences(docs: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Distinct occurrences of contest-market contracts, with contest, side and UTC day."""
-    occ = keep_contest_markets(distinct_occurrences(contract_rows(docs)), preset)
+    occ = distinct_occurrences(keep_contest_markets(contract_rows(docs), preset))
     return with_contest_side(occ, preset).withColumn("day", F.to_date("fetched_at"))
 
 

@@ -12,6 +12,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,10 +50,9 @@ def _read_member(content: bytes, member: str) -> tuple[str, list[dict[str, str]]
         return "missing_member", []
     try:
         text = archive.read(member).decode("utf-8-sig")
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, UnicodeDecodeError, RuntimeError):
+        return "ok", list(csv.DictReader(io.StringIO(text)))
+    except (zipfile.BadZipFile, zlib.error, csv.Error, OSError, ValueError, EOFError, RuntimeError):
         return "unreadable", []
-    rows = list(csv.DictReader(io.StringIO(text)))
-    return "ok", rows
 
 
 def _unpack_batches(member: str):

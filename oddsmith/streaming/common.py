@@ -12,14 +12,15 @@ from oddsmith.sources import schemas
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a file stream: new files ``<name>*.parquet`` under ``folder`` are
-    picked up as they land. The schema is the declared (or current) schema of the table."""
-    pattern = f"{name}*.parquet"
-    schema = schemas.MARKET_DOC if name == "market_docs" else spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A landed table as a file stream: new files ``<name>*.parquet`` under ``folder``, or in
+    folders of such names, are picked up as they land. The schema is the declared (or
+    current) schema of the table."""
+    pattern = os.path.join(folder, f"{name}*.parquet")
+    schema = schemas.MARKET_DOC if name == "market_docs" else spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def upsert_sink(target: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None):

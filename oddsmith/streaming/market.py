@@ -96,12 +96,6 @@ def landing_batch(unit: str = "week"):
     return F.to_date(F.date_trunc(unit, F.col("landed_at")))
 
 
-def landing_batches(docs: DataFrame, unit: str = "week") -> list:
-    """Batch starts in landing order: one entry per calendar unit with landings, a
-    bounded calendar rather than data."""
-    return [r[0] for r in docs.select(landing_batch(unit).alias("d")).distinct().orderBy("d").collect()]
-
-
 def merge_prices(current: DataFrame | None, batch_docs: DataFrame) -> DataFrame:
     """Newest occurrence per contract over the current table and a batch of documents."""
     latest = market.market_latest_occurrence(batch_docs).select(*CURRENT_PRICE_COLUMNS)
@@ -112,27 +106,31 @@ def merge_prices(current: DataFrame | None, batch_docs: DataFrame) -> DataFrame:
 
 
 def run_upsert_current_prices(spark: SparkSession, folder: str, target: str, stop_after: int | None = None, unit: str = "week") -> DataFrame:
-    """Merges landed documents into the current-price table one landing day at a time.
+    """Merges landed documents into the current-price table, one calendar ``unit`` of
+    landings at a time.
 
-    Version ``i`` of the table holds the state after batch ``i``; a restart resumes after
-    the newest complete version, and re-running a batch rewrites the same version.
+    Version ``i`` holds the state after batch ``i``. The landing time up to which a batch
+    reaches is saved before it is merged: a restart repeats the same batch, and the next run
+    goes on after it, also within a unit that was merged in part.
     """
     ensure_utc(spark)
     docs = read_table(spark, folder, "market_docs")
-    batches = landing_batches(docs, unit)
-    done = list_versions(spark, target)
-    start = done[-1] + 1 if done else 0
-    for i in range(start, len(batches)):
-        if stop_after is not None and i >= stop_after:
-            break
-        # A range on landed_at (not a function of it) so the filter reaches the Parquet scan.
-        in_batch = F.col("landed_at") >= F.lit(batches[i]).cast("timestamp")
-        if i + 1 < len(batches):
-            in_batch = in_batch & (F.col("landed_at") < F.lit(batches[i + 1]).cast("timestamp"))
-        batch_docs = docs.filter(in_batch)
-        prior = [v for v in list_versions(spark, target) if v < i]
-        base = read_version(spark, target, prior[-1]) if prior else None
-        write_version(merge_prices(base, batch_docs), target, i)
+    reached = f"{target}_reached"
+    merged = list_versions(spark, target)
+    version = merged[-1] + 1 if merged else 0
+    low = read_version(spark, reached, version - 1).first()["landed_at"] if merged else None
+    while stop_after is None or version < stop_after:
+        # Ranges on landed_at (not a function of it) so the filter reaches the Parquet scan.
+        waiting = docs.filter(F.col("landed_at") > F.lit(low)) if low is not None else docs.filter(F.col("landed_at").isNotNull())
+        if version not in list_versions(spark, reached):
+            batch = waiting.groupBy(landing_batch(unit).alias("batch")).agg(F.max("landed_at").alias("landed_at")).orderBy("batch").limit(1)
+            if batch.isEmpty():
+                break
+            write_version(batch, reached, version)
+        high = read_version(spark, reached, version).first()["landed_at"]
+        base = read_version(spark, target, version - 1) if version else None
+        write_version(merge_prices(base, waiting.filter(F.col("landed_at") <= F.lit(high))), target, version)
+        low, version = high, version + 1
     out = read_latest_version(spark, target)
     return out.select(*CURRENT_PRICE_COLUMNS)
 

@@ -25,6 +25,8 @@ from oddsmith.sources.sinks import list_versions, path_exists, upsert_version, r
 from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now, upsert_sink
 
 LATENESS = "2 hours"
+OPEN_FOR = "3 hours"
+"""How long after its event a row may still count: a whole window and the allowance."""
 WINDOW = "1 hour"
 
 
@@ -46,7 +48,7 @@ def book_quotes_stream(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESE
     bks = books.book_columns(boards)
     lines = boards
     if dedupe:
-        lines = boards.withWatermark("scraped_at", LATENESS).dropDuplicates(["scrape_id", "idx", "state", "scraped_at"])
+        lines = boards.withWatermark("scraped_at", OPEN_FOR).dropDuplicates(["scrape_id", "idx", "state", "scraped_at"])
     lines = counted(books.board_lines(lines, preset), "scraped_at")
     keys = ["window_start", "scraped_at", "landed_at", "contest", "side", "scrape_id", "idx", "state"]
     long = unpivot_quotes(lines, keys, bks, drop_nulls=False)
@@ -136,7 +138,7 @@ def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, pr
     """
     ensure_utc(spark)
     output, checkpoint = paths(root)
-    docs = read_table_stream(spark, folder, "market_docs").withWatermark("fetched_at", LATENESS)
+    docs = read_table_stream(spark, folder, "market_docs").withWatermark("fetched_at", OPEN_FOR)
     rows = market.with_contest_side(market.keep_contest_markets(market.contract_rows(docs), preset), preset)
     rows = counted(rows, "fetched_at")
     m = rows.select(
@@ -158,14 +160,15 @@ def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, pr
         F.max("mk").alias("mk"), F.sum("cents").alias("cents"), F.count("cents").alias("n_quotes")
     )
 
-    def alerts(batch: DataFrame) -> DataFrame:
-        s = batch.withColumn("book_prob", consensus_from_cents("cents", "n_quotes")).filter(F.col("mk").isNotNull() & F.col("book_prob").isNotNull())
+    def gaps(batch: DataFrame) -> DataFrame:
+        s = batch.withColumn("book_prob", consensus_from_cents("cents", "n_quotes"))
         s = s.withColumns({"window_start": F.col("w.start"), "market_yes": F.col("mk.yes"), "gap": round2(F.col("book_prob") - F.col("mk.yes"))})
-        return s.filter(F.abs("gap") >= threshold - 1e-9).select("window_start", "contest", "side", "market_yes", "book_prob", "gap")
+        return s.select("window_start", "contest", "side", "market_yes", "book_prob", "gap")
 
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["window_start", "contest", "side"], alerts))
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["window_start", "contest", "side"], gaps))
     run_available_now(writer, checkpoint)
-    return read_result(spark, output)
+    # Every gap is kept, so that a later quote can close one again.
+    return read_result(spark, output).filter(F.abs("gap") >= threshold - 1e-9)
 
 
 def divergence_alerts_stream_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,9 @@ from oddsmith.sources.archives import typed_lines, unpack_archives
 from oddsmith.sources.sinks import list_versions, read_version, write_version
 from oddsmith.sources.tables import Feeds
 
+SOURCES = {"market": ("market_docs", "landed_at"), "books": ("odds_boards", "landed_at"), "model_b": ("forecast_archives", "published_at")}
 STATE_TABLES = ("market", "books", "model_b")
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+EPOCH = dt.datetime(1970, 1, 2)
 
 
 def _prior(spark: SparkSession, path: str, run: int) -> DataFrame | None:
@@ -109,42 +110,43 @@ def report_from_state(feeds: Feeds, state: dict[str, DataFrame], preset: Electio
     return report.comparison_report(src, preset, ordered=False)
 
 
-def _progress(spark: SparkSession, root: str) -> tuple[int, dt.datetime]:
-    """Newest completed run and its landing cutoff (the epoch before the first run)."""
-    runs = list_versions(spark, os.path.join(root, "progress"))
-    if not runs:
-        return -1, EPOCH
-    row = read_version(spark, os.path.join(root, "progress"), runs[-1]).first()
-    return runs[-1], row["cutoff"]
+def _landed_until(feeds: Feeds, cutoff: dt.datetime | None, before: dict[str, dt.datetime]) -> dict[str, dt.datetime]:
+    """The newest landing (publication for archives) of each source, up to ``cutoff``."""
+    out = {}
+    for name, (table, column) in SOURCES.items():
+        rows = getattr(feeds, table)
+        if cutoff is not None:
+            rows = rows.filter(F.col(column) <= F.lit(cutoff))
+        newest = rows.agg(F.max(column)).first()[0]
+        out[name] = max(newest or before[name], before[name])
+    return out
 
 
 def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datetime | None = None, preset: ElectionPreset = DEFAULT_PRESET, rerun_last: bool = False) -> DataFrame:
-    """One refresh run: merge rows landed after the previous cutoff up to ``cutoff``.
+    """One refresh run: merge what each source landed since the previous run, up to ``cutoff``.
 
-    Without ``cutoff`` everything landed so far is taken. ``rerun_last`` repeats the
-    newest completed run (same window, same versions), which changes nothing.
+    Sources advance at their own speed, so each has its own reach. A run saves its reaches
+    before any state; one that was stopped is finished with the same reaches, and what landed
+    meanwhile waits for the next. Without ``cutoff`` everything landed so far is taken.
+    ``rerun_last`` repeats the newest completed run, which changes nothing.
     """
     ensure_utc(spark)
     feeds = Feeds(spark, folder)
-    last, prev_cut = _progress(spark, root)
-    if rerun_last and last >= 0:
-        run = last
-        prior = [v for v in list_versions(spark, os.path.join(root, "progress")) if v < last]
-        prev_cut = read_version(spark, os.path.join(root, "progress"), prior[-1]).first()["cutoff"] if prior else EPOCH
-        cutoff = read_version(spark, os.path.join(root, "progress"), last).first()["cutoff"]
-    else:
-        run = last + 1
-        if cutoff is None:
-            now = [
-                feeds.market_docs.agg(F.max("landed_at")).first()[0],
-                feeds.odds_boards.agg(F.max("landed_at")).first()[0],
-                feeds.forecast_archives.agg(F.max("published_at")).first()[0],
-            ]
-            cutoff = max([t for t in now if t is not None], default=prev_cut)
+    started, finished = os.path.join(root, "started"), os.path.join(root, "progress")
+    done = list_versions(spark, finished)
+    run = done[-1] + 1 if done else 0
+    if rerun_last and done:
+        run -= 1
+    before = read_version(spark, started, run - 1).first().asDict() if run else dict.fromkeys(SOURCES, EPOCH)
+    resumed = not rerun_last and run in list_versions(spark, started)
+    if run not in list_versions(spark, started):
+        reach = _landed_until(feeds, cutoff, before)
+        write_version(spark.createDataFrame([tuple(reach[n] for n in SOURCES)], ", ".join(f"{n} timestamp" for n in SOURCES)), started, run)
+    reach = read_version(spark, started, run).first().asDict()
     deltas = {
-        "market": market_delta(feeds, prev_cut, cutoff, preset),
-        "books": books_delta(feeds, prev_cut, cutoff, preset),
-        "model_b": model_b_delta(feeds, prev_cut, cutoff, preset),
+        "market": market_delta(feeds, before["market"], reach["market"], preset),
+        "books": books_delta(feeds, before["books"], reach["books"], preset),
+        "model_b": model_b_delta(feeds, before["model_b"], reach["model_b"], preset),
     }
     state = {}
     for name in STATE_TABLES:
@@ -153,16 +155,9 @@ def refresh_report(spark: SparkSession, folder: str, root: str, cutoff: dt.datet
         state[name] = read_version(spark, path, run)
     out = report_from_state(feeds, state, preset)
     write_version(report.sort_report(out, report.KEYS), os.path.join(root, "report"), run)
-    # Per-source progress: the newest landing (publication for archives) taken so far.
-    seen = [
-        feeds.market_docs.filter(F.col("landed_at") <= F.lit(cutoff)).agg(F.max("landed_at")).first()[0],
-        feeds.odds_boards.filter(F.col("landed_at") <= F.lit(cutoff)).agg(F.max("landed_at")).first()[0],
-        feeds.forecast_archives.filter(F.col("published_at") <= F.lit(cutoff)).agg(F.max("published_at")).first()[0],
-    ]
-    record = spark.createDataFrame(
-        [(run, cutoff, *seen)], "run int, cutoff timestamp, market_landed timestamp, odds_landed timestamp, archives_published timestamp"
-    )
-    write_version(record, os.path.join(root, "progress"), run)
+    write_version(read_version(spark, started, run), finished, run)
+    if resumed:
+        return refresh_report(spark, folder, root, cutoff, preset)
     return current_report(spark, root)
 
 
