@@ -9,14 +9,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FREQUENT_LIMIT = 1 << 20
 """Most frequent sequences that are told apart: 8 MB when shipped to the workers."""
 
+BLOCK = 1 << 16
+"""Bytes of text hashed at a time."""
+
+
+def _powers(base: np.uint64, number: int) -> np.ndarray:
+    return np.cumprod(np.full(number, base))
+
+
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
+_POWERS, _INVERSES = _powers(_PRIME, BLOCK), _powers(_INVERSE, BLOCK)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -26,8 +35,41 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of a text's words (runs of bytes other than ASCII white space), in order.
+
+    A word's hash is the polynomial of its bytes, read off running sums over a block of text.
+    """
+    hashes, start = [], 0
+    while start < len(text):
+        end = start + BLOCK
+        if end < len(text):
+            # A block ends at a blank; a word longer than a block makes it longer.
+            end = text.rfind(b" ", start + 1, end) if b" " in text[start + 1 : end] else text.find(b" ", end)
+            end = end if end > 0 else len(text)
+        hashes.append(_block_hashes(text[start:end]))
+        start = end
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+
+
+def _block_hashes(block: bytes) -> np.ndarray:
+    codes = np.frombuffer(block, np.uint8)
+    blank = np.ones(len(codes) + 2, bool)
+    blank[1:-1] = (codes == 32) | (codes - np.uint8(9) < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = (_POWERS, _INVERSES) if len(codes) <= BLOCK else (_powers(_PRIME, len(codes)), _powers(_INVERSE, len(codes)))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[: len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; faster than ``np.unique`` on many small arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from oddsmith.llm.common import landed, text_slices
 from oddsmith.llm.components import connected_components
-from oddsmith.llm.grams import gram_hashes, most_frequent, rare_first, repeats_within, word_hashes
+from oddsmith.llm.grams import distinct, gram_hashes, most_frequent, rare_first, repeats_within, word_hashes
 
 BLOCK = 128
 """Members of a block."""
@@ -60,9 +60,9 @@ class Similarity:
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """The sorted hashes of a text's distinct n-grams with A-Z in lower case. A text of fewer
     words is one n-gram; one without words has none."""
-    found = word_hashes((text or "").encode().lower().split())
+    found = word_hashes((text or "").encode().lower())
     grams = gram_hashes(found, min(words, len(found))) if len(found) else found
-    return np.unique(grams)
+    return distinct(grams)
 
 
 def node_of(grams: np.ndarray) -> int:

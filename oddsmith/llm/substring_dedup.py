@@ -67,13 +67,13 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
 
     def count_grams(batches):
         for batch in text_slices(batches, characters=16_000_000):
-            yield repeats_within([gram_hashes(word_hashes(t.encode().split()), ANCHOR) for t in batch.column("text").to_pylist()])
+            yield repeats_within([gram_hashes(word_hashes(t.encode()), ANCHOR) for t in batch.column("text").to_pylist()])
 
     frequent = context.broadcast(most_frequent(texts.select("text").mapInArrow(count_grams, "gram long, count long"), FREQUENT))
 
     def find_anchors(batches):
         for batch in text_slices(batches, characters=16_000_000):
-            found = [fragments(word_hashes(t.encode().split()), window, frequent.value)[0] for t in batch.column("text").to_pylist()]
+            found = [fragments(word_hashes(t.encode()), window, frequent.value)[0] for t in batch.column("text").to_pylist()]
             anchors, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], ["anchor", "count"])
 
@@ -85,7 +85,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
             rows = []
             copies = collections.Counter(zip(*(batch.column(n).to_pylist() for n in ("text", "print", "size"))))
             for (text, mark, size), count in copies.items():
-                words = word_hashes(text.encode().split())
+                words = word_hashes(text.encode())
                 codes = words.astype("<u4")
                 anchors, firsts, ends = fragments(words, window, frequent.value)
                 bits = anchors & np.uint64(FILTER_BITS - 1)
