@@ -68,25 +68,26 @@ class UnigramCounter:
         return found
 
     def _best(self, word: str) -> int:
-        size = len(word)
-        scores, counts, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
-        ends: list[list] = [[] for _ in range(size)]
+        scores, counts, unknown = [0.0], [0], [False]
+        ends: list[list] = [[] for _ in word]
         for end, piece in self._pieces.iter(word):
             ends[end].append(piece)
-        for end, pieces in enumerate(ends, 1):
-            best, single = None, False
-            for length, score, is_unknown in sorted(pieces, reverse=True):
-                single |= length == 1
-                total = score + scores[end - length]
+        for end, pieces in enumerate(ends):
+            best, length = None, 0
+            # The automaton lists the pieces that end here from the longest to the shortest.
+            for length, score, is_unknown in pieces:
+                start = end + 1 - length
+                total = score + scores[start]
                 if best is None or total > best:
-                    best, start, kind = total, end - length, is_unknown
-            if not single:
-                total = self._unknown + scores[end - 1]
+                    best, chosen, kind = total, start, is_unknown
+            if length != 1:
+                total = self._unknown + scores[end]
                 if best is None or total > best:
-                    best, start, kind = total, end - 1, True
-            scores[end], unknown[end] = best, kind
-            counts[end] = counts[start] + (not (kind and unknown[start]))
-        return counts[size]
+                    best, chosen, kind = total, end, True
+            scores.append(best)
+            unknown.append(kind)
+            counts.append(counts[chosen] + (not (kind and unknown[chosen])))
+        return counts[-1]
 
 
 _counters: dict[bytes, UnigramCounter] = {}
