@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import pickle
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -24,7 +24,9 @@ MARK = "▁"
 """Stands for the white space before a word."""
 
 UNKNOWN_PENALTY = 10.0
-KEPT_WORDS = 200_000
+KEPT_WORDS = 250_000
+"""Words whose counts a worker keeps twice over: those seen last and the ones before."""
+
 PARTS = re.compile(f"{MARK}[^{MARK}]*")
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -38,6 +40,25 @@ def zipf_vocabulary(model_file: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(model.unk_id()), 0.0), *((p, -math.log(rank * total)) for rank, p in enumerate(pieces, 1))]
 
 
+class WordCounts(dict):
+    """Remembers ``count`` for words, and forgets those not met for long."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+        self._older: dict[str, int] = {}
+
+    def __missing__(self, word: str) -> int:
+        found = self._older.get(word)
+        if found is None:
+            found = self._count(word)
+        if len(word) <= 64:
+            if len(self) >= KEPT_WORDS:
+                self._older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class UnigramCounter:
     """Counts tokens as ``tokenizers`` does with a Unigram model over ``vocabulary`` (piece,
     log probability), the unknown piece at index 0, and words split at white space and
@@ -50,22 +71,30 @@ class UnigramCounter:
                 self._pieces.add_word(piece, (len(piece), score, index == 0))
         self._pieces.make_automaton()
         self._unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        self._known: dict[str, int] = {}
+        self._unknown_piece = vocabulary[0][0]
+        self._letters = frozenset(piece for piece, _ in vocabulary if len(piece) == 1)
+        self._words = WordCounts(self._word)
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
-        return sum(map(self._word, filter(None, SPACES.split(text))))
+        return sum(map(self._words.__getitem__, filter(None, SPACES.split(text))))
 
     def _word(self, word: str) -> int:
-        found = self._known.get(word)
-        if found is None:
-            marked = word if word.startswith(MARK) else MARK + word
-            found = sum(map(self._best, PARTS.findall(marked)))
-            if len(self._known) >= KEPT_WORDS:
-                self._known.clear()
-            if len(word) <= 64:
-                self._known[word] = found
-        return found
+        marked = word if word.startswith(MARK) else MARK + word
+        plain = self._letters.issuperset(marked) and not (self._unknown_piece and self._unknown_piece in marked)
+        return sum(map(self._best_of_known if plain else self._best, PARTS.findall(marked)))
+
+    def _best_of_known(self, word: str) -> int:
+        """As ``_best``, for words whose every character is a piece."""
+        scores, counts, last, best = [0.0] * (len(word) + 1), [0] * (len(word) + 1), 0, 0.0
+        for end, (length, score, _) in self._pieces.iter(word):
+            start = end + 1 - length
+            total = score + scores[start]
+            if end + 1 != last or total > best:
+                last = end + 1
+                scores[last] = best = total
+                counts[last] = counts[start] + 1
+        return counts[-1]
 
     def _best(self, word: str) -> int:
         scores, counts, unknown = [0.0], [0], [False]
