@@ -2,27 +2,29 @@
 and returns the job's result as a DataFrame.
 
 Jobs that land data write their tables under a fresh folder below the session's
-``spark.checkpoint.dir`` and return what they wrote, read back.
+``spark.checkpoint.dir`` and return what they wrote, read back. With ``raw=True`` they take
+the feeds as downloaded (JSON, CSV and zip files) instead of Parquet tables.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET
-from oddsmith.operators.windows import rows_of_latest
+from oddsmith.operators.setops import distinct_rows
 from oddsmith.plans import books, history, learning, market, models, polls, report, scoring
 from oddsmith.session import ensure_utc, scratch_path
 from oddsmith.sources.sinks import write_new_version
-from oddsmith.sources.tables import Feeds
+from oddsmith.sources.tables import Feeds, RawFeeds
 
 P = DEFAULT_PRESET
 
 
-def _feeds(spark: SparkSession, folder: str) -> Feeds:
+def _feeds(spark: SparkSession, folder: str, raw: bool = False) -> Feeds:
     ensure_utc(spark)
-    return Feeds(spark, folder)
+    return RawFeeds(spark, folder) if raw else Feeds(spark, folder)
 
 
 # --- Market -------------------------------------------------------------------------------
@@ -48,11 +50,11 @@ def price_moves_top(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_moves_top(_feeds(spark, folder).market_docs, 100, P)
 
 
-def land_market_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def land_market_history(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
     """Writes the long price history, partitioned by fetch date, as a new version of the
     target table; a rerun makes a new complete version, so readers never see duplicates."""
     target = target or scratch_path(spark, "market_history")
-    history_rows = market.market_history(_feeds(spark, folder).market_docs)
+    history_rows = market.market_history(_feeds(spark, folder, raw).market_docs)
     written = write_new_version(history_rows, target, ["fetch_date"])
     return spark.read.parquet(written).select(*market.HISTORY_COLUMNS, "fetch_date")
 
@@ -94,14 +96,15 @@ def polls_with_averages(spark: SparkSession, folder: str) -> DataFrame:
     return polls.polls_with_averages(f.polls, f.poll_averages, f.jurisdictions, P)
 
 
-def land_polls(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def land_polls(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
     """Writes the clean poll table and the quarantine as new versions; a rerun replaces
     the output (readers take the newest version) and never duplicates it."""
-    f = _feeds(spark, folder)
+    f = _feeds(spark, folder, raw)
     target = target or scratch_path(spark, "polls")
-    clean, bad = polls.land_polls(f.polls, f.jurisdictions)
-    written = write_new_version(clean, f"{target}/clean")
-    write_new_version(bad, f"{target}/quarantine")
+    checked = polls.validated_polls(f.polls, f.jurisdictions).persist(StorageLevel.DISK_ONLY)  # read by both writes
+    written = write_new_version(polls.clean_polls(checked, f.jurisdictions), f"{target}/clean")
+    write_new_version(polls.quarantined_polls(checked), f"{target}/quarantine")
+    checked.unpersist()
     return spark.read.parquet(written).select(*polls.CLEAN_POLL_COLUMNS)
 
 
@@ -144,7 +147,7 @@ def approx_distinct_pollsters(spark: SparkSession, folder: str) -> DataFrame:
     would trade exactness for nothing here.
     """
     f = _feeds(spark, folder)
-    rows = polls.with_contest(f.polls.distinct(), f.jurisdictions)
+    rows = polls.with_contest(distinct_rows(f.polls, ["state", "pollster"]), f.jurisdictions)
     return rows.groupBy("contest").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("pollster").alias("approx_pollsters"))
 
 
@@ -154,11 +157,10 @@ def heavy_hitter_pollsters(spark: SparkSession, folder: str, min_share: float =
     Per-pollster counts are a partial-aggregated group-by, exact and cheap, so no
     frequency sketch is needed; the shares are exact as well.
     """
-    rows = _feeds(spark, folder).polls.distinct()
-    # One row per pollster, read twice (total, then shares): keep it rather than recompute.
-    counts = rows.groupBy("pollster").agg(F.count(F.lit(1)).alias("approx_rows")).cache()
-    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
-    out = counts.filter(F.col("pollster").isNotNull()).withColumn("share", F.col("approx_rows") / F.lit(max(total, 1)))
+    rows = distinct_rows(_feeds(spark, folder).polls, ["pollster"])
+    counts = rows.groupBy("pollster").agg(F.count(F.lit(1)).alias("approx_rows"))
+    total = counts.agg(F.sum("approx_rows")).scalar()
+    out = counts.filter(F.col("pollster").isNotNull()).withColumn("share", F.col("approx_rows") / total)
     return out.filter(F.col("share") >= min_share).select("pollster", "approx_rows", "share")
 
 
@@ -190,9 +192,9 @@ def one_sided_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.one_sided_forecast(f.forecast_archives, f.jurisdictions, P)
 
 
-def land_model_b_archives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def land_model_b_archives(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
     """Writes the long forecast table and the quarantine of bad archives as new versions."""
-    f = _feeds(spark, folder)
+    f = _feeds(spark, folder, raw)
     target = target or scratch_path(spark, "model_b")
     table, bad = models.land_model_b_archives(f.forecast_archives, f.jurisdictions, P)
     written = write_new_version(table, f"{target}/lines")
@@ -222,11 +224,11 @@ def consensus_history(spark: SparkSession, folder: str) -> DataFrame:
     return books.consensus_history(_feeds(spark, folder).odds_boards, P)
 
 
-def land_odds_quotes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def land_odds_quotes(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
     """Writes the long quote table, partitioned by scrape day, as a new version; a restart
     writes a new complete version, so scrapes are never duplicated."""
     target = target or scratch_path(spark, "odds_quotes")
-    quotes = books.odds_quotes(_feeds(spark, folder).odds_boards, P).withColumn("scrape_day", F.to_date("scraped_at"))
+    quotes = books.odds_quotes(_feeds(spark, folder, raw).odds_boards, P).withColumn("scrape_day", F.to_date("scraped_at"))
     written = write_new_version(quotes, target, ["scrape_day"])
     return spark.read.parquet(written).drop("scrape_day")
 
@@ -306,9 +308,7 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(spark, folder)
-    lines = books.board_lines(f.odds_boards, P, distinct=True)
-    latest_lines = rows_of_latest(lines, ["contest"], ["scraped_at", "scrape_id"])
-    return report.duplicate_key_audit(report.ReportSources.from_feeds(f, P), latest_lines)
+    return report.duplicate_key_audit(report.ReportSources.from_feeds(f, P), books.latest_lines(f.odds_boards, P, distinct=True))
 
 
 def orphan_contests(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,7 +399,9 @@ def daily_comparison_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def pollster_house_effect(spark: SparkSession, folder: str) -> DataFrame:
     margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P).cache()
-    return learning.pollster_house_effect(margins, 10.0, P.campaign_start)
+    effects = learning.pollster_house_effect(margins, 10.0, P.campaign_start)
+    margins.unpersist()
+    return effects
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:

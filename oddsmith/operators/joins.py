@@ -9,18 +9,7 @@ from pyspark.sql import functions as F
 
 # Joins to dimension tables carry no hint: the planner broadcasts a side only while its
 # size (file statistics, or the measured shuffle size under AQE) is below
-# spark.sql.autoBroadcastJoinThreshold, and uses a shuffle join beyond it. This helper is
-# for sides without usable statistics, where a row-count bound is checked explicitly.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Adds a broadcast hint only when the table is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and stops early.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# spark.sql.autoBroadcastJoinThreshold, and uses a shuffle join beyond it.
 
 
 def enrich(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:

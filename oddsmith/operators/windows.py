@@ -43,17 +43,6 @@ def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], col
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 
-def latest_by_id(df: DataFrame, keys: Sequence[str], id_col: str, tiebreak: Sequence[Column] = ()) -> DataFrame:
-    """The row with the highest id per key."""
-    return latest_by(df, keys, [F.col(id_col), *tiebreak])
-
-
-def latest_by_date(df: DataFrame, keys: Sequence[str], date: Column | str, tiebreak: Sequence[Column] = ()) -> DataFrame:
-    """The row with the newest date per key; null dates lose; ties go to ``tiebreak``."""
-    d = F.col(date) if isinstance(date, str) else date
-    return latest_by(df, keys, [d, *tiebreak])
-
-
 def rows_of_latest(df: DataFrame, group_keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """All rows of each group whose ``order_cols`` equal the group's largest tuple.
 

@@ -39,14 +39,23 @@ def board_lines(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, dist
     )
 
 
+def latest_lines(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, distinct: bool = False) -> DataFrame:
+    """The lines of each contest's latest scrape, picked before any quote is unpivoted."""
+    return rows_of_latest(board_lines(boards, preset, distinct=distinct), ["contest"], ["scraped_at", "scrape_id"])
+
+
 def scrape_consensus(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
-    """Consensus per (scrape, contest, side) over all its lines, repeated lines included.
+    """Consensus per (scrape, contest, side) over all its lines, repeated lines included."""
+    return lines_consensus(board_lines(boards, preset), book_columns(boards))
+
+
+def lines_consensus(lines: DataFrame, books: list[str]) -> DataFrame:
+    """Consensus per (scrape, contest, side) over the given lines.
 
     Null cells stay in the long table so that a side quoted by no book still forms a
     group (with a null consensus); the unpivot feeds a partial aggregate in the same stage.
     """
-    books = book_columns(boards)
-    long = unpivot_quotes(board_lines(boards, preset), ["scrape_id", "scraped_at", "contest", "side"], books, drop_nulls=False)
+    long = unpivot_quotes(lines, ["scrape_id", "scraped_at", "contest", "side"], books, drop_nulls=False)
     c = cents(implied_probability("quote"))
     per = long.groupBy("scrape_id", "scraped_at", "contest", "side").agg(F.sum(c).alias("cents"), F.count(c).alias("n_quotes"))
     return per.withColumn("book_prob", consensus_from_cents("cents", "n_quotes")).drop("cents")
@@ -54,8 +63,7 @@ def scrape_consensus(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
 
 def bookmaker_consensus(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Mean implied probability per contest and side, from the contest's latest scrape."""
-    per = scrape_consensus(boards, preset)
-    latest = rows_of_latest(per, ["contest"], ["scraped_at", "scrape_id"])
+    latest = lines_consensus(latest_lines(boards, preset), book_columns(boards))
     return latest.select("contest", "side", "scrape_id", "scraped_at", "n_quotes", "book_prob")
 
 
@@ -71,8 +79,11 @@ def consensus_history(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET
 
 def odds_quotes(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Long table of every non-null cell of distinct lines, parsed, with a status."""
-    books = book_columns(boards)
-    lines = board_lines(boards, preset, distinct=True)
+    return lines_quotes(board_lines(boards, preset, distinct=True), book_columns(boards))
+
+
+def lines_quotes(lines: DataFrame, books: list[str]) -> DataFrame:
+    """Every non-null cell of the given lines, parsed, with a status."""
     keys = ["scrape_id", "idx", "state", "scraped_at", "landed_at", "answer", "contest", "side"]
     long = unpivot_quotes(lines, keys, books)
     n, d = fraction_terms("quote")
@@ -164,10 +175,8 @@ def fair_consensus(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -
     contest sum to one. Computed over distinct lines, beside the mean implied probability
     of the same books.
     """
-    fair = fair_probability(odds_quotes(boards, preset), preset)
-    latest = rows_of_latest(scrape_consensus(boards, preset), ["contest"], ["scraped_at", "scrape_id"]).select("contest", "scrape_id").distinct()
-    rows = fair.join(latest, on=["contest", "scrape_id"], how="left_semi")
-    return rows.groupBy("contest", "side").agg(
+    quotes = lines_quotes(latest_lines(boards, preset, distinct=True), book_columns(boards))
+    return fair_probability(quotes, preset).groupBy("contest", "side").agg(
         F.max("scrape_id").alias("scrape_id"),
         F.count(F.lit(1)).alias("n_books"),
         F.avg("implied_prob").alias("mean_implied_prob"),
@@ -189,9 +198,8 @@ def book_overround(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -
 def latest_scrape_quotes(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, distinct: bool = False) -> DataFrame:
     """Usable quotes of each contest's latest scrape (the scrape picked by the consensus)."""
     books = book_columns(boards)
-    lines = board_lines(boards, preset, distinct=distinct)
-    latest_lines = rows_of_latest(lines, ["contest"], ["scraped_at", "scrape_id"])
-    long = unpivot_quotes(latest_lines, ["scrape_id", "idx", "state", "contest", "side"], books)
+    lines = latest_lines(boards, preset, distinct=distinct)
+    long = unpivot_quotes(lines, ["scrape_id", "idx", "state", "contest", "side"], books)
     long = long.withColumns({"prob": implied_probability("quote"), "p": raw_probability("quote"), "trimmed": trim_spaces("quote")})
     return long.filter(F.col("prob").isNotNull())
 
@@ -210,10 +218,11 @@ def book_dispersion(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
 def best_price_by_side(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Book with the lowest implied probability (longest odds) per contest and side."""
     q = latest_scrape_quotes(boards, preset)
-    best = earliest_by(q, ["contest", "side"], [F.col("p"), F.col("book"), F.col("trimmed")], cols=["p", "book", "trimmed", "scrape_id"])
-    n = q.groupBy("contest", "side").agg(F.countDistinct("book").alias("n_books"))
-    out = best.join(n, on=["contest", "side"])
-    return out.select("contest", "side", "scrape_id", F.col("book").alias("best_book"), F.col("trimmed").alias("best_quote"), F.col("p").alias("best_prob"), "n_books")
+    best = F.min(F.struct("p", "book", "trimmed", "scrape_id")).alias("best")
+    out = q.groupBy("contest", "side").agg(best, F.countDistinct("book").alias("n_books"))
+    return out.select(
+        "contest", "side", "best.scrape_id", F.col("best.book").alias("best_book"), F.col("best.trimmed").alias("best_quote"), F.col("best.p").alias("best_prob"), "n_books"
+    )
 
 
 def book_house_bias(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:

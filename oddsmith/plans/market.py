@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,12 +54,12 @@ def contract_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_occurrences(rows: DataFrame) -> DataFrame:
+def distinct_occurrences(rows: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
     """One row per (document, contract): copies of a document count once.
 
     Copies share a snapshot_id and are identical, so a partial-aggregated pick keeps one.
     """
-    return latest_by(rows, ["snapshot_id", "market_id", "contract_id"], [], cols=list(HISTORY_COLUMNS))
+    return latest_by(rows, ["snapshot_id", "market_id", "contract_id"], [], cols=columns)
 
 
 def market_history(docs: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def market_prices(docs: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> D
 
 def contest_occurrences(docs: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Distinct occurrences of contest-market contracts, with contest, side and UTC day."""
-    occ = distinct_occurrences(keep_contest_markets(contract_rows(docs), preset))
+    occ = distinct_occurrences(keep_contest_markets(contract_rows(docs), preset), ["fetched_at", "market_name", "contract_name", "buy_yes", "sell_yes"])
     return with_contest_side(occ, preset).withColumn("day", F.to_date("fetched_at"))
 
 

@@ -10,6 +10,7 @@ from oddsmith.functions.dates import US_DATE_FORMAT, parse_date, poll_created_at
 from oddsmith.functions.numeric import round2
 from oddsmith.functions.text import recode
 from oddsmith.operators.filters import exclude_value, keep_values, require_keys
+from oddsmith.operators.setops import distinct_rows
 from oddsmith.operators.windows import keep_groups, latest_by
 
 # A district poll names its state and district: '<State> CD-<n>' with one digit.
@@ -197,11 +198,6 @@ def quarantined_polls(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNotNull()).drop("__start", "__end", "__created")
 
 
-def land_polls(polls: DataFrame, jurisdictions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    v = validated_polls(polls, jurisdictions)
-    return clean_polls(v, jurisdictions), quarantined_polls(v)
-
-
 def clean_poll_facts(polls: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """The clean poll table without its quarantine, for jobs that only read passing rows."""
     return clean_polls(validated_polls(polls, jurisdictions, all_columns=False), jurisdictions)
@@ -215,21 +211,22 @@ def poll_change_since_prior(polls: DataFrame, jurisdictions: DataFrame, preset:
     rows = qualifying_polls(polls, jurisdictions, preset)
     keys = ["contest", "candidate_name"]
     per_question = latest_by(rows, [*keys, "question_id"], [F.col("pct")], cols=["pct", "answer"])
-    latest = latest_by(per_question, keys, [F.col("question_id")], cols=["question_id", "pct", "answer"])
-    latest = latest.select(*keys, F.col("question_id").alias("latest_question_id"), F.col("pct").alias("latest_pct"), F.col("answer").alias("side"))
-    earlier = per_question.join(latest.select(*keys, "latest_question_id"), on=keys).filter(F.col("question_id") < F.col("latest_question_id"))
-    prior = latest_by(earlier, keys, [F.col("question_id")], cols=["question_id", "pct"]).select(
-        *keys, F.col("question_id").alias("prior_question_id"), F.col("pct").alias("prior_pct")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("question_id")))
+    newest = per_question.withColumn("place", place).filter(F.col("place") <= 2)
+    question = F.struct("question_id", "pct", "answer")
+    both = newest.groupBy(*keys).agg(
+        F.max(F.when(F.col("place") == 1, question)).alias("latest"),
+        # Questions without a candidate name can't be followed from one to the next.
+        F.max(F.when((F.col("place") == 2) & F.col("candidate_name").isNotNull(), question)).alias("prior"),
     )
-    out = latest.join(prior, on=keys, how="left")
-    return out.select(
+    return both.select(
         *keys,
-        "side",
-        "latest_question_id",
-        "latest_pct",
-        "prior_question_id",
-        "prior_pct",
-        round2(F.col("latest_pct") - F.col("prior_pct")).alias("change"),
+        F.col("latest.answer").alias("side"),
+        F.col("latest.question_id").alias("latest_question_id"),
+        F.col("latest.pct").alias("latest_pct"),
+        F.col("prior.question_id").alias("prior_question_id"),
+        F.col("prior.pct").alias("prior_pct"),
+        round2(F.col("latest.pct") - F.col("prior.pct")).alias("change"),
     )
 
 
@@ -269,7 +266,7 @@ def average_vs_published(clean: DataFrame, averages: DataFrame, jurisdictions: D
 
 def poll_counts_by_pollster(polls: DataFrame) -> DataFrame:
     """Poll volume per pollster and month of fieldwork end, with the month's row share."""
-    rows = polls.distinct().withColumn("month", F.trunc(poll_date("end_date"), "month"))
+    rows = distinct_rows(polls, ["pollster", "end_date", "question_id", "poll_id", "state"]).withColumn("month", F.trunc(poll_date("end_date"), "month"))
     per = rows.groupBy("pollster", "month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("question_id").alias("n_questions"),
@@ -306,7 +303,7 @@ def publication_lag(polls: DataFrame) -> DataFrame:
 
 
 def third_party_share(polls: DataFrame, jurisdictions: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
-    rows = with_contest(require_keys(polls.distinct(), ["state"]), jurisdictions)
+    rows = with_contest(distinct_rows(require_keys(polls, ["state"]), ["state", "question_id", "answer", "pct"]), jurisdictions)
     third = ~F.col("answer").isin(list(preset.main_sides))
     per_q = rows.groupBy("contest", "question_id").agg(
         F.max(third.cast("int")).alias("is_third"),

@@ -90,11 +90,15 @@ def read_zipped_csv(spark: SparkSession, path: str, member: str) -> DataFrame:
 
     Files are read as binary and opened on the executors; see ``unpack_archives``.
     """
+    return unpack_archives(read_archives(spark, path), member)
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Scans zip files as they are; the path and modification time identify an archive."""
     files = spark.read.format("binaryFile").load(path)
-    archives = files.select(
+    return files.select(
         F.xxhash64("path").alias("archive_id"),
         F.col("modificationTime").alias("published_at"),
         "path",
         "content",
     )
-    return unpack_archives(archives, member)

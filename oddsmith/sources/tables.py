@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.sources import schemas
+from oddsmith.sources import readers, schemas
 
 FEEDS = (
     "jurisdictions",
@@ -44,5 +44,28 @@ class Feeds:
         if name.startswith("_") or name not in FEEDS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = self._read(name)
         return self._cache[name]
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+
+class RawFeeds(Feeds):
+    """Feeds as downloaded, each in ``<folder>/<table>/``: JSON pages (``market_docs``), headed
+    CSV (``odds_boards``, ``polls``, ``poll_averages``) and zip files (``forecast_archives``).
+    Other tables are Parquet, as in ``Feeds``."""
+
+    def _read(self, name: str) -> DataFrame:
+        path = os.path.join(self.folder, name)
+        if name == "market_docs":
+            return readers.read_market_snapshots(self.spark, path)
+        if name == "odds_boards":
+            return readers.read_odds_board(self.spark, path)
+        if name == "polls":
+            return readers.read_feed_csv(self.spark, path, schemas.POLL_COLUMNS)
+        if name == "poll_averages":
+            return readers.read_feed_csv(self.spark, path, schemas.POLL_AVERAGE_COLUMNS)
+        if name == "forecast_archives":
+            return readers.read_archives(self.spark, path)
+        return super()._read(name)

@@ -35,3 +35,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_pick_is_a_partial_aggregate(spark, sf001):
     p = plan(jobs.market_prices(spark, sf001))
     assert "partial_max" in p and "Window" not in p
+
+
+def test_latest_scrape_is_picked_before_quotes_are_unpivoted(spark, sf001):
+    p = jobs.bookmaker_consensus(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert p.index("Generate" if "Generate" in p else "Expand") < p.index("LeftSemi")
+
+
+def test_notes_stay_out_of_poll_shuffles(spark, sf001):
+    p = jobs.poll_counts_by_pollster(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("notes" not in line for line in p.splitlines() if "Aggregate" in line)

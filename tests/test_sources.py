@@ -9,10 +9,12 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from oddsmith import jobs
 from oddsmith.config import DEFAULT_PRESET as P
 from oddsmith.plans import books, market
 from oddsmith.sources import readers, schemas
 from oddsmith.sources.archives import typed_lines, unpack_archives
+from oddsmith.sources.tables import RawFeeds
 
 MEMBER = P.model_b_member
 
@@ -117,3 +119,27 @@ def test_csv_feed_round_trip_gives_same_averages(spark, sf001):
     a = polls.polls_with_averages(feeds.polls, from_csv, feeds.jurisdictions, P).collect()
     b = polls.polls_with_averages(feeds.polls, feeds.poll_averages, feeds.jurisdictions, P).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_landing_jobs_take_raw_files(spark):
+    """Small feeds written as raw files land as the same rows as from Parquet tables."""
+    raw, tables = fresh_dir(), fresh_dir()
+    spark.createDataFrame([("OH", "Ohio", "state", None, 17)], "code string, name string, kind string, parent_code string, seats int").write.parquet(f"{raw}/jurisdictions.parquet")
+    files = {
+        "market_docs/page.json": '{"markets": [{"id": 7, "name": "m", "contracts": [{"id": 70, "name": "Harbor", "bestBuyYesCost": 0.41}]}]}',
+        "odds_boards/board.csv": ',answer,kestrel,ravenbook,state\n0,Harbors,8/11, 4/6 ,Ohio\n1,"\n\n",,,\n',
+        "polls/polls.csv": "pct,question_id,state,pollster,answer,candidate_id,end_date,notes\n48.5,1,Ohio CD-3,A,Quill,5,10/3/28,\"two\nlines\"\n101,2,Ohio,A,Quill,5,10/3/28,\n",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(raw, name)), exist_ok=True)
+        with open(os.path.join(raw, name), "w") as fh:
+            fh.write(content)
+    os.makedirs(os.path.join(raw, "forecast_archives"))
+    with zipfile.ZipFile(os.path.join(raw, "forecast_archives", "b.zip"), "w") as archive:
+        archive.writestr(MEMBER, ",".join(schemas.MODEL_B_COLUMNS) + "\nOH,2028-10-01,0.4,1,2,3,4,5,6\n")
+    feeds = RawFeeds(spark, raw)
+    for name in ("jurisdictions", "market_docs", "odds_boards", "polls", "forecast_archives"):
+        getattr(feeds, name).write.parquet(f"{tables}/{name}.parquet")
+    for job, rows in ((jobs.land_market_history, 1), (jobs.land_odds_quotes, 2), (jobs.land_polls, 1), (jobs.land_model_b_archives, 1)):
+        landed = job(spark, raw, raw=True).collect()
+        assert len(landed) == rows and landed == job(spark, tables).collect(), job.__name__
