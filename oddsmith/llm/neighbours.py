@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by largest inner product, over balanced posting lists.
 
 K-means on a bounded sample gives centroids; every vector goes to the list of its nearest
-centroid, and one near a boundary to those of several. Long lists are dealt in parts of equal
-size. Centroids are searched through an in-memory graph, and a query reads the lists whose
-centroids are not much farther than its nearest. Equal vectors are indexed once.
+centroid, found through an in-memory graph, and one near a boundary to those of several. The
+lists are laid end to end and cut into blocks of equal size. A query measures its distance to
+every centroid and reads the blocks of all lists that are not much farther than its nearest
+ones, however many these are. Equal vectors are indexed once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ LIST = 256
 """Vectors per centroid that the number of centroids aims at."""
 
 CENTROIDS = 4096
-PART = 512
+BLOCK = 4096
 COPIES = 4
 SEED = 7
 
@@ -44,7 +45,7 @@ class CentroidGraph:
         self._links = np.concatenate([near, far], axis=1)
         self._entries = np.unique(np.linspace(0, len(centroids) - 1, 32).astype(int))
 
-    def nearest(self, vectors: np.ndarray, width: int = 64, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, width: int, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
         """The ids of about ``width`` near centroids per vector and their distances, nearest
         first. Missing ones have an infinite distance."""
         rows = np.arange(len(vectors))[:, None]
@@ -83,8 +84,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, rati
     ``query_id``, ``rank`` (from 1), the key of the neighbour and ``score``, the inner product
     in double precision; ties go to the smaller key. Rows without id take no part, nor do
     vectors that are null, zero, of a rare length or hold null or non-finite components.
-    Repeated rows count once. ``ratio`` is how much farther than its nearest centroid a query
-    still reads lists: a larger one finds more and reads more.
+    Repeated rows count once. ``ratio`` is how much farther than the nearest lists that
+    can fill its answer a query still reads lists: a larger one finds more and reads more.
     """
     numbers = F.col(vector).cast("array<double>")
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists("v", lambda x: x != 0)
@@ -119,30 +120,48 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, rati
     for row in postings.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
 
-    def ask(batches):
-        for nodes, values in _arrays(batches):
-            lists, distances = graph.value.nearest(_level(values, 0.0))
-            before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-            near = (distances <= ratio * distances[:, :1]) | (before < COPIES * (k + 1))
-            row, place = np.nonzero(near & np.isfinite(distances))
-            yield _postings(lists[row, place], nodes[row], values[row])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    first, last = starts // BLOCK, (ends - 1) // BLOCK
+    homes = [graph.value.nearest(part, width=1)[0][:, 0] for part in np.array_split(_level(sample, largest), len(sample) // 1024 + 1)]
+    seen = context.broadcast((sample, np.concatenate(homes)))
 
-    questions = distinct.join(wanted.select("node").distinct(), "node").select("node", "v").mapInArrow(ask, "list long, node long, v binary")
-    parts = F.lit(np.maximum(1, -(-sizes // PART)).tolist())
-    postings = postings.withColumn("part", F.pmod(F.xxhash64("node"), F.get(parts, F.col("list").cast("int")))).withColumn("asks", F.lit(False))
-    questions = questions.withColumn("part", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("list").cast("int")) - 1))).withColumn("asks", F.lit(True))
+    def ask(batches):
+        centroids = graph.value.centroids
+        for nodes, values in _arrays(batches, 128):
+            asked = _level(values, 0.0)
+            distances = np.sqrt(np.maximum((asked**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1) - 2 * asked @ centroids.T, 0))
+            order = np.argsort(distances, axis=1, kind="stable")
+            before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            # The nearest centroid alone is no measure: it can be the query itself.
+            needed = np.where(before < COPIES * (k + 1), np.take_along_axis(distances, order, axis=1), 0).max(axis=1)
+            near = (distances <= ratio * needed[:, None]) & (sizes > 0)
+            blocks = pa.array([_blocks(first[lists], last[lists]) for lists in near], pa.list_(pa.int64()))
+            # The lists read hold k + 1 vectors of the sample that score this much, so no block
+            # need return lower ones. It travels as a last component.
+            known, home = seen.value
+            floor = np.full(len(nodes), -np.inf)
+            if len(known) > k:
+                floor = np.partition(np.where(near[:, home], values @ known.T, -np.inf), -k - 1, axis=1)[:, -k - 1]
+            floor = floor - 1e-9 * np.sqrt(largest * (values**2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([blocks, pa.array(nodes), _binary(np.column_stack([values, floor]))], ["blocks", "node", "v"])
+
+    questions = distinct.join(wanted.select("node").distinct(), "node").select("node", "v").mapInArrow(ask, "blocks array<long>, node long, v binary")
+    questions = questions.select(F.explode("blocks").alias("block"), F.lit(True).alias("asks"), "node", "v")
+    start, size = (F.get(F.lit(x.tolist()), F.col("list").cast("int")) for x in (starts, sizes))
+    block = F.floor((start + F.pmod(F.xxhash64("node"), size)) / BLOCK)
+    postings = postings.select(block.alias("block"), F.lit(False).alias("asks"), "node", "v")
 
     def search(batches):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, block in itertools.groupby(rows, key=lambda row: row[:2]):
-            held: tuple[list, list] = ([], [])
-            for _, _, asks, node, v in block:
-                held[asks].append((node, np.frombuffer(v)))
+        for _, block in itertools.groupby(rows, key=lambda row: row[0]):
+            held: tuple[dict, dict] = ({}, {})  # by node, as a block can hold several lists of a vector
+            for _, asks, node, v in block:
+                held[asks][node] = np.frombuffer(v)
             if all(held):
-                yield from _best(*held, k + 1)
+                yield from _best(*(list(x.items()) for x in held), k + 1)
 
-    columns = ["list", "part", "asks", "node", "v"]
-    met = postings.select(*columns).union(questions.select(*columns)).repartition("list", "part").sortWithinPartitions("list", "part")
+    met = postings.union(questions).repartition("block").sortWithinPartitions("block")
     found = met.mapInArrow(search, "query long, node long, score double").groupBy("query", "node").agg(F.max("score").alias("score"))
     closest = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))).where(F.col("place") <= k + 1)
     named = closest.join(distinct.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("id"))
@@ -160,25 +179,36 @@ def _level(vectors: np.ndarray, largest: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(missing)]).astype(np.float32)
 
 
-def _arrays(batches):
+def _arrays(batches, rows: int = 1024):
     for batch in batches:
-        for start in range(0, batch.num_rows, 1024):
-            part = batch.slice(start, 1024)
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
             yield part.column("node").to_numpy(), part.column("v").flatten().to_numpy().reshape(part.num_rows, -1)
 
 
+def _blocks(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The blocks from each list's first to its last, each once."""
+    inner = [np.arange(a + 1, b) for a, b in zip(first, last) if b > a + 1]
+    return np.unique(np.concatenate([first, last, *inner]))
+
+
+def _binary(values: np.ndarray) -> pa.Array:
+    return pa.array([v.tobytes() for v in values], pa.binary())
+
+
 def _postings(lists: np.ndarray, nodes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int64)), pa.array(nodes), pa.array([v.tobytes() for v in values], pa.binary())], ["list", "node", "v"])
+    return pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int64)), pa.array(nodes), _binary(values)], ["list", "node", "v"])
 
 
 def _best(postings: list, questions: list, k: int):
-    """The ``k`` best postings of a block for each question, more where the last are tied."""
+    """The ``k`` best postings of a block for each question, more where the last are tied, and
+    none below the question's last component."""
     nodes, values = np.array([n for n, _ in postings]), np.array([v for _, v in postings])
     for start in range(0, len(questions), 512):
         part = questions[start : start + 512]
-        asked = np.array([v for _, v in part])
+        asked, floor = np.split(np.array([v for _, v in part]), [-1], axis=1)
         scores = asked @ values.T
-        last = np.partition(scores, -k, axis=1)[:, -k] if len(nodes) > k else np.full(len(part), -np.inf)
-        row, column = np.nonzero(scores >= last[:, None] - 1e-12 * np.abs(last[:, None]) if len(nodes) > k else scores > -np.inf)
+        last = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k, None]) if len(nodes) > k else floor
+        row, column = np.nonzero(scores >= last - 1e-12 * np.abs(last))
         exact = (asked[row] * values[column]).sum(axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(np.array([n for n, _ in part])[row]), pa.array(nodes[column]), pa.array(exact)], ["query", "node", "score"])

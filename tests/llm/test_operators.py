@@ -102,6 +102,19 @@ def test_neighbours_equal_brute_force_on_small_tables(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_neighbours_are_found_across_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 10)
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    held = np.random.default_rng(2).normal(size=(5000, 64))
+    held /= np.linalg.norm(held, axis=1)[:, None]
+    table = spark.createDataFrame(list(enumerate(held.tolist())), "vec_id long, embedding array<double>")
+    got = collections.defaultdict(set)
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect():
+        got[r.query_id].add(r.vec_id)
+    recall = [len(got[q] & set(np.argsort(-(held @ held[q]))[1:21].tolist())) / 20 for q in range(0, 5000, 50)]
+    assert np.mean(recall) > 0.97 and min(recall) >= 0.8
+
+
 def test_packing_fills_sequences_without_gaps(spark, docs, bpe_file):
     library = Tokenizer.from_file(bpe_file)
     pieces = packing.pack_documents(docs, bpe_file, capacity=128).toPandas()
