@@ -47,8 +47,9 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     """Adds the column ``quality``, a struct of counts and ratios of the whole text.
 
     Counts: ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
-    ``#*$%&|<>``), ``n_dup_lines`` (lines holding a word that equal an earlier line) and
-    ``n_repeat_words`` (words within five-word windows found twice or more). A null text
+    ``#*$%&|<>``), ``n_dup_lines`` (lines holding a word that equal an earlier line),
+    ``n_repeat_words`` (words within five-word windows found twice or more) and
+    ``n_stop_words`` (words of ``STOP_WORDS``, also with punctuation around them). A null text
     measures like an empty one; ratios of texts without words are 0.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -79,7 +80,7 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_lines": F.size("_lines"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(stop_words))),
+        "n_stop_words": F.size(F.filter("_words", lambda w: F.regexp_replace(w, r"^\p{P}+|\p{P}+$", "").isin(stop_words))),
         "n_bare_marks": F.size(F.filter("_words", lambda w: w.isin(["|", "-", "*", "•", "·", "#", ">", "–", "—"]))),
         "upper_chars": F.length(F.regexp_replace(F.array_join("_words", ""), r"[^\p{Lu}]+", "")),
     }

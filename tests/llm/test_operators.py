@@ -85,6 +85,11 @@ def test_quality_counts(docs):
     assert set(quality.keep_good_texts(docs, (quality.Rule("n_words", 10, None),)).columns) == set(docs.columns)
 
 
+def test_stop_words_count_beside_punctuation(spark):
+    texts = spark.createDataFrame([("De, casa «los» blanca des. Des-moines don't (the) ... ,",), ("Rivers, mountains. Towns",)], "text string")
+    assert [r.n_stop_words for r in quality.measure_texts(texts).select("text", "quality.*").orderBy("text").collect()] == [4, 0]
+
+
 def test_neighbours_equal_brute_force_on_small_tables(spark):
     rng = np.random.default_rng(1)
     vectors = [v.tolist() for v in rng.normal(size=(300, 8))]
