@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm import byte_bpe, jaccard_join, line_dedup, neighbours, packing, quality, substring_dedup, token_counts, url_filters, warc_archive
+from oddsmith.llm import byte_bpe, html_wrappers, jaccard_join, line_dedup, neighbours, packing, quality, substring_dedup, token_counts, url_filters, warc_archive
 from oddsmith.llm.common import word_array
 from oddsmith.session import scratch_path
 from oddsmith.sources.tables import read_table
@@ -71,6 +71,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of all crawled pages."""
+    return html_wrappers.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with passages of three or more repeated lines left only where they
     stand first."""
