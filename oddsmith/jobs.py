@@ -285,15 +285,15 @@ def hedge_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 # --- Report -------------------------------------------------------------------------------
 
 
-def _sources(spark: SparkSession, folder: str) -> report.ReportSources:
-    return report.ReportSources.from_feeds(_feeds(spark, folder), P)
+def _sources(spark: SparkSession, folder: str, raw: bool = False) -> report.ReportSources:
+    return report.ReportSources.from_feeds(_feeds(spark, folder, raw), P)
 
 
-def comparison_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def comparison_report(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
     """Builds the report, writes it as a new version of the target (ordered files) and
     returns it in report order."""
     target = target or scratch_path(spark, "comparison_report")
-    out = report.comparison_report(_sources(spark, folder), P)
+    out = report.comparison_report(_sources(spark, folder, raw), P)
     written = write_new_version(out, target)
     return report.sort_report(spark.read.parquet(written), report.KEYS)
 

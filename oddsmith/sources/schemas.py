@@ -100,6 +100,20 @@ POLL_AVERAGE_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
     ("pct_trend_adjusted", T.DoubleType()),
 )
 
+_MEASURED = ("inc", "chal", "3rd")
+
+# Model A runs, one row per state, branch and run.
+FORECAST_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
+    ("cycle", T.IntegerType()),
+    *((name, T.StringType()) for name in ("branch", "model", "modeldate", "candidate_inc", "candidate_chal", "candidate_3rd", "state")),
+    ("tipping", T.DoubleType()),
+    ("vpi", T.DoubleType()),
+    *((f"{measure}_{who}{end}", T.DoubleType()) for measure, end in (("winstate", ""), ("voteshare", ""), ("voteshare", "_hi"), ("voteshare", "_lo")) for who in _MEASURED),
+    *((name, T.DoubleType()) for name in ("win_EC_if_win_state_inc", "win_EC_if_win_state_chal", "win_state_if_win_EC_inc", "win_state_if_win_EC_chal", "margin", "margin_hi", "margin_lo")),
+    ("timestamp", T.StringType()),
+    ("simulations", T.IntegerType()),
+)
+
 # Model B topline CSV inside each archive, in header order.
 MODEL_B_COLUMNS = (
     "state",

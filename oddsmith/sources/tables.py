@@ -53,7 +53,8 @@ class Feeds:
 
 class RawFeeds(Feeds):
     """Feeds as downloaded, each in ``<folder>/<table>/``: JSON pages (``market_docs``), headed
-    CSV (``odds_boards``, ``polls``, ``poll_averages``) and zip files (``forecast_archives``).
+    CSV (``odds_boards``, ``polls``, ``poll_averages``, ``forecast_toplines``) and zip files
+    (``forecast_archives``).
     Other tables are Parquet, as in ``Feeds``."""
 
     def _read(self, name: str) -> DataFrame:
@@ -66,6 +67,8 @@ class RawFeeds(Feeds):
             return readers.read_feed_csv(self.spark, path, schemas.POLL_COLUMNS)
         if name == "poll_averages":
             return readers.read_feed_csv(self.spark, path, schemas.POLL_AVERAGE_COLUMNS)
+        if name == "forecast_toplines":
+            return readers.read_feed_csv(self.spark, path, schemas.FORECAST_COLUMNS)
         if name == "forecast_archives":
             return readers.read_archives(self.spark, path)
         return super()._read(name)

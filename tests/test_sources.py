@@ -143,3 +143,27 @@ def test_landing_jobs_take_raw_files(spark):
     for job, rows in ((jobs.land_market_history, 1), (jobs.land_odds_quotes, 2), (jobs.land_polls, 1), (jobs.land_model_b_archives, 1)):
         landed = job(spark, raw, raw=True).collect()
         assert len(landed) == rows and landed == job(spark, tables).collect(), job.__name__
+
+
+def test_each_csv_file_has_its_own_header(spark):
+    """Two boards and two poll files whose columns stand in different orders."""
+    d = fresh_dir()
+    files = {
+        "boards/scrape_id=7/scraped_at=2028-06-01 09%3A02%3A14.324127/landed_at=2028-06-01 10%3A00%3A00/a.csv": ',answer,kestrel,brightstake,state\n4,Harbors,8/11,,Ohio\n5,"\n\n",,"",\n',
+        "boards/scrape_id=8/scraped_at=2028-06-02 09%3A02%3A14.5/landed_at=2028-06-02 10%3A00%3A00/b.csv": 'state,brightstake,,answer,ravenbook,kestrel\nTexas," 1,5 ",6,Summits,2/1,3/1\n',
+        "polls/1.csv": 'question_id,state,pct,pollster\n1,Ohio,48.125,"A ""B"""\n',
+        "polls/2.csv": "state,pollster,question_id,pct,extra\nTexas,C,2,51,x\n",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(d, name)), exist_ok=True)
+        with open(os.path.join(d, name), "w") as fh:
+            fh.write(content)
+    board = {r.idx: r for r in readers.read_odds_board(spark, f"{d}/boards").collect()}
+    assert [(r.scrape_id, r.answer, r.state, r.kestrel, r.brightstake, r.ravenbook) for _, r in sorted(board.items())] == [
+        (7, "Harbors", "Ohio", "8/11", None, None),
+        (7, "\n\n", None, None, "", None),
+        (8, "Summits", "Texas", "3/1", " 1,5 ", "2/1"),
+    ]
+    assert str(board[4].scraped_at) == "2028-06-01 09:02:14.324127" and str(board[6].landed_at) == "2028-06-02 10:00:00"
+    polls = readers.read_feed_csv(spark, f"{d}/polls", schemas.POLL_COLUMNS).orderBy("question_id").collect()
+    assert [(r.question_id, r.state, r.pct, r.pollster) for r in polls] == [(1, "Ohio", 48.125, 'A "B"'), (2, "Texas", 51.0, "C")]
