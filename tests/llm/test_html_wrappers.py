@@ -7,7 +7,10 @@ from oddsmith.llm.html_wrappers import PageReader, extract_main_text, infer_wrap
 
 def make_page(rng, number, marked):
     """A page of one of two templates, and the lines of its article."""
-    words = lambda n: " ".join(f"w{rng.randrange(2000)}" for _ in range(n))
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(2000)}" for _ in range(n))
+
     title, parts = words(5), [words(rng.randrange(5, 40)) for _ in range(rng.randrange(1, 6))]
     items = [words(3) for _ in range(rng.choice([0, 0, 3]))]
     body = f"<h1>{title}</h1>" + "".join(f"<p>{p[:9]}<b>{p[9:]}</b>" + rng.choice(["</p>", ""]) for p in parts)
