@@ -59,3 +59,11 @@ def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
         pairs += [F.lit(k), F.lit(v)]
     column = _col(c)
     return F.coalesce(F.try_element_at(F.create_map(*pairs), column), column)
+
+
+def spelling_key(c: Column | str) -> Column:
+    """A name's canonical spelling: two names agree when they differ only in case, in hyphens for
+    blanks, in outer white space or in zeros before a final number that stands apart."""
+    folded = F.lower(F.upper(_col(c)))
+    spaced = F.trim(F.regexp_replace(folded, f"(?:{UNICODE_WHITESPACE}|[-\u2010\u2011])+", " "))
+    return F.regexp_replace(spaced, "(?<= )0+(?=[0-9]+$)", "")

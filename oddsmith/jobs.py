@@ -8,13 +8,15 @@ the feeds as downloaded (JSON, CSV and zip files) instead of Parquet tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET
 from oddsmith.operators.setops import distinct_rows
-from oddsmith.plans import books, history, learning, market, models, polls, report, scoring
+from oddsmith.plans import books, crosswalk, effects, history, learning, market, models, outlook, polls, report, report_runs, rivalry, scoring
 from oddsmith.session import ensure_utc, scratch_path
 from oddsmith.sources.sinks import write_new_version
 from oddsmith.sources.tables import Feeds, RawFeeds
@@ -164,6 +166,19 @@ def heavy_hitter_pollsters(spark: SparkSession, folder: str, min_share: float =
     return out.filter(F.col("share") >= min_share).select("pollster", "approx_rows", "share")
 
 
+def poll_trend_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    questions = polls.head_to_head_questions(_clean_polls(f), f.jurisdictions, P)
+    return effects.poll_trend_estimate(questions.where(F.col("contest").isNotNull()), P)
+
+
+def poll_market_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    questions = polls.head_to_head_questions(_clean_polls(f), f.jurisdictions, P)
+    averages = polls.published_daily_averages(f.poll_averages, f.jurisdictions, P)
+    return polls.poll_market_reaction(questions, averages, market.contest_occurrences(f.market_docs, P), P)
+
+
 # --- Models -------------------------------------------------------------------------------
 
 
@@ -333,6 +348,35 @@ def expected_seats(spark: SparkSession, folder: str) -> DataFrame:
     return report.expected_seats(report.comparison_report(report.ReportSources.from_feeds(f, P), P, ordered=False), f.jurisdictions, P)
 
 
+def election_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.election_outlook(contest_map_layer(spark, folder))
+
+
+def contest_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    archived, _ = models.land_model_b_archives(f.forecast_archives, f.jurisdictions, P)
+    names = {
+        "market": market.market_prices(f.market_docs, P).select("contest"),
+        "odds": f.odds_boards.select("state"),
+        "polls": f.polls.select("state"),
+        "averages": f.poll_averages.select("state"),
+        "model_a": f.forecast_toplines.select("state"),
+        "model_b": archived.select("code"),
+        "results": f.results.select("contest"),
+    }
+    return crosswalk.contest_crosswalk(names, f.jurisdictions)
+
+
+def report_history_diff(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2028, 10, 31, tzinfo=dt.timezone.utc), target: str | None = None) -> DataFrame:
+    """What changed in the report between a run at ``cutoff`` and one over everything. Both runs
+    are kept below ``target``, where any two can be compared."""
+    ensure_utc(spark)
+    target = target or scratch_path(spark, "report_runs")
+    for run, until in enumerate((cutoff, None)):
+        report_runs.store_run(report_runs.FeedsAsOf(spark, folder, until), target, run, P)
+    return report_runs.compare_runs(spark, target, 0, 1)
+
+
 # --- Scoring ------------------------------------------------------------------------------
 
 
@@ -370,6 +414,20 @@ def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.calibration_table(_harbor_probabilities(f), scoring.harbor_outcomes(f.results, P))
 
 
+def source_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return rivalry.source_lead_lag(_harbor_probabilities(_feeds(spark, folder)))
+
+
+def source_skill_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    return rivalry.source_skill_comparison(_harbor_probabilities(f), scoring.harbor_outcomes(f.results, P))
+
+
+def model_b_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    return scoring.weekly_calibration(models.model_b_daily(f.forecast_archives, f.jurisdictions, P), scoring.harbor_outcomes(f.results, P), P)
+
+
 def settlement_payoff(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(spark, folder)
     return scoring.settlement_payoff(market.market_prices(f.market_docs, P), f.results, P)
@@ -398,10 +456,7 @@ def daily_comparison_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pollster_house_effect(spark: SparkSession, folder: str) -> DataFrame:
-    margins = polls.question_margins(_clean_polls(_feeds(spark, folder)), P).cache()
-    effects = learning.pollster_house_effect(margins, 10.0, P.campaign_start)
-    margins.unpersist()
-    return effects
+    return learning.pollster_house_effect(polls.question_margins(_clean_polls(_feeds(spark, folder)), P), 10.0, P.campaign_start)
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,89 +2,27 @@
 
 Each model is fitted from sufficient statistics that Spark aggregates over the whole
 data (sums, Gram matrices); only those fixed-size statistics reach the Spark driver, where a
-small dense system is solved. Parameter counts are the number of pollsters or sources,
-never the number of rows.
+small dense system is solved. Parameter counts are the number of sources, never the number
+of rows.
 """
 
 from __future__ import annotations
 
 import itertools
-import sys
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.operators.windows import latest_by
-
-# The per-partition Gram accumulation runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())])
-
-
-def _cell_outer_products(size: int):
-    """Per partition: sum over its cells of u u' with u[p] = n_cp / sqrt(n_c), as sparse rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((size, size))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for idx, n_cp, n_c in zip(pdf["idx"], pdf["n_cp"], pdf["n_c"]):
-                u = np.asarray(n_cp, dtype=float) / np.sqrt(float(n_c))
-                acc[np.ix_(idx, idx)] += np.outer(u, u)
-        i, j = np.nonzero(acc)
-        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "v": acc[i, j]})
-
-    return run
+from oddsmith.plans.effects import fit_effects
 
 
 def pollster_house_effect(margins: DataFrame, penalty: float = 10.0, origin: str = DEFAULT_PRESET.campaign_start) -> DataFrame:
-    """House effect h per pollster minimising sum (margin - a[cell] - h[pollster])^2 + penalty * sum h^2.
-
-    Cells are (contest, week). Profiling out the cell effects leaves the normal equations
-    (diag(n_p) - sum_c u_c u_c' + penalty I) h = r, with r[p] = sum_c (s_cp - n_cp S_c / n_c).
-    Per-(cell, pollster) counts and sums are aggregated in Spark; the cross terms of each
-    cell come from a per-partition accumulation over cells (a cell holds few pollsters,
-    and its rows are already reduced to one per pollster).
-    """
-    obs = margins.withColumn("week", F.floor(F.datediff(F.col("end_date"), F.lit(origin).cast("date")) / 7).cast("int"))
-    cell = ["contest", "week"]
-    cp = obs.groupBy(*cell, "pollster").agg(F.count(F.lit(1)).alias("n_cp"), F.sum("margin").alias("s_cp"))
-    c = obs.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_c"), F.sum("margin").alias("s_c"))
-    cp = cp.cache()
-    names = [r[0] for r in cp.select("pollster").distinct().orderBy("pollster").collect()]
-    if not names:
-        return margins.sparkSession.createDataFrame([], "pollster string, n_questions bigint, house_effect double")
-    index = margins.sparkSession.createDataFrame(list(enumerate(names)), "idx int, pollster string")
-    # One row per (cell, pollster): small, and read three times below, so keep it cached.
-    rows = cp.join(c, on=cell).join(index, on="pollster").cache()
-    diag = rows.groupBy("idx").agg(F.sum("n_cp").alias("n_p"), F.sum(F.col("s_cp") - F.col("n_cp") * F.col("s_c") / F.col("n_c")).alias("r"))
-    # One row per cell (at most one entry per pollster), so that no batch can split a cell.
-    entries = rows.groupBy(*cell).agg(F.collect_list(F.struct("idx", "n_cp")).alias("e"), F.first("n_c").alias("n_c"))
-    cross = entries.select(F.col("e.idx").alias("idx"), F.col("e.n_cp").alias("n_cp"), "n_c").mapInPandas(_cell_outer_products(len(names)), GRAM_SCHEMA)
-    cross = cross.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    p = len(names)
-    a = np.eye(p) * penalty
-    rhs = np.zeros(p)
-    counts = np.zeros(p, dtype=np.int64)
-    for r in diag.collect():
-        a[r["idx"], r["idx"]] += r["n_p"]
-        rhs[r["idx"]] = r["r"]
-        counts[r["idx"]] = r["n_p"]
-    for r in cross.collect():
-        a[r["i"], r["j"]] -= r["v"]
-    rows.unpersist()
-    cp.unpersist()
-    h = np.linalg.solve(a, rhs)
-    out = [(names[k], int(counts[k]), float(h[k])) for k in range(p)]
-    return margins.sparkSession.createDataFrame(out, "pollster string, n_questions bigint, house_effect double")
+    """House effect h per pollster minimising sum (margin - a[contest, week] - h[pollster])^2 +
+    penalty * sum h^2: the trend fit without ties between a contest's weeks."""
+    return fit_effects(margins, penalty, 0.0, origin)[1]
 
 
 def training_rows(report: DataFrame, outcomes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from oddsmith.config import DEFAULT_PRESET, ElectionPreset
 from oddsmith.functions.dates import US_DATE_FORMAT, parse_date, poll_created_at, poll_date
 from oddsmith.functions.numeric import round2
-from oddsmith.functions.text import recode
+from oddsmith.functions.text import recode, strip_whitespace
+from oddsmith.operators.asof import asof_join
 from oddsmith.operators.filters import exclude_value, keep_values, require_keys
 from oddsmith.operators.setops import distinct_rows
 from oddsmith.operators.windows import keep_groups, latest_by
@@ -337,6 +338,58 @@ def question_margins(clean: DataFrame, preset: ElectionPreset = DEFAULT_PRESET)
     return per_q.withColumn("margin", F.col("pct_h") - F.col("pct_s"))
 
 
+def head_to_head_questions(clean: DataFrame, jurisdictions: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """Questions of the clean poll table with exactly one row for each main candidate.
+
+    Contest, pollster and times are those of the Harbor candidate's row; white space around a
+    state's name is ignored.
+    """
+    h, s = preset.harbor_side, preset.summit_side
+    rows = with_contest(clean.drop("contest").withColumn("state", strip_whitespace("state")), jurisdictions)
+    is_h, is_s = F.col("answer") == h, F.col("answer") == s
+    questions = rows.where(is_h | is_s).groupBy("question_id").agg(
+        F.count(F.when(is_h, 1)).alias("n_h"),
+        F.count(F.when(is_s, 1)).alias("n_s"),
+        F.max(F.when(is_h, F.struct("contest", "pollster", "end_date", "created_at", "pct"))).alias("row"),
+        F.max(F.when(is_s, F.col("pct"))).alias("pct_s"),
+    )
+    margin = F.col("row.pct") - F.col("pct_s")
+    return questions.where("n_h = 1 AND n_s = 1").select("question_id", "row.contest", "row.pollster", "row.end_date", "row.created_at", margin.alias("margin"))
+
+
+def poll_market_reaction(questions: DataFrame, averages: DataFrame, prices: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """How the market moved in the day after each poll came out, beside the poll's surprise.
+
+    ``questions`` as from ``head_to_head_questions``, ``averages`` as from
+    ``published_daily_averages`` and ``prices`` as from ``market.contest_occurrences``. The surprise is the
+    poll's margin less that of the latest published averages from before its day.
+    """
+    h, s = preset.harbor_side, preset.summit_side
+    published = F.col("created_at")
+    rows = questions.where(F.col("contest").isNotNull() & published.isNotNull())
+    daily = averages.groupBy("contest", "day").agg(*(F.max(F.when(F.col("side") == side, F.col("published"))).alias(name) for side, name in ((h, "avg_h"), (s, "avg_s"))))
+    daily = daily.where("avg_h IS NOT NULL AND avg_s IS NOT NULL").select("contest", "day", (F.col("avg_h") - F.col("avg_s")).alias("expected_margin"))
+    rows = asof_join(rows, daily, ["contest"], F.date_sub(F.to_date("created_at"), 1), "day", ["expected_margin"])
+
+    mine = prices.where(F.col("side") == h)
+    contracts = mine.groupBy("contest").agg(F.max("contract_id").alias("contract_id"))
+    quoted = mine.where(F.col("buy_yes").isNotNull()).join(contracts, ["contest", "contract_id"])
+    for name, at, forward in (("price_before", published, False), ("price_after", published + F.expr("INTERVAL 24 HOURS"), True)):
+        rows = asof_join(rows, quoted.withColumn(name, F.col("buy_yes")), ["contest"], at, "fetched_at", [name], order=["snapshot_id"], forward=forward)
+    return rows.select(
+        "question_id",
+        "contest",
+        "pollster",
+        published.alias("published_at"),
+        F.col("margin").alias("poll_margin"),
+        "expected_margin",
+        (F.col("margin") - F.col("expected_margin")).alias("surprise"),
+        "price_before",
+        "price_after",
+        round2(F.col("price_after") - F.col("price_before")).alias("move"),
+    )
+
+
 # --- What the queries return, as DuckDB statements over the same tables -------------------
 
 POLL_CONTEST_SQL = r"""

@@ -78,6 +78,16 @@ def calibration_table(probs: DataFrame, outcomes: DataFrame, bins: int = 10) ->
     return agg.withColumns({"bin_low": F.col("bin") / bins, "bin_high": (F.col("bin") + 1) / bins})
 
 
+def weekly_calibration(forecasts: DataFrame, outcomes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, bins: int = 10) -> DataFrame:
+    """Calibration bins of dated forecasts per week of the campaign."""
+    start = F.lit(preset.campaign_start).cast("date")
+    joined = forecasts.join(outcomes, on="contest").filter(F.col("p").isNotNull() & F.col("y").isNotNull() & F.col("date").isNotNull())
+    week = F.floor(F.datediff("date", start) / 7).cast("int").alias("week")
+    b = F.least(F.greatest(F.floor(F.col("p") * bins), F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin")
+    agg = joined.groupBy(week, b).agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_prob"), F.avg(F.col("y").cast("double")).alias("win_rate"))
+    return agg.select("week", "bin", F.date_add(start, F.col("week") * 7).alias("week_start"), "n", "mean_prob", "win_rate")
+
+
 def settlement_payoff(market_rows: DataFrame, results: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     rows = market_rows.filter(F.col("side").isin(list(preset.main_sides)) & (F.col("market_yes") > 0))
     rl = results_latest(results).select(F.col("contest").alias("__c"), F.col("candidate").alias("__cand"), "won")
