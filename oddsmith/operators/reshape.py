@@ -50,8 +50,9 @@ def unpivot_quotes(df: DataFrame, keys: Sequence[str], books: Iterable[str], dro
     """Wide board (one column per book) to a long table ``keys + (book, quote)``.
 
     Null cells are dropped right after the generator, so the long table only carries
-    quotes; pass ``drop_nulls=False`` to keep them.
+    quotes; pass ``drop_nulls=False`` to keep them. Cells are exploded from an array: after
+    ``unpivot`` Spark 4.1 can't compile projections that use a quote several times.
     """
-    names = list(books)
-    long = df.unpivot(list(keys), names, "book", "quote")
+    cells = F.array(*(F.struct(F.lit(name).alias("book"), F.col(f"`{name}`").alias("quote")) for name in books))
+    long = df.select(*keys, F.inline(cells))
     return long.filter(F.col("quote").isNotNull()) if drop_nulls else long

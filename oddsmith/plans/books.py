@@ -88,7 +88,7 @@ def lines_quotes(lines: DataFrame, books: list[str]) -> DataFrame:
     long = unpivot_quotes(lines, keys, books)
     n, d = fraction_terms("quote")
     prob = implied_probability("quote")
-    status = F.when(prob.isNull(), F.lit("bad")).when(~F.contains(trim_spaces("quote"), F.lit("/")), F.lit("whole")).otherwise(F.lit("fraction"))
+    status = F.when(prob.isNull(), F.lit("bad")).when(F.instr("quote", "/") == 0, F.lit("whole")).otherwise(F.lit("fraction"))
     return long.select(
         "scrape_id",
         "idx",

@@ -134,6 +134,66 @@ def read_latest_version(spark: SparkSession, path: str, schema=None) -> DataFram
     return read_version(spark, path, versions[-1], schema)
 
 
+def read_all_versions(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The rows of all complete versions together, for tables whose versions add rows."""
+    folders = [complete_version_path(spark, path, v) for v in list_versions(spark, path) if below is None or v < below]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def append_once(rows: DataFrame, path: str, keys: Sequence[str], version: int) -> None:
+    """Appends the rows whose keys no earlier version holds, as version ``version``.
+
+    A version that is complete stays as it is, so a replayed batch adds nothing.
+    """
+    known = read_all_versions(rows.sparkSession, path, below=version)
+    write_version(rows if known is None else rows.join(known.select(*keys), on=list(keys), how="left_anti"), path, version)
+
+
+def _manifest(spark: SparkSession, target: str, version: int | None = None) -> DataFrame | None:
+    """Of a table kept by day: the version that holds each day's rows, as of a version."""
+    path = os.path.join(target, "manifest")
+    versions = [v for v in list_versions(spark, path) if version is None or v <= version]
+    return read_version(spark, path, versions[-1]) if versions else None
+
+
+def read_days(spark: SparkSession, target: str, version: int | None = None) -> DataFrame | None:
+    """A table kept by day, as of a version (default: the newest)."""
+    manifest = _manifest(spark, target, version)
+    held = [row[0] for row in manifest.select("stored_version").distinct().collect()] if manifest is not None else []
+    if not held:
+        return None
+    rows = spark.read.parquet(*(complete_version_path(spark, os.path.join(target, "days"), v) for v in sorted(held)))
+    return rows.join(manifest, ["stored_day", "stored_version"], "left_semi").drop("stored_day", "stored_version")
+
+
+def upsert_days(batch: DataFrame, target: str, keys: Sequence[str], time: str, version: int) -> None:
+    """Merges ``batch`` into a keyed table that is kept by day, as version ``version``.
+
+    ``time`` is one of the keys. Only the days that the batch touches are written again; a small
+    manifest says which version holds each day, and all others keep their files. A version that
+    is complete stays as it is, so a replayed batch changes nothing.
+    """
+    spark, manifest = batch.sparkSession, os.path.join(target, "manifest")
+    if complete_version_path(spark, manifest, version):
+        return
+    day = F.coalesce(F.to_date(time).cast("string"), F.lit("none")).alias("stored_day")
+    batch = batch.persist()
+    touched = batch.select(day, F.lit(version).alias("stored_version")).distinct()
+    known, merged = _manifest(spark, target, version - 1), batch
+    old = read_days(spark, target, version - 1)
+    if old is not None and batch.isEmpty():
+        touched = known
+    elif old is not None:
+        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(batch[k]) for k in keys])
+        kept = old.select("*", day).join(touched, "stored_day", "left_semi").select(*batch.columns)
+        merged = kept.join(batch, same, "left_anti").unionByName(batch)
+        touched = touched.unionByName(known.join(touched, "stored_day", "left_anti"))
+    if touched is not known:
+        write_version(merged.select("*", day, F.lit(version).alias("stored_version")), os.path.join(target, "days"), version)
+    write_version(touched.coalesce(1), manifest, version)
+    batch.unpersist()
+
+
 def upsert_version(batch: DataFrame, target: str, keys: Sequence[str], version: int) -> None:
     """Merges ``batch`` into a keyed versioned table as version ``version``.
 

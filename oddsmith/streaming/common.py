@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.sources.sinks import read_latest_version, upsert_version
+from oddsmith.sources.sinks import read_days, read_latest_version, upsert_days, upsert_version
 from oddsmith.sources import schemas
 
 
@@ -23,8 +23,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     return reader.parquet(pattern)
 
 
-def upsert_sink(target: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """``foreachBatch`` function merging each micro-batch into a keyed versioned table.
+def upsert_sink(target: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None, time: str | None = None):
+    """``foreachBatch`` function merging each micro-batch into a keyed versioned table, which is
+    kept by day if ``time`` names a key to take the day from.
 
     The micro-batch id is the version, so a batch replayed after a restart rewrites the
     same version from the same base.
@@ -32,7 +33,10 @@ def upsert_sink(target: str, keys: Sequence[str], prepare: Callable[[DataFrame],
 
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        upsert_version(rows, target, keys, int(batch_id))
+        if time:
+            upsert_days(rows, target, keys, time, int(batch_id))
+        else:
+            upsert_version(rows, target, keys, int(batch_id))
 
     return run
 
@@ -44,8 +48,8 @@ def run_available_now(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_result(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    df = read_latest_version(spark, target, schema)
+def read_result(spark: SparkSession, target: str, schema=None, by_day: bool = False) -> DataFrame:
+    df = read_days(spark, target) if by_day else read_latest_version(spark, target, schema)
     if df is None:
         raise RuntimeError(f"stream wrote no output to {target}")
     return df

@@ -21,8 +21,9 @@ from oddsmith.operators.aggregates import consensus_from_cents
 from oddsmith.operators.reshape import unpivot_quotes
 from oddsmith.plans import books, market
 from oddsmith.session import ensure_utc, scratch_path
-from oddsmith.sources.sinks import list_versions, path_exists, upsert_version, read_version, write_version
-from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now, upsert_sink
+from oddsmith.sources.sinks import append_once, list_versions, path_exists, read_all_versions, read_days, read_version, upsert_days, write_version
+from oddsmith.sources.tables import Feeds
+from oddsmith.streaming.common import paths, read_result, read_table_stream, run_available_now
 
 LATENESS = "2 hours"
 OPEN_FOR = "3 hours"
@@ -81,7 +82,7 @@ def _consensus_rows(batch: DataFrame) -> DataFrame:
 def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """Hourly consensus kept current per window, plus an append-only table of final windows.
 
-    ``output`` holds every window, updated in place as lines arrive. A window is final once
+    ``output`` holds every window by day, and only days with new lines are written again. A window is final once
     the newest landing seen is at least its end plus the allowance: no later-landing line
     can count for it. Final windows are appended to ``final`` exactly once; a replayed
     batch finds them there already.
@@ -95,7 +96,7 @@ def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, pre
     state = hourly_consensus(quotes)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(_consensus_rows(batch), output, keys, int(batch_id))
+        upsert_days(_consensus_rows(batch), output, keys, "window_start", int(batch_id))
         seen_now = batch.agg(F.max("max_landed")).first()[0]
         prior = [v for v in list_versions(spark, progress) if v < batch_id]
         seen_before = read_version(spark, progress, prior[-1]).first()[0] if prior else None
@@ -103,7 +104,9 @@ def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, pre
         write_version(spark.createDataFrame([(seen,)], "seen timestamp"), progress, int(batch_id))
         if seen is None:
             return
-        current = read_version(spark, output, int(batch_id))
+        current = read_days(spark, output, int(batch_id))
+        if current is None:
+            return
         done = current.filter(F.col("window_end") + F.expr(f"INTERVAL {LATENESS}") <= F.lit(seen))
         if path_exists(spark, final):
             emitted = spark.read.parquet(final).select(*keys)
@@ -112,7 +115,7 @@ def run_consensus_hourly_stream(spark: SparkSession, folder: str, root: str, pre
 
     writer = state.writeStream.outputMode("update").foreachBatch(run)
     run_available_now(writer, checkpoint)
-    return read_result(spark, output)
+    return read_result(spark, output, by_day=True)
 
 
 def final_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -127,18 +130,15 @@ def consensus_hourly_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- Divergence alerts ----------------------------------------------------------------------
 
 
-def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, preset: ElectionPreset = DEFAULT_PRESET, threshold: float = 0.10) -> DataFrame:
-    """Alerts per hour, contest and side where book consensus and market Yes differ by ``threshold``.
+def hourly_gaps(docs: DataFrame, boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """Book consensus less market Yes price per hour, contest and side, of tables or streams.
 
-    Both feeds become one event stream (event time = fetched_at or scraped_at), each
-    input under its own watermark; repeated board lines are dropped before the unpivot
-    (repeated documents cannot change a maximum). A single event-time-windowed
-    aggregation carries the market's newest price and the books' cents, so finished
-    hours leave the state.
+    Both feeds become one series of events (fetched_at or scraped_at), each under its own
+    watermark; repeated board lines are dropped before the unpivot (repeated documents cannot
+    change a maximum). One aggregation by hour carries the market's newest price and the books'
+    cents, so finished hours leave a stream's state.
     """
-    ensure_utc(spark)
-    output, checkpoint = paths(root)
-    docs = read_table_stream(spark, folder, "market_docs").withWatermark("fetched_at", OPEN_FOR)
+    docs = docs.withWatermark("fetched_at", OPEN_FOR)
     rows = market.with_contest_side(market.keep_contest_markets(market.contract_rows(docs), preset), preset)
     rows = counted(rows, "fetched_at")
     m = rows.select(
@@ -148,31 +148,53 @@ def run_divergence_alerts_stream(spark: SparkSession, folder: str, root: str, pr
         F.struct("fetched_at", "snapshot_id", "contract_id", F.coalesce("buy_yes", F.lit(0.0)).alias("yes")).alias("mk"),
         F.lit(None).cast("long").alias("cents"),
     )
-    q = book_quotes_stream(read_table_stream(spark, folder, "odds_boards"), preset)
-    b = q.select(
+    b = book_quotes_stream(boards, preset).select(
         F.col("scraped_at").alias("event_time"),
         "contest",
         "side",
         F.lit(None).cast(m.schema["mk"].dataType).alias("mk"),
         "cents",
     )
-    state = m.unionByName(b).groupBy(F.window("event_time", WINDOW).alias("w"), "contest", "side").agg(
+    hours = m.unionByName(b).groupBy(F.window("event_time", WINDOW).alias("w"), "contest", "side").agg(
         F.max("mk").alias("mk"), F.sum("cents").alias("cents"), F.count("cents").alias("n_quotes")
     )
+    both = hours.withColumn("book_prob", consensus_from_cents("cents", "n_quotes"))
+    both = both.select(F.col("w.start").alias("window_start"), "contest", "side", F.col("mk.yes").alias("market_yes"), "book_prob")
+    return both.withColumn("gap", round2(F.col("book_prob") - F.col("market_yes")))
 
-    def gaps(batch: DataFrame) -> DataFrame:
-        s = batch.withColumn("book_prob", consensus_from_cents("cents", "n_quotes"))
-        s = s.withColumns({"window_start": F.col("w.start"), "market_yes": F.col("mk.yes"), "gap": round2(F.col("book_prob") - F.col("mk.yes"))})
-        return s.select("window_start", "contest", "side", "market_yes", "book_prob", "gap")
 
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["window_start", "contest", "side"], gaps))
-    run_available_now(writer, checkpoint)
-    # Every gap is kept, so that a later quote can close one again.
-    return read_result(spark, output).filter(F.abs("gap") >= threshold - 1e-9)
+def run_divergence_alerts_stream(
+    spark: SparkSession, folder: str, root: str, preset: ElectionPreset = DEFAULT_PRESET, threshold: float = 0.10, ended: bool = False
+) -> DataFrame:
+    """Appends an alert for each hour, contest and side where book consensus and market Yes
+    differ by ``threshold``, and returns the log of all alerts.
+
+    An alert is written once, when its hour is final: no row that still counts can land later.
+    With ``ended`` both feeds are over, and the hours that were still open are judged as well.
+    """
+    ensure_utc(spark)
+    log, checkpoint = paths(root)
+    keys = ["window_start", "contest", "side"]
+
+    def alerts(gaps: DataFrame) -> DataFrame:
+        return gaps.filter(F.abs("gap") >= threshold - 1e-9)
+
+    docs, boards = (read_table_stream(spark, folder, name) for name in ("market_docs", "odds_boards"))
+    writer = alerts(hourly_gaps(docs, boards, preset)).writeStream.outputMode("append")
+    run_available_now(writer.foreachBatch(lambda batch, batch_id: append_once(batch, log, keys, int(batch_id))), checkpoint)
+    if ended:
+        feeds = Feeds(spark, folder)
+        newest = [df.agg(F.max(event)).first()[0] for df, event in ((feeds.market_docs, "fetched_at"), (feeds.odds_boards, "scraped_at"))]
+        if None not in newest:
+            # The stream has decided every hour that ended before its watermark.
+            open_since = F.date_trunc("hour", F.lit(min(newest)) - F.expr(f"INTERVAL {OPEN_FOR}"))
+            late = hourly_gaps(feeds.market_docs.filter(F.col("fetched_at") >= open_since), feeds.odds_boards.filter(F.col("scraped_at") >= open_since), preset)
+            append_once(alerts(late), log, keys, (list_versions(spark, log) or [-1])[-1] + 1)
+    return read_all_versions(spark, log)
 
 
 def divergence_alerts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_divergence_alerts_stream(spark, folder, scratch_path(spark, "divergence_alerts_stream"))
+    return run_divergence_alerts_stream(spark, folder, scratch_path(spark, "divergence_alerts_stream"), ended=True)
 
 
 # --- What the queries return, as DuckDB statements over the same tables -------------------

@@ -29,9 +29,9 @@ def run_poll_intake_stream(spark: SparkSession, folder: str, root: str) -> DataF
         F.count(F.lit(1)).alias("n_rows"),
         F.size(F.collect_set("pollster")).cast("bigint").alias("n_pollsters"),
     )
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["contest", "created_date"]))
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert_sink(output, ["contest", "created_date"], time="created_date"))
     run_available_now(writer, checkpoint)
-    return read_result(spark, output)
+    return read_result(spark, output, by_day=True)
 
 
 def poll_intake_stream_job(spark: SparkSession, folder: str) -> DataFrame:

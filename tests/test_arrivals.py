@@ -14,6 +14,7 @@ from oddsmith.plans import books, learning
 from oddsmith.sources import archives
 from oddsmith.sources.tables import read_table
 from oddsmith.streaming import market as market_stream
+from oddsmith.streaming import odds as odds_stream
 from oddsmith.streaming import refresh
 
 
@@ -84,3 +85,17 @@ def test_refresh_with_feeds_of_different_speed(spark, sf001, tmp_path):
     root = str(tmp_path / "root")
     refresh.refresh_report(spark, str(part), root)
     assert rows(refresh.refresh_report(spark, sf001, root)) == rows(jobs.comparison_report(spark, sf001))
+
+
+def test_alerts_are_appended_once_when_their_hour_is_final(spark, sf001, tmp_path):
+    """Feeds that land in three parts, with a restart in between and one at the end."""
+    landing, root = tmp_path / "landing", str(tmp_path / "stream")
+    log, cuts = [], ["2028-07-20", "2028-09-15", "2029-01-01"]
+    for part, (after, until) in enumerate(zip(["2028-01-01", *cuts], cuts)):
+        for name in ("market_docs", "odds_boards"):
+            read_table(spark, sf001, name).where(f"landed_at > '{after}' AND landed_at <= '{until}'").coalesce(1).write.parquet(str(landing / f"{name}-{part}.parquet"))
+        log.append(rows(odds_stream.run_divergence_alerts_stream(spark, str(landing), root, threshold=0.01)))
+    assert 0 < len(log[0]) < len(log[1]) < len(log[2]) and set(log[0]) < set(log[1]) < set(log[2])
+    assert rows(odds_stream.run_divergence_alerts_stream(spark, str(landing), root, threshold=0.01)) == log[2]
+    whole = odds_stream.run_divergence_alerts_stream(spark, sf001, str(tmp_path / "whole"), threshold=0.01, ended=True)
+    assert set(log[2]) <= set(rows(whole)) and whole.count() == whole.select("window_start", "contest", "side").distinct().count()

@@ -167,3 +167,25 @@ def test_each_csv_file_has_its_own_header(spark):
     assert str(board[4].scraped_at) == "2028-06-01 09:02:14.324127" and str(board[6].landed_at) == "2028-06-02 10:00:00"
     polls = readers.read_feed_csv(spark, f"{d}/polls", schemas.POLL_COLUMNS).orderBy("question_id").collect()
     assert [(r.question_id, r.state, r.pct, r.pollster) for r in polls] == [(1, "Ohio", 48.125, 'A "B"'), (2, "Texas", 51.0, "C")]
+
+
+def test_tables_kept_by_day_rewrite_only_touched_days(spark):
+    from oddsmith.sources.sinks import read_days, upsert_days
+
+    target = os.path.join(fresh_dir(), "counts")
+    schema = "contest string, day date, n int"
+    batches = [
+        [("Ohio", "2028-06-01", 1), (None, "2028-06-01", 2), ("Ohio", "2028-06-02", 3), ("Ohio", None, 4)],
+        [],
+        [(None, "2028-06-01", 20), ("Texas", "2028-06-03", 5)],
+    ]
+    for version, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "contest string, day string, n int").withColumn("day", F.col("day").cast("date"))
+        for _ in range(2):  # a replayed batch changes nothing
+            upsert_days(batch, target, ["contest", "day"], "day", version)
+    written = [{str(r.day) for r in spark.read.parquet(os.path.join(target, "days", f"version={v:08d}")).collect()} for v in (0, 2)]
+    assert written == [{"2028-06-01", "2028-06-02", "None"}, {"2028-06-01", "2028-06-03"}]
+    found = {(r.contest, str(r.day), r.n) for r in read_days(spark, target).collect()}
+    assert found == {("Ohio", "2028-06-01", 1), (None, "2028-06-01", 20), ("Ohio", "2028-06-02", 3), ("Ohio", "None", 4), ("Texas", "2028-06-03", 5)}
+    assert {r.n for r in read_days(spark, target, 1).collect()} == {1, 2, 3, 4}
+    assert read_days(spark, target).schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
