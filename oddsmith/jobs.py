@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_PRESET
 from oddsmith.operators.setops import distinct_rows
-from oddsmith.plans import books, crosswalk, effects, history, learning, market, models, outlook, polls, report, report_runs, rivalry, scoring
+from oddsmith.plans import books, crosswalk, decisive, effects, history, learning, market, models, outlook, polls, report, report_runs, rivalry, scoring
 from oddsmith.session import ensure_utc, scratch_path
 from oddsmith.sources.sinks import write_new_version
 from oddsmith.sources.tables import Feeds, RawFeeds
@@ -448,6 +448,38 @@ def pollster_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.pollster_accuracy(polls.question_margins(_clean_polls(f), P), f.results, P)
 
 
+def poll_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    return polls.poll_win_probability(polls.rolling_poll_average(_clean_polls(f), P), scoring.harbor_outcomes(f.results, P), P)
+
+
+def quote_change_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the price history as a new version of the target and returns it."""
+    history = books.quote_change_log(_feeds(spark, folder).odds_boards, P)
+    return spark.read.parquet(write_new_version(history, target or scratch_path(spark, "quote_changes")))
+
+
+def bet_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    prices = decisive.bet_prices(market.market_prices(f.market_docs, P), books.best_price_by_side(f.odds_boards, P), models.two_sided_forecast(f.forecast_toplines, P), P)
+    return decisive.bet_allocation(prices)
+
+
+def tipping_point_history(spark: SparkSession, folder: str) -> DataFrame:
+    f = _feeds(spark, folder)
+    leads = decisive.daily_leads(models.model_a_history(f.forecast_toplines, P), P)
+    return decisive.tipping_point_history(leads, report.contest_seats(f.jurisdictions), P)
+
+
+def shared_swing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the contests' loadings and the swing per date as new versions; returns the first."""
+    history = models.model_a_history(_feeds(spark, folder).forecast_toplines, P)
+    target = target or scratch_path(spark, "shared_swing")
+    contests, swing = decisive.shared_swing(decisive.daily_leads(history, P), history.select("model_date"))
+    write_new_version(swing, f"{target}/swing")
+    return spark.read.parquet(write_new_version(contests, f"{target}/contests"))
+
+
 # --- History and learned views ------------------------------------------------------------
 
 

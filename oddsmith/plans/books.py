@@ -114,6 +114,37 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     return ok.withColumn("p", F.try_divide(d, d + F.col("numerator").cast("double")))
 
 
+def quote_change_log(boards: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
+    """One row per spell in which a book kept its price for a contest side.
+
+    Only scrapes that hold the contest side count as steps; one without a usable quote of the
+    book ends its spell.
+    """
+    line = ["contest", "side"]
+    steps = board_lines(boards, preset).groupBy(*line, "scrape_id").agg(F.max("scraped_at").alias("at"))
+    in_order = Window.partitionBy(*line).orderBy("at", "scrape_id")
+    steps = steps.withColumns({"step": F.row_number().over(in_order), "next_at": F.lead("at").over(in_order)})
+    prices = usable_quotes(odds_quotes(boards, preset)).groupBy(*line, "scrape_id", "book").agg(F.min("p").alias("p"))
+    same = [prices[c].eqNullSafe(steps[c]) for c in [*line, "scrape_id"]]
+    rows = prices.join(steps, same).select(*(prices[c] for c in [*line, "scrape_id", "book", "p"]), "at", "step", "next_at")
+    # Within equal prices, steps in a row differ from their rank by one constant.
+    spell = F.col("step") - F.row_number().over(Window.partitionBy(*line, "book", "p").orderBy("step"))
+    spells = rows.withColumn("spell", spell).groupBy(*line, "book", "p", "spell").agg(
+        F.min(F.struct("step", "scrape_id", "at")).alias("first"), F.max(F.struct("step", "next_at")).alias("last"), F.count(F.lit(1)).alias("n_scrapes")
+    )
+    before = F.lag("p").over(Window.partitionBy(*line, "book").orderBy("first.step"))
+    return spells.select(
+        *line,
+        "book",
+        F.col("first.scrape_id").alias("first_scrape_id"),
+        F.col("first.at").alias("valid_from"),
+        F.col("last.next_at").alias("valid_to"),
+        "n_scrapes",
+        F.col("p").alias("prob"),
+        (F.col("p") - before).alias("change"),
+    )
+
+
 def two_sided_groups(quotes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET) -> DataFrame:
     """(scrape, contest, book) groups quoting exactly the two main sides, one price each."""
     h, s = preset.harbor_side, preset.summit_side

@@ -265,6 +265,41 @@ def average_vs_published(clean: DataFrame, averages: DataFrame, jurisdictions: D
     )
 
 
+def poll_win_probability(rolling: DataFrame, outcomes: DataFrame, preset: ElectionPreset = DEFAULT_PRESET, penalty: float = 0.001) -> DataFrame:
+    """Harbor's chance per contest and day from trailing poll shares and the days left.
+
+    A logistic curve through even shares; its two numbers are learned from contests with a
+    certified winner (``outcomes``: contest, y). Newton's method needs five sums a step.
+    """
+    h, s = preset.harbor_side, preset.summit_side
+    shares = (F.max(F.when(F.col("side") == side, F.col("avg_pct"))).alias(name) for side, name in ((h, "marlow_pct"), (s, "quill_pct")))
+    rows = rolling.groupBy("contest", "day").agg(*shares).where("marlow_pct IS NOT NULL AND quill_pct IS NOT NULL")
+    rows = rows.withColumn("days_left", F.datediff(F.lit(preset.election_day).cast("date"), "day"))
+    m = (F.col("marlow_pct") - F.col("quill_pct")) / 10
+    rows = rows.withColumns({"m": m, "mt": m * F.col("days_left") / 160}).persist()
+    known = rows.join(outcomes.groupBy("contest").agg(F.max((F.coalesce("y", F.lit(0)) == 1).cast("int")).alias("y")), "contest").select("m", "mt", "y").persist()
+    b = c = 0.0
+    for _ in range(50):
+        p = 1 / (1 + F.exp(-(b * F.col("m") + c * F.col("mt"))))
+        w, miss = p * (1 - p), p - F.col("y")
+        sums = [miss * F.col("m"), miss * F.col("mt"), w * F.col("m") * F.col("m"), w * F.col("m") * F.col("mt"), w * F.col("mt") * F.col("mt")]
+        means = known.agg(*(F.avg(x) for x in sums)).first()
+        if means[0] is None:
+            break
+        g1, g2 = means[0] + 2 * penalty * b, means[1] + 2 * penalty * c
+        h11, h12, h22 = means[2] + 2 * penalty, means[3], means[4] + 2 * penalty
+        size = h11 * h22 - h12 * h12
+        step_b, step_c = (h22 * g1 - h12 * g2) / size, (h11 * g2 - h12 * g1) / size
+        # Far from the minimum a full step can overshoot; a bounded one still descends.
+        scale = min(1.0, 2.0 / max(abs(step_b), abs(step_c), 1e-300))
+        b, c = b - scale * step_b, c - scale * step_c
+        if max(abs(step_b), abs(step_c)) < 1e-9:
+            break
+    known.unpersist()
+    chance = 1 / (1 + F.exp(-(b * F.col("m") + c * F.col("mt"))))
+    return rows.select("contest", "day", "marlow_pct", "quill_pct", "days_left", chance.alias("poll_prob"))
+
+
 def poll_counts_by_pollster(polls: DataFrame) -> DataFrame:
     """Poll volume per pollster and month of fieldwork end, with the month's row share."""
     rows = distinct_rows(polls, ["pollster", "end_date", "question_id", "poll_id", "state"]).withColumn("month", F.trunc(poll_date("end_date"), "month"))
