@@ -1,6 +1,6 @@
 """Line deduplication by overlapping windows of three lines.
 
-Every three consecutive lines that hold text are hashed. Where a window occurs more than once
+Every three consecutive lines that hold text are hashed, to 128 bits. Where a window occurs more than once
 in the whole table, its first occurrence stays and the lines under later ones go. Windows
 overlap, so a repeated passage of any length from three lines on goes whole.
 """
@@ -27,7 +27,7 @@ def _windows(documents: DataFrame) -> DataFrame:
 
     def window(start: Column) -> Column:
         entries = [F.get("solid", start + k) for k in range(LINES)]
-        return F.struct(F.xxhash64(*[e["line"] for e in entries]).alias("hash"), F.array(*[e["i"] for e in entries]).alias("covers"))
+        return F.struct(F.struct(*[F.xxhash64(F.lit(seed), *[e["line"] for e in entries]) for seed in (0, 1)]).alias("hash"), F.array(*[e["i"] for e in entries]).alias("covers"))
 
     return rows.select("doc_id", "print", F.explode(F.transform(F.sequence(F.lit(0), F.size("solid") - LINES), window)).alias("w")).select(
         "doc_id", "print", "w.hash", "w.covers"
@@ -40,15 +40,20 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are kept as they are. Adds ``removed_lines``.
     Blank lines count for nothing and stay. Null texts stay null, rows without id stay whole,
-    and repeated rows are one document, so that none of them loses what all hold.
+    and repeated rows are one document, so that none of them loses what all hold. A passage that
+    repeats at once within itself loses its overlapping lines too.
     """
+    # Numbered names can't clash with those of the columns added here.
+    kept_as = documents.columns
+    plain = {c: f"c{i}" for i, c in enumerate(kept_as) if c not in ("doc_id", "text")}
+    documents = documents.toDF(*[plain.get(c, c) for c in kept_as])
     windows = _windows(documents)
     place = F.struct("doc_id", "print", F.col("covers")[0].alias("line"))
     repeated = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("hash", "first")
     later = windows.join(repeated, "hash").where(place != F.col("first"))
     covered = later.groupBy("doc_id", "print").agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("covered"))
     joined = documents.withColumn("print", F.xxhash64("text")).join(covered, ["doc_id", "print"], "left")
-    names = [c for c in documents.columns if c != "removed_lines"]
+    names = documents.columns
     joined = joined.select(*[F.col(c) for c in names], "covered")
 
     def cut(batches):
@@ -63,4 +68,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "removed_lines"])
 
     schema = documents.select(*names).schema.add("removed_lines", "long")
-    return joined.mapInArrow(cut, schema)
+    done = joined.mapInArrow(cut, schema)
+    return done.select(*[F.col(plain.get(c, c)).alias(c) for c in kept_as if c != "removed_lines"], "removed_lines")

@@ -43,6 +43,11 @@ RULES = (
 of single words and repeated boilerplate do not."""
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Columns called c0, c1 and so on, which can't clash with those added here."""
+    return documents.toDF(*[f"c{i}" for i in range(len(documents.columns))])
+
+
 def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     """Adds the column ``quality``, a struct of counts and ratios of the whole text.
 
@@ -50,8 +55,11 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     ``#*$%&|<>``), ``n_dup_lines`` (lines holding a word that equal an earlier line),
     ``n_repeat_words`` (words within five-word windows found twice or more) and
     ``n_stop_words`` (words of ``STOP_WORDS``, also with punctuation around them). A null text
-    measures like an empty one; ratios of texts without words are 0.
+    measures like an empty one; ratios of texts without words are 0. A column ``quality`` that
+    is there already is replaced.
     """
+    names = documents.columns
+    documents, text = _numbered(documents), f"c{names.index(text)}"
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     first = documents.withColumns({"_words": word_array(text), "_lines": lines, "_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", ""))})
@@ -98,7 +106,8 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
         "duplicate_line_share": share("n_dup_lines", "n_lines"),
         "repeated_word_share": share("n_repeat_words", "n_words"),
     }
-    return counted.select(*[documents[c] for c in documents.columns], F.struct("_counts.*", *[c.alias(n) for n, c in ratios.items()]).alias("quality"))
+    kept = [F.col(f"c{i}").alias(c) for i, c in enumerate(names) if c != "quality"]
+    return counted.select(*kept, F.struct("_counts.*", *[c.alias(n) for n, c in ratios.items()]).alias("quality"))
 
 
 def passes(rules: tuple[Rule, ...] = RULES, measures: str = "quality") -> Column:
@@ -115,8 +124,8 @@ def passes(rules: tuple[Rule, ...] = RULES, measures: str = "quality") -> Column
 
 def keep_good_texts(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows whose text keeps every rule, with the columns they came with."""
-    measured = measure_texts(documents, text)
+    measured = measure_texts(_numbered(documents), f"c{documents.columns.index(text)}")
     # Rows go by exploding a list that holds one entry or none. The optimiser would push a
     # filter below the projection and compute every measure again in each of its conditions.
     kept = measured.withColumn("quality", F.explode(F.when(passes(rules), F.array("quality"))))
-    return kept.drop("quality")
+    return kept.drop("quality").toDF(*documents.columns)

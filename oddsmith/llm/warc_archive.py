@@ -67,7 +67,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``page`` (text), ``url``, ``record_type``, ``refers_to`` (text, null for responses),
     ``payload_digest`` (SHA-1 in base32), ``payload_bytes`` and ``payload`` of what was
     captured, also for revisits, and ``record``, the record's own bytes. Fails when stored
-    bytes don't have the digest that names them.
+    bytes don't have the digest that names them or that a record gives.
     """
     payloads = spark.read.parquet(os.path.join(path, "payloads")).select(
         "digest",
@@ -95,6 +95,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     return (
         named.join(payloads, "digest")
-        .where("verified IS NULL AND written_digest = payload_digest")
+        .where(F.col("verified").isNull() & F.assert_true(F.col("written_digest") == F.col("payload_digest"), "a record doesn't have its payload's digest").isNull())
         .select("page", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload", F.concat("head", body, F.lit(b"\r\n\r\n")).alias("record"))
     )

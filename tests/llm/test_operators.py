@@ -220,3 +220,18 @@ def test_repeated_passages_equal_brute_force(docs):
     got = substring_dedup.drop_repeated_passages(docs)
     assert set(docs.columns) < set(got.columns)
     assert collections.Counter((r.doc_id, b" ".join((r.text or "").encode().split()), r.n_removed) for r in got.collect()) == want
+
+
+def test_columns_may_have_the_names_that_operators_use(spark):
+    """Made-up good and bad texts beside columns that clash with helper columns."""
+    good = "The cat sat by the door of the house and it was happy with the warm sun on this day."
+    rows = [(good, 1, "w", "n", "p", "v", 7), ("# # # #", 2, "w", "n", "p", "v", 8), (f"{good}\nB.\nC.\n{good}\nB.\nC.\nD.", 3, "w", "n", "p", "v", 9)]
+    table = spark.createDataFrame(rows, "text string, doc_id long, _words string, _counts string, print string, covered string, quality int")
+    kept = quality.keep_good_texts(table)
+    assert kept.columns == table.columns and rows[0] in set(map(tuple, kept.collect())) and rows[1] not in set(map(tuple, kept.collect()))
+    assert quality.measure_texts(table).columns == table.columns
+    cut = line_dedup.drop_repeated_lines(table)
+    assert cut.columns == [*table.columns, "removed_lines"]
+    found = {r.doc_id: (r.text, r.removed_lines, r.quality, r.c) for r in cut.withColumnRenamed("covered", "c").collect()}
+    assert found == {1: (good, 0, 7, "v"), 2: ("# # # #", 0, 8, "v"), 3: (f"{good}\nB.\nC.\nD.", 3, 9, "v")}
+    assert line_dedup.drop_repeated_lines(table.limit(0)).count() == quality.keep_good_texts(table.limit(0)).count() == 0
