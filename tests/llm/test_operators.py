@@ -172,6 +172,27 @@ def test_groups_of_many_blocks(spark, monkeypatch):
     assert set(map(tuple, jaccard_join.similar_documents(table).collect())) == whole
 
 
+def test_only_texts_with_crowded_passages_meet_again(spark):
+    """Texts made up for the test: 20 share a passage, 20 have nothing in common with any."""
+    passage = " ".join(f"shared{i}" for i in range(40))
+    rows = [(i, f"{passage} own{i} a{i} b{i}") for i in range(20)] + [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    rule, ship = jaccard_join.Similarity(75), spark.sparkContext.broadcast
+    none = np.zeros(0, np.uint64)
+    first = jaccard_join._first_grams(docs, 5, rule, ship(none))
+    crowded = np.sort(first.groupBy("gram").count().where("count > 16").toArrow()["gram"].to_numpy().view(np.uint64))
+    again = jaccard_join._first_grams(docs, 5, rule, ship(crowded), ship((none, crowded)))
+    assert again.select("node").distinct().count() == 20 and first.select("node").distinct().count() == 40
+    components = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert components == {i: 0 if i < 20 else i for i in range(40)}
+
+
+def test_few_documents_travel_to_a_join_with_few_ids(spark):
+    docs = spark.range(2000).selectExpr("CAST(id AS string) AS doc_id", "'text' AS text")
+    kept = {r.doc_id for r in jaccard_join._maybe_among(docs, docs.where("doc_id IN ('0', '7', '1999')")).collect()}
+    assert {"0", "7", "1999"} <= kept and len(kept) < 20
+
+
 def test_bpe_equals_the_library(docs, bpe_file):
     library = Tokenizer.from_file(bpe_file)
     got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, bpe_file), bpe_file).collect()
