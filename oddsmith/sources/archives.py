@@ -1,8 +1,9 @@
 """Zip archives of model output, opened on the executors.
 
 Spark has no zip reader, so this is the one place where Python runs per partition: a
-``mapInPandas`` step that opens each archive of an Arrow batch, reads the named CSV
-member and emits one row per data line (text values; typing happens back in Spark).
+``mapInArrow`` step that opens one archive after another, reads the named CSV member and
+emits one row per data line (text values; typing happens back in Spark). Lines leave in
+batches of bounded size, so a worker's memory follows its largest archive, not their number.
 Archives that cannot be read give one status row instead, so they can be quarantined.
 """
 
@@ -10,12 +11,13 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +37,15 @@ UNPACKED = T.StructType(
 )
 
 
+LINES = 10_000
+"""Lines that leave a worker at once."""
+
 # The per-partition code below runs in Python workers; ship it by value so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _read_member(content: bytes, member: str) -> tuple[str, list[dict[str, str]]]:
+def _read_member(content: bytes, member: str) -> tuple[str, list[tuple[str | None, ...]]]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         names = archive.namelist()
@@ -50,30 +55,31 @@ def _read_member(content: bytes, member: str) -> tuple[str, list[dict[str, str]]
         return "missing_member", []
     try:
         text = archive.read(member).decode("utf-8-sig")
-        return "ok", list(csv.DictReader(io.StringIO(text)))
+        return "ok", [tuple(row.get(c) for c in MODEL_B_COLUMNS) for row in csv.DictReader(io.StringIO(text))]
     except (zipfile.BadZipFile, zlib.error, csv.Error, OSError, ValueError, EOFError, RuntimeError):
         return "unreadable", []
 
 
 def _unpack_batches(member: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = ["status", *MODEL_B_COLUMNS]
+
+    def lines(contents: pa.Array) -> Iterator[tuple]:
+        """The archive's place in the batch, the line's number, the status and the values."""
+        for place, content in enumerate(contents):
+            status, rows = _read_member(content.as_py(), member) if content.is_valid else ("unreadable", [])
+            if not rows:
+                yield place, None, status, *(None for _ in MODEL_B_COLUMNS)
+            for number, values in enumerate(rows):
+                yield place, number, status, *values
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[dict] = []
-            for archive_id, published_at, path, content in zip(
-                batch["archive_id"], batch["published_at"], batch["path"], batch["content"]
-            ):
-                status, rows = _read_member(content, member) if content is not None else ("unreadable", [])
-                base = {"archive_id": archive_id, "published_at": published_at, "path": path, "status": status}
-                if status != "ok" or not rows:
-                    out.append({**base, "line_no": None, **{c: None for c in MODEL_B_COLUMNS}})
-                    continue
-                for i, row in enumerate(rows):
-                    values = {c: row.get(c) for c in MODEL_B_COLUMNS}
-                    out.append({**base, "line_no": i, **values})
-            frame = pd.DataFrame(out, columns=UNPACKED.fieldNames())
-            if not frame.empty:
-                frame["line_no"] = frame["line_no"].astype("Int32")
-            yield frame
+            found = lines(batch.column("content"))
+            while held := list(itertools.islice(found, LINES)):
+                places, numbers, *values = zip(*held)
+                columns = {c: batch.column(c).take(pa.array(places)) for c in ("archive_id", "published_at", "path")}
+                columns |= {"line_no": pa.array(numbers, pa.int32())} | {c: pa.array(v, pa.string()) for c, v in zip(texts, values)}
+                yield pa.RecordBatch.from_pydict({name: columns[name] for name in UNPACKED.fieldNames()})
 
     return run
 
@@ -87,7 +93,7 @@ def unpack_archives(archives: DataFrame, member: str) -> DataFrame:
     row with a null ``line_no``.
     """
     source = archives.select("archive_id", "published_at", "path", "content")
-    return source.mapInPandas(_unpack_batches(member), UNPACKED)
+    return source.mapInArrow(_unpack_batches(member), UNPACKED)
 
 
 def typed_lines(unpacked: DataFrame) -> DataFrame:

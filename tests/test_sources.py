@@ -7,12 +7,13 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from oddsmith import jobs
 from oddsmith.config import DEFAULT_PRESET as P
 from oddsmith.plans import books, market
-from oddsmith.sources import readers, schemas
+from oddsmith.sources import archives, readers, schemas
 from oddsmith.sources.archives import typed_lines, unpack_archives
 from oddsmith.sources.tables import RawFeeds
 
@@ -121,6 +122,16 @@ def test_csv_feed_round_trip_gives_same_averages(spark, sf001):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_many_archives_leave_in_bounded_batches():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr(MEMBER, ",".join(schemas.MODEL_B_COLUMNS) + "\n" + "OH,2028-10-01,0.4,1,2,3,4,5,6\n" * 3000)
+    rows = {"archive_id": list(range(10)), "published_at": [None] * 10, "path": ["a.zip"] * 10, "content": [buffer.getvalue()] * 10}
+    found = list(archives._unpack_batches(MEMBER)(iter([pa.RecordBatch.from_pydict(rows)])))
+    assert sum(b.num_rows for b in found) == 30_000 and max(b.num_rows for b in found) <= archives.LINES
+    assert pa.Table.from_batches(found)["archive_id"].to_pylist() == [i for i in range(10) for _ in range(3000)]
+
+
 def test_landing_jobs_take_raw_files(spark):
     """Small feeds written as raw files land as the same rows as from Parquet tables."""
     raw, tables = fresh_dir(), fresh_dir()
