@@ -21,6 +21,11 @@ alone, so the chance is known to about one in ``SWINGS``."""
 
 SWINGS_A_TASK = 32
 
+GROUP = 64
+"""Contests whose seats are added one by one."""
+
+ROUNDING = 1e-16
+
 
 def chances_under_swings(probability: np.ndarray, swings: np.ndarray) -> np.ndarray:
     """Chance of winning each contest (rows) given each shared swing (columns).
@@ -34,20 +39,41 @@ def chances_under_swings(probability: np.ndarray, swings: np.ndarray) -> np.ndar
     return 0.5 * np.vectorize(math.erfc, otypes=[float])(-limits / math.sqrt(2))
 
 
-def seat_distribution(probability: np.ndarray, seats: np.ndarray, swings: np.ndarray) -> np.ndarray:
-    """Chances of 0, 1, 2... seats, averaged over the shared swings: contests are independent
-    given the swing, so they are added one by one."""
-    won = chances_under_swings(probability, swings)
+def _added_one_by_one(won: np.ndarray, seats: np.ndarray) -> np.ndarray:
+    """Chances of 0, 1, 2... seats (columns) under each swing (rows) in a few contests."""
     total = 0
-    chances = np.zeros((len(swings), int(seats.sum()) + 1))
+    chances = np.zeros((won.shape[1], int(seats.sum()) + 1))
     chances[:, 0] = 1
-    for chance, size in zip(won, seats.astype(int)):
+    for chance, size in zip(won, seats):
         if size:
             kept = chances[:, : total + 1].copy()
             chances[:, : total + 1] *= 1 - chance[:, None]
             chances[:, size : size + total + 1] += kept * chance[:, None]
             total += size
-    return chances.mean(axis=0)
+    return chances
+
+
+def _added(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Chances of the seats of two groups of contests together, by Fourier transform. What lies
+    below its rounding error is taken as 0."""
+    width = left.shape[1] + right.shape[1] - 1
+    size = 1 << (width - 1).bit_length()
+    chances = np.empty((len(left), width))
+    for row, a, b in zip(chances, left, right):
+        row[:] = np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:width]
+    chances[chances < ROUNDING] = 0
+    return chances
+
+
+def seat_distribution(probability: np.ndarray, seats: np.ndarray, swings: np.ndarray) -> np.ndarray:
+    """Chances of 0, 1, 2... seats, averaged over the shared swings. Contests are independent
+    given the swing: a few are added one by one, then groups of them two by two, so that the work
+    grows little faster than the seats."""
+    won, seats = chances_under_swings(probability, swings), seats.astype(int)
+    groups = [_added_one_by_one(won[i : i + GROUP], seats[i : i + GROUP]) for i in range(0, len(seats), GROUP)]
+    while len(groups) > 1:
+        groups = [_added(*groups[i : i + 2]) if i + 1 < len(groups) else groups[i] for i in range(0, len(groups), 2)]
+    return groups[0].mean(axis=0)
 
 
 def election_outlook(contests: DataFrame) -> DataFrame:
@@ -75,7 +101,7 @@ def election_outlook(contests: DataFrame) -> DataFrame:
         seats = np.flatnonzero(chances)
         return pd.DataFrame({"source": rows["source"].iloc[0], "won": seats, "chance": chances[seats] * SWINGS_A_TASK / SWINGS})
 
-    # The contests are a dimension: a few thousand at most. The work lies in the swings.
+    # The contests are a dimension: a few numbers for each. The work lies in the swings.
     parts = rows.select("source", "p", "seats", F.explode(F.sequence(F.lit(0), F.lit(SWINGS // SWINGS_A_TASK - 1))).alias("part"))
     spreads = parts.groupBy("source", "part").applyInPandas(spread, "source string, won long, chance double")
     spreads = spreads.groupBy("source", "won").agg(F.sum("chance").alias("chance")).join(totals, "source")

@@ -5,6 +5,7 @@ from statistics import NormalDist
 
 import numpy as np
 
+from oddsmith.plans import outlook
 from oddsmith.plans.outlook import election_outlook
 
 
@@ -37,3 +38,14 @@ def test_outlook_is_near_the_exact_distribution(spark):
         assert abs(row.p_marlow - chances[21:].sum()) < 0.003 and abs(row.p_quill - chances[:20].sum()) < 0.003
         for level, seats in ((0.05, row.seats_low), (0.5, row.seats_median), (0.95, row.seats_high)):
             assert chances[: seats + 1].sum() >= level - 0.005 and chances[:seats].sum() <= level + 0.005
+
+
+def test_many_contests_are_added_in_groups(monkeypatch):
+    rng, swings, widths = np.random.default_rng(3), np.array([-1.5, 0.0, 0.7]), []
+    probability, seats = np.r_[rng.random(500), 0.0, 1.0], np.r_[rng.integers(0, 30, 500), 5, 7]
+    few = outlook._added_one_by_one
+    whole = few(outlook.chances_under_swings(probability, swings), seats).mean(axis=0)
+    monkeypatch.setattr(outlook, "_added_one_by_one", lambda won, seats: widths.append(len(seats)) or few(won, seats))
+    found = outlook.seat_distribution(probability, seats, swings)
+    assert np.abs(found - whole).max() < 1e-14 and abs(found.sum() - 1) < 1e-11
+    assert sum(widths) == 502 and max(widths) <= outlook.GROUP
