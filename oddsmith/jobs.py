@@ -3,7 +3,8 @@ and returns the job's result as a DataFrame.
 
 Jobs that land data write their tables under a fresh folder below the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back. With ``raw=True`` they take
-the feeds as downloaded (JSON, CSV and zip files) instead of Parquet tables.
+the feeds as downloaded (JSON, CSV and zip files) instead of Parquet tables. ``raw="lines"`` says
+that the JSON files hold one market page per line.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from oddsmith.sources.tables import Feeds, RawFeeds
 P = DEFAULT_PRESET
 
 
-def _feeds(spark: SparkSession, folder: str, raw: bool = False) -> Feeds:
+def _feeds(spark: SparkSession, folder: str, raw: bool | str = False) -> Feeds:
     ensure_utc(spark)
-    return RawFeeds(spark, folder) if raw else Feeds(spark, folder)
+    return RawFeeds(spark, folder, page_lines=raw == "lines") if raw else Feeds(spark, folder)
 
 
 # --- Market -------------------------------------------------------------------------------
@@ -52,7 +53,7 @@ def price_moves_top(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_moves_top(_feeds(spark, folder).market_docs, 100, P)
 
 
-def land_market_history(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
+def land_market_history(spark: SparkSession, folder: str, target: str | None = None, raw: bool | str = False) -> DataFrame:
     """Writes the long price history, partitioned by fetch date, as a new version of the
     target table; a rerun makes a new complete version, so readers never see duplicates."""
     target = target or scratch_path(spark, "market_history")
@@ -98,7 +99,7 @@ def polls_with_averages(spark: SparkSession, folder: str) -> DataFrame:
     return polls.polls_with_averages(f.polls, f.poll_averages, f.jurisdictions, P)
 
 
-def land_polls(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
+def land_polls(spark: SparkSession, folder: str, target: str | None = None, raw: bool | str = False) -> DataFrame:
     """Writes the clean poll table and the quarantine as new versions; a rerun replaces
     the output (readers take the newest version) and never duplicates it."""
     f = _feeds(spark, folder, raw)
@@ -207,7 +208,7 @@ def one_sided_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.one_sided_forecast(f.forecast_archives, f.jurisdictions, P)
 
 
-def land_model_b_archives(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
+def land_model_b_archives(spark: SparkSession, folder: str, target: str | None = None, raw: bool | str = False) -> DataFrame:
     """Writes the long forecast table and the quarantine of bad archives as new versions."""
     f = _feeds(spark, folder, raw)
     target = target or scratch_path(spark, "model_b")
@@ -239,7 +240,7 @@ def consensus_history(spark: SparkSession, folder: str) -> DataFrame:
     return books.consensus_history(_feeds(spark, folder).odds_boards, P)
 
 
-def land_odds_quotes(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
+def land_odds_quotes(spark: SparkSession, folder: str, target: str | None = None, raw: bool | str = False) -> DataFrame:
     """Writes the long quote table, partitioned by scrape day, as a new version; a restart
     writes a new complete version, so scrapes are never duplicated."""
     target = target or scratch_path(spark, "odds_quotes")
@@ -300,11 +301,11 @@ def hedge_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 # --- Report -------------------------------------------------------------------------------
 
 
-def _sources(spark: SparkSession, folder: str, raw: bool = False) -> report.ReportSources:
+def _sources(spark: SparkSession, folder: str, raw: bool | str = False) -> report.ReportSources:
     return report.ReportSources.from_feeds(_feeds(spark, folder, raw), P)
 
 
-def comparison_report(spark: SparkSession, folder: str, target: str | None = None, raw: bool = False) -> DataFrame:
+def comparison_report(spark: SparkSession, folder: str, target: str | None = None, raw: bool | str = False) -> DataFrame:
     """Builds the report, writes it as a new version of the target (ordered files) and
     returns it in report order."""
     target = target or scratch_path(spark, "comparison_report")

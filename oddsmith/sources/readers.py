@@ -69,9 +69,13 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_market_snapshots(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Scans landed market API pages (JSON) with the declared nested schema.
 
-    Each file is one document ``{"markets": [...]}``.
+    Each file is one document ``{"markets": [...]}``. With ``multi_line`` false, each line is one, and
+    holds its id and times as well. Files can then hold many pages; a driver lists every file, so
+    long histories need that.
     """
-    files = spark.read.schema(schemas.MARKET_PAYLOAD).option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").json(path)
+    if not multi_line:
+        return spark.read.schema(schemas.MARKET_DOC).json(path)
+    files = spark.read.schema(schemas.MARKET_PAYLOAD).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
     files = files.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_modification_time").alias("__mtime"))
     return files.select(*_stamped(files, "snapshot_id", "fetched_at", "landed_at"), "markets")
 

@@ -54,13 +54,17 @@ class Feeds:
 class RawFeeds(Feeds):
     """Feeds as downloaded, each in ``<folder>/<table>/``: JSON pages (``market_docs``), headed
     CSV (``odds_boards``, ``polls``, ``poll_averages``, ``forecast_toplines``) and zip files
-    (``forecast_archives``).
+    (``forecast_archives``). With ``page_lines``, JSON files hold one page per line.
     Other tables are Parquet, as in ``Feeds``."""
 
+    def __init__(self, spark: SparkSession, folder: str, page_lines: bool = False):
+        super().__init__(spark, folder)
+        self.page_lines = page_lines
+
     def _read(self, name: str) -> DataFrame:
         path = os.path.join(self.folder, name)
         if name == "market_docs":
-            return readers.read_market_snapshots(self.spark, path)
+            return readers.read_market_snapshots(self.spark, path, multi_line=not self.page_lines)
         if name == "odds_boards":
             return readers.read_odds_board(self.spark, path)
         if name == "polls":

@@ -35,6 +35,17 @@ def test_market_json_round_trip(spark):
     assert [(r.contest, r.side, r.market_yes, r.best_buy_no) for r in rows] == [("Ohio", "Marlow", 0.41, 0.0)]
 
 
+def test_files_may_hold_many_pages(spark):
+    """Pages made up for the test: ids and times come from each line, to the microsecond."""
+    d = fresh_dir()
+    with open(os.path.join(d, "pages.json"), "w") as fh:
+        for k in (1, 2):
+            fh.write(json.dumps({"snapshot_id": k, "fetched_at": f"2028-06-01T09:02:14.00000{k}Z", "landed_at": "2028-06-01T09:03:00Z", "markets": [{"id": 7, "name": "x\ny", "contracts": []}]}) + "\n")
+    docs = readers.read_market_snapshots(spark, d, multi_line=False)
+    found = docs.select("snapshot_id", F.unix_micros("fetched_at") % 1000, "markets.name").orderBy("snapshot_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, ["x\ny"]), (2, 2, ["x\ny"])]
+
+
 def test_payload_column_parses(spark):
     df = spark.createDataFrame([('{"markets": [{"id": 1, "name": "x", "contracts": []}]}',)], "payload string")
     out = readers.parse_market_payload(df)
