@@ -25,14 +25,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ACCURACY = 1e-8
 """The solver stops once no single house effect would move by more, in points of margin."""
 
+ENTRY = ("week", "pollster", "n", "s")
+"""What a contest keeps per pollster and week, each as an array of numbers: a worker takes these as
+they are, where an array of structs would become one Python object per entry in every pass."""
+
 
 class ContestSystem:
     """The trend of one contest: a value per week, tied to its questions and its neighbours."""
 
-    def __init__(self, entries, smooth: float):
-        """``entries`` are (week, pollster, number and sum of margins), one per pollster and week.
+    def __init__(self, weeks: np.ndarray, pollsters: np.ndarray, counts: np.ndarray, sums: np.ndarray, smooth: float):
+        """One entry per pollster and week, with the number and the sum of margins.
         With ``smooth`` 0 weeks are independent, and only those with questions count."""
-        weeks, pollsters, counts, sums = (np.array([e[name] for e in entries]) for name in ("week", "pollster", "n", "s"))
         self.weeks = np.arange(weeks.min(), weeks.max() + 1) if smooth else np.unique(weeks)
         self.rows, self.pollsters, self.counts = np.searchsorted(self.weeks, weeks), pollsters, counts.astype(float)
         self.sums = sums.astype(float)
@@ -61,8 +64,8 @@ class ContestSystem:
 
 def _contests(batches: Iterator[pd.DataFrame], smooth: float):
     for batch in batches:
-        for contest, entries in zip(batch["contest"], batch["entries"]):
-            yield contest, ContestSystem(entries, smooth)
+        for contest, *entries in zip(batch["contest"], *(batch[name] for name in ENTRY)):
+            yield contest, ContestSystem(*entries, smooth)
 
 
 def _left_over(contests: DataFrame, size: int, smooth: float, effects: np.ndarray | None) -> np.ndarray:
@@ -98,7 +101,8 @@ def fit_effects(margins: DataFrame, penalty: float, smooth: float, origin: str)
     index = spark.createDataFrame(list(enumerate(names)), "id int, name string")
     entry = F.struct("week", F.col("id").alias("pollster"), "n", "s")
     numbered = cells.join(index, F.col("pollster").eqNullSafe(F.col("name")))
-    contests = numbered.groupBy("contest").agg(F.collect_list(entry).alias("entries")).persist()
+    contests = numbered.groupBy("contest").agg(F.collect_list(entry).alias("entries"))
+    contests = contests.select("contest", *(F.col("entries")[name].alias(name) for name in ENTRY)).persist()
 
     effects = np.zeros(len(names))
     scale = counts + penalty

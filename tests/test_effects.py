@@ -1,9 +1,10 @@
 """Poll trends against a dense solution of the same penalised least squares."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from oddsmith.plans.effects import fit_effects, poll_trend_estimate
+from oddsmith.plans.effects import _contests, fit_effects, poll_trend_estimate
 
 
 def dense_solution(rows, penalty, smooth):
@@ -55,3 +56,10 @@ def test_a_constant_shifts_only_its_contest(spark):
     before, after = ({(r.contest, r.week): r.trend for r in poll_trend_estimate(p).collect()} for p in (polls, shifted))
     assert all(abs(after[c] - before[c] - (20 if c[0] == "S1" else 0)) < 1e-5 for c in before)
     assert poll_trend_estimate(polls.limit(0)).count() == 0
+
+
+def test_contests_arrive_as_arrays_of_numbers():
+    batch = pd.DataFrame({"contest": ["Ohio"], "week": [np.array([3, 3, 5])], "pollster": [np.array([0, 1, 0])], "n": [np.array([1, 3, 2])], "s": [np.array([2.0, 6.0, 10.0])]})
+    [(contest, system)] = _contests(iter([batch]), 0.0)
+    assert contest == "Ohio" and system.weeks.tolist() == [3, 5]
+    assert system.trend(system.sums).tolist() == [2.0, 5.0]
